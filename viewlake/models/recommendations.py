@@ -18,8 +18,8 @@ from viewlake.periods import Period
 from viewlake.scratch import materialize
 from viewlake.sources.tables import open_tables
 
-# How often labels go from users to titles and back.
-PROPAGATIONS = 2
+# How often labels go from users to titles and back. After three, the groups change little.
+PROPAGATIONS = 3
 # Members added to every group as having watched nothing, so that a tiny group proves little.
 DOUBTERS = 5
 # The group of all users. The numbers of taste groups are never negative.

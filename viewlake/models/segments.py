@@ -35,12 +35,25 @@ def viewer_segments(spark: SparkSession, data_dir: str, *, segments: int = 5) ->
     )
     if viewers.isEmpty():
         return viewers.withColumn("segment", F.lit(0))
-    points = viewers.withColumn("features", array_to_vector(F.array(*_standardised(viewers))))
-    model = KMeans(k=segments, seed=SEED, tol=0.01).fit(points)
-    centres = [tuple(centre) for centre in model.clusterCenters()]
-    numbers = F.lit([sorted(centres).index(centre) for centre in centres])
-    segment = F.get(numbers, "prediction").alias("segment")
-    return model.transform(points).select(*viewers.columns, segment)
+    point = _standardised(viewers)
+    centres = _centres(viewers.select(F.array(*point).alias("point")), segments)
+    distances = F.array(*(_squared_distance(point, centre) for centre in sorted(centres)))
+    nearest = F.array_position(distances, F.array_min(distances)) - 1
+    return viewers.withColumn("segment", nearest.cast("int"))
+
+
+def _centres(points: DataFrame, segments: int) -> list[list[float]]:
+    """The k-means centres, or the points themselves if too few differ for k-means to run."""
+    different = points.distinct().take(segments + 1)
+    if len(different) <= segments:
+        return [row.point for row in different]
+    vectors = points.select(array_to_vector("point").alias("features"))
+    model = KMeans(k=segments, seed=SEED, tol=0.01).fit(vectors)
+    return [centre.tolist() for centre in model.clusterCenters()]
+
+
+def _squared_distance(point: list[Column], centre: list[float]) -> Column:
+    return sum((x - c) ** 2 for x, c in zip(point, centre, strict=True))
 
 
 def _standardised(viewers: DataFrame) -> list[Column]:

@@ -25,22 +25,23 @@ def exact_median(rows: DataFrame, value: str, keys: Sequence[str] = ()) -> DataF
     present = rows
     for name in (*keys, value):
         present = present.where(F.col(name).isNotNull())
-    counts = present.groupBy(*keys, value).agg(F.count("*").alias("n")).withColumn("band", band)
+    counts = present.groupBy(*keys, value).agg(F.count("*").alias("_rows"), band.alias("band"))
 
     bands = Window.partitionBy(*keys).orderBy("band")
     all_bands = bands.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    holds_middle = F.col("total").between(2 * F.col("below"), 2 * (F.col("below") + F.col("n")))
+    below = F.col("below")
+    holds_middle = F.col("total").between(2 * below, 2 * (below + F.col("_rows")))
     middle_bands = (
         counts.groupBy(*keys, "band")
-        .agg(F.sum("n").alias("n"))
-        .withColumns({"below": _sum_before(bands), "total": F.sum("n").over(all_bands)})
+        .agg(F.sum("_rows").alias("_rows"))
+        .withColumns({"below": _sum_before(bands), "total": F.sum("_rows").over(all_bands)})
         .where(holds_middle)
-        .drop("n")
+        .drop("_rows")
     )
     in_band = Window.partitionBy(*keys, "band").orderBy(value)
     return (
         counts.join(middle_bands, [*keys, "band"])
-        .withColumn("below", F.col("below") + _sum_before(in_band))
+        .withColumn("below", below + _sum_before(in_band))
         .where(holds_middle)
         .groupBy(*keys)
         .agg(F.avg(number).alias("median"))
@@ -69,7 +70,7 @@ def rank_by_count(rows: DataFrame, group: str, item: str, count: str) -> DataFra
     cells_in_order = Window.partitionBy(group).orderBy(F.desc(count), "_tie")
     offsets = (
         celled.groupBy(*cell)
-        .agg(F.count("*").alias("n"))
+        .agg(F.count("*").alias("_rows"))
         .select(*cell, _sum_before(cells_in_order).alias("_offset"))
     )
     in_cell = F.row_number().over(Window.partitionBy(*cell).orderBy(item))
@@ -78,5 +79,5 @@ def rank_by_count(rows: DataFrame, group: str, item: str, count: str) -> DataFra
 
 
 def _sum_before(ordered: WindowSpec) -> Column:
-    """The sum of `n` over the rows before the current one."""
-    return F.sum("n").over(ordered.rowsBetween(Window.unboundedPreceding, 0)) - F.col("n")
+    """The sum of `_rows` over the rows before the current one."""
+    return F.sum("_rows").over(ordered.rowsBetween(Window.unboundedPreceding, 0)) - F.col("_rows")

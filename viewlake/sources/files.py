@@ -18,10 +18,15 @@ class Files:
 
     def names(self, folder: str) -> list[str]:
         """The sorted names in a folder, without those that Spark hides; none if it is absent."""
-        if not self.exists(folder):
-            return []
-        names = (item.getPath().getName() for item in self._system.listStatus(self._path(folder)))
-        return sorted(name for name in names if not name.startswith(("_", ".")))
+        return sorted(self._entries(folder)) if self.exists(folder) else []
+
+    def sizes(self, folder: str) -> dict[str, int]:
+        """The bytes of each file that Spark would find in a folder or below it."""
+        sizes = {}
+        for name, status in self._entries(folder).items():
+            path = f"{folder}/{name}"
+            sizes |= self.sizes(path) if status.isDirectory() else {path: status.getLen()}
+        return sizes
 
     def make_folder(self, folder: str) -> None:
         """Create a folder and its parents unless they exist."""
@@ -53,5 +58,10 @@ class Files:
             stream.close()
         self.move(draft, f"{folder}/{name}")
 
+    def _entries(self, folder: str) -> dict[str, JavaObject]:
+        listed = self._system.listStatus(self._path(folder))
+        named = ((status.getPath().getName(), status) for status in listed)
+        return {name: status for name, status in named if not name.startswith(("_", "."))}
+
     def _path(self, path: str) -> JavaObject:
         return self._path_class(path)

@@ -11,10 +11,9 @@ PACKAGE = Path(__file__).parent
 
 
 def read_statements(*folders: Path) -> dict[str, str]:
-    """Each `.sql` file of the folders by its name, preceded by the shared views that it reads."""
-    views = {path.stem: path.read_text() for path in sorted((PACKAGE / "sql").glob("*.sql"))}
+    """Each `.sql` file of the folders by its name, ready to run."""
     paths = sorted(path for folder in folders for path in folder.glob("*.sql"))
-    return {path.stem: _with_views(path.read_text(), views) for path in paths}
+    return {path.stem: with_views(path.read_text()) for path in paths}
 
 
 def library_statements() -> dict[str, str]:
@@ -22,10 +21,11 @@ def library_statements() -> dict[str, str]:
     return read_statements(*PACKAGE.glob("*/sql"))
 
 
-def _with_views(statement: str, views: dict[str, str]) -> str:
+def with_views(statement: str) -> str:
+    """A statement preceded by the shared views that it reads."""
     used = [
-        f"{name} AS (\n{view})"
-        for name, view in views.items()
-        if re.search(rf"\b(FROM|JOIN) {name}\b", statement)
+        f"{view.stem} AS (\n{view.read_text()})"
+        for view in sorted((PACKAGE / "sql").glob("*.sql"))
+        if re.search(rf"\b(FROM|JOIN) {view.stem}\b", statement)
     ]
     return f"WITH {', '.join(used)}\nSELECT * FROM (\n{statement})" if used else statement
