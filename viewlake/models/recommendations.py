@@ -1,9 +1,8 @@
 """Recommend what people of the same taste watch.
 
-Users are sorted into taste groups by label propagation over who watched what. A title's score
-is the share of the user's group that watched it, or the share of all users if that is more. The
-work grows with the (user, title) pairs watched: users are never scored against the whole
-catalogue, and titles are never paired with each other.
+A title's score is the share of the user's taste group that watched it, or the share of all users
+if that is more. The work grows with the (user, title) pairs watched: users are never scored
+against the whole catalogue, and titles are never paired with each other.
 """
 
 from datetime import datetime
@@ -12,14 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewlake import defaults
+from viewlake.models.tastes import with_taste
 from viewlake.operators.ranks import rank_by_count, top_per_group
 from viewlake.operators.skew import repeat_rows, spread_join
 from viewlake.periods import Period
 from viewlake.scratch import materialize
 from viewlake.sources.tables import open_tables
 
-# How often labels go from users to titles and back. After three, the groups change little.
-PROPAGATIONS = 3
 # Members added to every group as having watched nothing, so that a tiny group proves little.
 DOUBTERS = 5
 # The group of all users. The numbers of taste groups are never negative.
@@ -59,9 +57,8 @@ def recommend(history: DataFrame, places: int) -> DataFrame:
     """
     history = materialize(history)
     users = materialize(history.groupBy("user_email").agg(F.count("*").alias("seen")))
-    tastes = _taste_groups(history, users.count())
     both_groups = F.explode(F.array("taste", F.lit(EVERYBODY)))
-    members = materialize(users.join(tastes, "user_email").withColumn("taste", both_groups))
+    members = materialize(with_taste(users, history).withColumn("taste", both_groups))
 
     wanted = repeat_rows(members, F.col("seen") + places, "rank")
     offers = spread_join(wanted, _rankings(history, members), ["taste", "rank"])
@@ -76,34 +73,6 @@ def recommend(history: DataFrame, places: int) -> DataFrame:
     return best.select("user_email", "place", "title", "score")
 
 
-def _taste_groups(history: DataFrame, population: int) -> DataFrame:
-    """Each `user_email` with a `taste`, at first that of the user's most telling title.
-
-    Titles then take the taste that prevails among their viewers, and users the one that prevails
-    among their titles. A title that everybody watches tells nothing and weighs little.
-    """
-    audiences = history.groupBy("title").agg(F.count("*").alias("audience"))
-    weight = F.col("sessions") * F.log((population + 1) / F.col("audience"))
-    votes = materialize(
-        spread_join(history, audiences, ["title"]).select(
-            "user_email", "title", weight.alias("weight")
-        )
-    )
-    own_taste = F.shiftrightunsigned(F.xxhash64("title"), 1)
-    users = _prevailing(votes.withColumn("taste", own_taste), "user_email")
-    for _ in range(PROPAGATIONS):
-        titles = _prevailing(spread_join(votes, users, ["user_email"]), "title")
-        users = _prevailing(spread_join(votes, titles, ["title"]), "user_email")
-    return users
-
-
-def _prevailing(votes: DataFrame, key: str) -> DataFrame:
-    """The taste with the most weight for each key."""
-    totals = votes.groupBy(key, "taste").agg(F.sum("weight").alias("weight"))
-    winner = F.max(F.struct("weight", "taste"))["taste"].alias("taste")
-    return materialize(totals.groupBy(key).agg(winner))
-
-
 def _rankings(history: DataFrame, members: DataFrame) -> DataFrame:
     """Each group's titles with their `rank` and `score`."""
     viewers = (
