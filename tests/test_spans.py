@@ -25,7 +25,13 @@ def random_spans(seed, lengths=(1, 1, 2, 3, 150), count=120):
     return spans + spans[:10] + [("d", datetime(1, 1, 1), datetime(9999, 12, 31))]
 
 
-def test_running_counts(spark):
+@pytest.fixture(params=["", "a", "abcd"])
+def hot(spark, request):
+    """Rows that make no key, one key or every key count as hot."""
+    return frame(spark, "key string", zip(request.param))
+
+
+def test_running_counts(spark, hot):
     spans = random_spans(1)
     expected = {
         (
@@ -37,11 +43,11 @@ def test_running_counts(spark):
         for key, *edges in spans
         for at in edges
     }
-    assert_rows(running_counts(frame(spark, SPAN, spans), ["key"]), expected)
+    assert_rows(running_counts(frame(spark, SPAN, spans), "key", keys_like=hot), expected)
 
 
 @pytest.mark.parametrize("gap_s", [0, 1799, 1800])
-def test_merge_spans(spark, gap_s):
+def test_merge_spans(spark, hot, gap_s):
     spans = random_spans(2, lengths=(0, 1, 1, 2, 3) * 8 + (100,))
     expected = []
     for key, start, end in sorted(spans):
@@ -51,7 +57,7 @@ def test_merge_spans(spark, gap_s):
         else:
             expected.append([key, start, end, 1])
     rows = frame(spark, SPAN, spans).withColumn("n", F.lit(1))
-    assert_rows(merge_spans(rows, ["key"], [F.sum("n").alias("n")], gap_s), expected)
+    assert_rows(merge_spans(rows, ["key"], [F.sum("n").alias("n")], gap_s, keys_like=hot), expected)
 
 
 def test_split_by_hour_covers_each_part_of_the_period_once(spark):

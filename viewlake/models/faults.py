@@ -37,7 +37,8 @@ def detect_playback_faults(
         F.count("*"), F.sum("sessions"), F.sum("broken_off")
     ).first()
     overall_rate = ((broken or 0) + 1) / ((started or 0) + 2)
-    suspects = _scored_periods(hours, overall_rate).where(F.col("score") >= least_score)
+    scored = _scored_periods(hours, overall_rate)
+    suspects = materialize(scored.where(F.col("score") >= least_score))
 
     finding = F.struct("score", "start_ts", "end_ts", "sessions", "broken_off", "usual_rate")
     strongest = merge_spans(

@@ -35,8 +35,9 @@ def fit_linear(estimator: Estimator, rows: DataFrame, features: Sequence[Column]
 
     The predictor is a plain column expression, so scoring needs neither vectors nor UDFs.
     """
-    training = rows.where(F.col("label").isNotNull())
-    vector = array_to_vector(F.array(*(feature.cast("double") for feature in features)))
-    model = estimator.fit(training.select("label", vector.alias("features")))
+    values = F.array(*(feature.cast("double") for feature in features)).alias("values")
+    # Estimators read their input several times.
+    training = materialize(rows.where(F.col("label").isNotNull()).select("label", values))
+    model = estimator.fit(training.select("label", array_to_vector("values").alias("features")))
     terms = (float(weight) * x for weight, x in zip(model.coefficients, features, strict=True))
     return sum(terms, F.lit(model.intercept))

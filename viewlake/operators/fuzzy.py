@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from viewlake.operators.skew import spread_join
+from viewlake.operators.skew import spread_join, task_count
 from viewlake.scratch import materialize
 
 
@@ -29,7 +29,8 @@ def _with_deletions(rows: DataFrame, column: str) -> DataFrame:
     ends_run = F.substring(text, at, 1) != F.substring(text, at + 1, 1)
     deletion = F.overlay(text, F.lit(""), at, F.lit(1))
     return (
-        rows.withColumn("_at", F.explode(F.sequence(F.lit(1), F.length(text) + 1)))
+        rows.repartition(task_count(rows.sparkSession), text)
+        .withColumn("_at", F.explode(F.sequence(F.lit(1), F.length(text) + 1)))
         .where(ends_run | (at > F.length(text)))
         .select(*rows.columns, F.xxhash64(deletion).alias("_deletion"))
     )

@@ -1,51 +1,37 @@
 """Medians and rankings that never gather a large group in one task."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from viewlake.operators.skew import spread_join
+from viewlake.operators.skew import hot_keys_apart, spread_join
 
-# `exact_median` bands values by their logarithm; a band is about 0.4% wide.
+# Medians band values by their logarithm; a band is about 0.4% wide.
 BANDS_PER_LOG = 256
 # `rank_by_count` spreads items with the same count over this many groups.
 TIE_GROUPS = 256
 
 
-def exact_median(rows: DataFrame, value: str, keys: Sequence[str] = ()) -> DataFrame:
-    """The `median` of each key's non-null values, averaging the middle two of an even number.
+def exact_median(rows: DataFrame, value: str) -> DataFrame:
+    """The `median` of the non-null values, averaging the middle two of an even number.
 
-    Spark's own `median` holds all of a group's distinct values in one task's memory. Here a
-    histogram, whose size is bounded by the range of doubles, finds the narrow band in which the
-    middle lies, and only that band's distinct values are sorted. Null keys are left out.
+    Spark's own `median` would hold all distinct values in one task's memory.
     """
-    number = F.col(value).cast("double")
-    band = F.floor(F.signum(number) * F.least(F.log1p(F.abs(number)), F.lit(1e3)) * BANDS_PER_LOG)
-    present = rows
-    for name in (*keys, value):
-        present = present.where(F.col(name).isNotNull())
-    counts = present.groupBy(*keys, value).agg(F.count("*").alias("_rows"), band.alias("band"))
-
-    bands = Window.partitionBy(*keys).orderBy("band")
-    all_bands = bands.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    below = F.col("below")
-    holds_middle = F.col("total").between(2 * below, 2 * (below + F.col("_rows")))
-    middle_bands = (
-        counts.groupBy(*keys, "band")
-        .agg(F.sum("_rows").alias("_rows"))
-        .withColumns({"below": _sum_before(bands), "total": F.sum("_rows").over(all_bands)})
-        .where(holds_middle)
-        .drop("_rows")
-    )
-    in_band = Window.partitionBy(*keys, "band").orderBy(value)
-    return (
-        counts.join(middle_bands, [*keys, "band"])
-        .withColumn("below", below + _sum_before(in_band))
-        .where(holds_middle)
-        .groupBy(*keys)
-        .agg(F.avg(number).alias("median"))
-    )
+    return _banded_median(rows.where(F.col(value).isNotNull()), value, [])
+
+
+def exact_medians(rows: DataFrame, value: str, key: str) -> DataFrame:
+    """The `exact_median` of each non-null key that has values."""
+
+    def sorted_median(part: DataFrame) -> DataFrame:
+        middle = _middle(part.withColumn("_rows", F.lit(1)), Window.partitionBy(key).orderBy(value))
+        return middle.groupBy(key).agg(F.avg(value).alias("median"))
+
+    present = rows.select(key, value).where(F.col(key).isNotNull() & F.col(value).isNotNull())
+    banded_median = partial(_banded_median, value=value, keys=[key])
+    return hot_keys_apart(present, key, sorted_median, banded_median)
 
 
 def top_per_group(
@@ -78,6 +64,40 @@ def rank_by_count(rows: DataFrame, group: str, item: str, count: str) -> DataFra
     return ranked.select(*rows.columns, (F.col("_offset") + in_cell).alias("rank"))
 
 
+def _banded_median(rows: DataFrame, value: str, keys: list[str]) -> DataFrame:
+    """Find the narrow band in which the middle lies, and sort only that band's distinct values.
+
+    The range of doubles bounds the number of bands.
+    """
+    number = F.col(value).cast("double")
+    band = F.floor(F.signum(number) * F.least(F.log1p(F.abs(number)), F.lit(1e3)) * BANDS_PER_LOG)
+    banded, size = rows.withColumn("_band", band), F.count("*").alias("_rows")
+    histogram = banded.groupBy(*keys, "_band").agg(size)
+    middle_bands = _middle(histogram, Window.partitionBy(*keys).orderBy("_band")).drop("_rows")
+    in_band = Window.partitionBy(*keys, "_band").orderBy(value)
+    return (
+        # Two bands at most for each of the few hot keys.
+        banded.join(F.broadcast(middle_bands), [*keys, "_band"])
+        .groupBy(*middle_bands.columns, value)
+        .agg(size)
+        .withColumn("_below", F.col("_below") + _sum_before(in_band))
+        .where(_holds_middle())
+        .groupBy(*keys)
+        .agg(F.avg(number).alias("median"))
+    )
+
+
+def _middle(entries: DataFrame, ordered: WindowSpec) -> DataFrame:
+    """Of entries that stand for `_rows` rows each, the one or two that hold the middle rows."""
+    whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    positions = {"_below": _sum_before(ordered), "_total": F.sum("_rows").over(whole)}
+    return entries.withColumns(positions).where(_holds_middle())
+
+
+def _holds_middle() -> Column:
+    return F.col("_total").between(2 * F.col("_below"), 2 * (F.col("_below") + F.col("_rows")))
+
+
 def _sum_before(ordered: WindowSpec) -> Column:
     """The sum of `_rows` over the rows before the current one."""
     return F.sum("_rows").over(ordered.rowsBetween(Window.unboundedPreceding, 0)) - F.col("_rows")

@@ -1,7 +1,7 @@
 """Joins and expansions that stay balanced when one key holds a large share of the rows."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -50,6 +50,25 @@ def spread_join(
     return salted.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
+def hot_keys_apart(
+    rows: DataFrame,
+    key: str,
+    ordinary: Callable[[DataFrame], DataFrame],
+    hot: Callable[[DataFrame], DataFrame],
+    keys_like: DataFrame | None = None,
+) -> DataFrame:
+    """Apply `hot` to the rows of hot keys and `ordinary` to all others, and unite the results.
+
+    Both must compute the same. `ordinary` may gather a key in one task, which is the cheapest
+    way, while `hot` spends more shuffles on not doing so. `keys_like` is as in `spread_join`.
+    """
+    hot_hashes, _ = _hot_keys(rows if keys_like is None else keys_like, [key])
+    if not hot_hashes:
+        return ordinary(rows)
+    is_hot = F.xxhash64(key).isin(hot_hashes)
+    return ordinary(rows.where(~is_hot)).unionByName(hot(rows.where(is_hot)))
+
+
 def repeat_rows(rows: DataFrame, times: Column, number: str) -> DataFrame:
     """Repeat each row `times` times, numbering its copies from 1 in the column `number`.
 

@@ -1,7 +1,7 @@
 """Operators on spans of time, given by the columns `start_ts` and `end_ts` in whole seconds.
 
-No operator sorts all rows of a key in one task. Rows are first combined per key and second and
-then worked on per key and day, so a window holds one day's seconds at most, however hot the key.
+The rows of a hot key are first combined per second and then worked on per day, so a window holds
+one day's seconds at most, however hot the key. `keys_like` is as in `spread_join`.
 """
 
 from collections.abc import Sequence
@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from viewlake.functions.times import HOUR_S, add_seconds, epoch_seconds, moment, seconds_between
-from viewlake.operators.skew import spread_join
+from viewlake.operators.skew import hot_keys_apart, spread_join
 from viewlake.periods import Period
 from viewlake.scratch import materialize
 
@@ -19,44 +19,55 @@ SLOTS = 128
 SHORTEST_SLOT_S = 6 * HOUR_S
 
 
-def running_counts(spans: DataFrame, keys: Sequence[str]) -> DataFrame:
+def running_counts(spans: DataFrame, key: str, keys_like: DataFrame | None = None) -> DataFrame:
     """For each key and instant `at` which spans start or end, how many run `before` and `after`.
 
-    A span runs from its start inclusive to its later end exclusive. Each day is counted on its
-    own, beginning with the number of spans that earlier days leave open.
+    A span runs from its start inclusive to its later end exclusive. Each day of a hot key is
+    counted on its own, beginning with the number of spans that earlier days leave open.
     """
+
+    def add_up(changes: DataFrame, groups: Sequence[str] = (key,)) -> DataFrame:
+        in_time = Window.partitionBy(*groups).orderBy("at")
+        running = changes.withColumns(
+            {
+                "after": F.sum("change").over(_up_to(groups, "at", 0)),
+                "next_at": F.lead("at").over(in_time),
+            }
+        )
+        last_of_instant = running.where(~F.col("at").eqNullSafe(F.col("next_at")))
+        before = F.lag("after", default=0).over(in_time)
+        return last_of_instant.select(key, "at", before.alias("before"), "after")
+
+    def add_up_by_day(changes: DataFrame) -> DataFrame:
+        net_change = F.sum("change").alias("change")
+        seconds = changes.groupBy(key, "at").agg(net_change, F.col("at").cast("date").alias("day"))
+        left_open = (
+            seconds.groupBy(key, "day")
+            .agg(net_change)
+            .withColumn("change", F.sum("change").over(_up_to([key], "day", -1)))
+            .where(F.col("change") > 0)
+        )
+        # The rows of `left_open` have no instant, so each sorts first in its day.
+        days = seconds.unionByName(left_open, allowMissingColumns=True)
+        return add_up(days, [key, "day"]).where(F.col("at").isNotNull())
+
     edges = F.array(
         F.struct(F.col("start_ts").alias("at"), F.lit(1).alias("change")),
         F.struct(F.col("end_ts").alias("at"), F.lit(-1).alias("change")),
     )
-    net_change = F.sum("change").alias("change")
-    changes = (
-        spans.select(*keys, F.inline(edges))
-        .groupBy(*keys, "at")
-        .agg(net_change)
-        .withColumn("day", F.col("at").cast("date"))
-    )
-    left_open = (
-        changes.groupBy(*keys, "day")
-        .agg(net_change)
-        .withColumn("change", F.sum("change").over(_up_to(keys, "day", -1)))
-        .where(F.col("change") > 0)
-    )
-    # The rows of `left_open` have no instant, so each sorts first in its day.
-    return (
-        changes.unionByName(left_open, allowMissingColumns=True)
-        .withColumn("after", F.sum("change").over(_up_to([*keys, "day"], "at", 0)))
-        .where(F.col("at").isNotNull())
-        .select(*keys, "at", (F.col("after") - F.col("change")).alias("before"), "after")
-    )
+    return hot_keys_apart(spans.select(key, F.inline(edges)), key, add_up, add_up_by_day, keys_like)
 
 
 def merge_spans(
-    spans: DataFrame, keys: Sequence[str], totals: Sequence[Column] = (), gap_s: int = 0
+    spans: DataFrame,
+    keys: Sequence[str],
+    totals: Sequence[Column] = (),
+    gap_s: int = 0,
+    keys_like: DataFrame | None = None,
 ) -> DataFrame:
     """Merge the spans of each key that overlap or lie at most `gap_s` seconds apart.
 
-    No span may end before it starts. `totals` are aggregates to carry along. They are applied
+    No span may end before it starts. `totals` are aggregates to carry along. They may be applied
     to their own results again, so each must be named like its input, as in
     `F.sum("sessions").alias("sessions")`.
     """
@@ -64,16 +75,18 @@ def merge_spans(
     def combine(rows: DataFrame, groups: Sequence[str]) -> DataFrame:
         return rows.groupBy(*groups, "start_ts").agg(F.max("end_ts").alias("end_ts"), *totals)
 
-    def merge_within(rows: DataFrame, groups: Sequence[str]) -> DataFrame:
+    def merge(rows: DataFrame, groups: Sequence[str] = keys) -> DataFrame:
         reach = add_seconds(F.max("end_ts").over(_up_to(groups, "start_ts", -1)), gap_s)
         opened = F.when(F.col("start_ts") <= reach, None).otherwise(F.col("start_ts"))
         merged_start = F.max("opened").over(_up_to(groups, "start_ts", 0))
-        return combine(
-            rows.withColumn("opened", opened).withColumn("start_ts", merged_start), groups
-        )
+        marked = rows.withColumn("opened", opened).withColumn("start_ts", merged_start)
+        return combine(marked, groups)
+
+    def merge_by_day(rows: DataFrame) -> DataFrame:
+        seconds = combine(rows, keys).withColumn("day", F.col("start_ts").cast("date"))
+        return merge(merge(seconds, [*keys, "day"]))
 
-    by_second = combine(spans, keys).withColumn("day", F.col("start_ts").cast("date"))
-    return merge_within(merge_within(by_second, [*keys, "day"]), keys)
+    return hot_keys_apart(spans, keys[0], merge, merge_by_day, keys_like)
 
 
 def split_by_hour(spans: DataFrame, period: Period) -> DataFrame:

@@ -66,13 +66,13 @@ def hourly_outage_exposure(
 
 def peak_concurrency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each movie's greatest number of simultaneous sessions, and when it was first reached."""
-    sessions = open_tables(spark, data_dir).sessions("movie_title", "start_ts", "end_ts")
-    spans = sessions.where(
+    tables = open_tables(spark, data_dir)
+    spans = tables.sessions("movie_title", "start_ts", "end_ts").where(
         F.col("movie_title").isNotNull() & (F.col("end_ts") > F.col("start_ts"))
     )
     busiest_then_earliest = F.struct((-F.col("after")).alias("negated"), "at")
     peaks = (
-        running_counts(spans, ["movie_title"])
+        running_counts(spans, "movie_title", keys_like=tables.sessions("movie_title"))
         .groupBy("movie_title")
         .agg(F.min(busiest_then_earliest).alias("peak"))
     )

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewlake.operators.keys import orphans, without_partner
+from viewlake.operators.skew import spread_join
 from viewlake.plans.links import each_title
 from viewlake.schemas import SESSION_FEED
 from viewlake.sources.tables import StagedTables, open_tables
@@ -69,11 +70,16 @@ def session_quality_by_delivery(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def repeated_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the sessions that were appended more than once, within or across deliveries."""
+    """Find the sessions that were appended more than once, within or across deliveries.
+
+    Repeats are rare, so hashes are counted first and only the suspects are compared in full.
+    """
     fields = list(SESSION_FEED.columns)
+    sessions = open_tables(spark, data_dir).sessions(*fields, "delivery")
+    hashed = sessions.withColumn("hash", F.xxhash64(*fields))
+    suspects = hashed.groupBy("hash").count().where(F.col("count") > 1).select("hash")
     return (
-        open_tables(spark, data_dir)
-        .sessions(*fields, "delivery")
+        spread_join(hashed, suspects, ["hash"], "left_semi")
         .groupBy(*fields)
         .agg(
             F.count("*").alias("copies"),

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from viewlake.functions.measures import gigabytes
 from viewlake.functions.times import epoch_seconds
-from viewlake.operators.ranks import exact_median, top_per_group
+from viewlake.operators.ranks import exact_medians, top_per_group
 from viewlake.operators.spans import running_counts
 from viewlake.plans.links import mark_book_based
 from viewlake.sources.tables import open_tables
@@ -43,7 +43,7 @@ def title_usage(spark: SparkSession, data_dir: str) -> DataFrame:
             F.avg("duration_s").alias("average_duration"),
         )
     )
-    sizes = exact_median(tables.sessions("movie_title", "size_mb"), "size_mb", ["movie_title"])
+    sizes = exact_medians(tables.sessions("movie_title", "size_mb"), "size_mb", "movie_title")
     catalogue = tables.movies().select("title", F.lit(True).alias("in_catalogue"))
     streamed = viewing.join(sizes, "movie_title", "left").withColumnRenamed("movie_title", "title")
     return (
@@ -121,9 +121,9 @@ def simultaneous_viewing(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A session that was sent twice does not overlap itself.
     """
+    tables = open_tables(spark, data_dir)
     sessions = (
-        open_tables(spark, data_dir)
-        .sessions("user_email", "movie_title", "start_ts", "end_ts")
+        tables.sessions("user_email", "movie_title", "start_ts", "end_ts")
         .where(F.col("user_email").isNotNull() & (F.col("end_ts") > F.col("start_ts")))
         .distinct()
     )
@@ -132,7 +132,7 @@ def simultaneous_viewing(spark: SparkSession, data_dir: str) -> DataFrame:
     was_shared, is_shared = F.col("before") > 1, F.col("after") > 1
     signed_instant = epoch_seconds(F.col("at")) * (was_shared.cast("int") - is_shared.cast("int"))
     return (
-        running_counts(sessions, ["user_email"])
+        running_counts(sessions, "user_email", keys_like=tables.sessions("user_email"))
         .where(was_shared | is_shared)
         .groupBy("user_email")
         .agg(F.max("after").alias("peak_sessions"), F.sum(signed_instant).alias("overlap_s"))

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from viewlake import defaults
 from viewlake.functions.measures import movie_seconds, reaches
 from viewlake.functions.times import seconds_between
-from viewlake.operators.ranks import exact_median
+from viewlake.operators.ranks import exact_medians
 from viewlake.operators.spans import merge_spans
 from viewlake.periods import Period
+from viewlake.scratch import materialize
 from viewlake.sources.tables import open_tables
 
 WEEK_DAYS = 7
@@ -36,9 +37,9 @@ def half_watched_across_sessions(
     ).where(F.col("user_email").isNotNull() & (F.col("duration_s") > 0))
     longest = F.max("duration_s").alias("duration_s")
     covered = F.sum(seconds_between(F.col("start_ts"), F.col("end_ts"))).alias("watched_s")
-    watched = merge_spans(sessions, pair, [longest]).groupBy(*pair).agg(covered, longest)
+    stretches = merge_spans(sessions, pair, [longest])
     return (
-        tables.with_movie(watched, "duration_mins")
+        tables.with_movie(stretches.groupBy(*pair).agg(covered, longest), "duration_mins")
         .where((F.col("duration_mins") > 0) & (F.col("watched_s") >= movie_seconds(share)))
         .select(*pair, "watched_s", reaches(share).alias("in_one_session"))
     )
@@ -81,16 +82,13 @@ def half_watched_users_rolling(
 def movie_completion(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each movie's sessions reach each quarter of it, and how far the median gets."""
     tables = open_tables(spark, data_dir)
-    sessions = tables.sessions("movie_title", "duration_s").where(
-        F.col("movie_title").isNotNull() & (F.col("duration_s") >= 0)
-    )
+    timed = tables.sessions("movie_title", "duration_s").where(F.col("duration_s") >= 0)
+    sessions = materialize(tables.with_movie(timed, "duration_mins"))
     reached = {f"reached_{mark}": F.count_if(reaches(mark / 100)) for mark in COMPLETION_MARKS}
-    counts = (
-        tables.with_movie(sessions, "duration_mins")
-        .groupBy("movie_title")
-        .agg(F.count("*").alias("sessions"), *(n.alias(name) for name, n in reached.items()))
+    counts = sessions.groupBy("movie_title").agg(
+        F.count("*").alias("sessions"), *(count.alias(name) for name, count in reached.items())
     )
-    viewing = counts.join(exact_median(sessions, "duration_s", ["movie_title"]), "movie_title")
+    viewing = counts.join(exact_medians(sessions, "duration_s", "movie_title"), "movie_title")
     return (
         tables.movies()
         .where(F.col("duration_mins") > 0)
