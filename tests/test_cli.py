@@ -8,6 +8,7 @@ from tests.sample import NIGHTS
 from viewlake.cli import main
 from viewlake.loads.totals import DAILY_TOTALS
 from viewlake.schemas import BOOKS, STREAMS
+from viewlake.sources.database import Database
 
 
 def test_load_tells_a_rejection_by_its_exit_status(warehouse, tmp_path):
@@ -36,10 +37,24 @@ def test_ingest_total_report_and_export(spark, warehouse, tmp_path, capsys):
     assert "streams|       16|" in capsys.readouterr().out
 
 
-def test_vendor_night_shows_its_ledger(odd_dir, warehouse, capsys):
+def test_vendor_night_shows_its_ledger_and_can_be_exported(spark, odd_dir, warehouse, capsys):
     main(["vendor-night", odd_dir, warehouse.root, str(NIGHTS[0])])
     assert f"reviews|{NIGHTS[0]}|      25|" in capsys.readouterr().out
 
+    database = Database.in_process(spark)
+    main(["export", warehouse.root, database.url, "--vendor"])
+    exported = database.read("books", split_by="name").drop("loaded_at")
+    assert_rows(exported, warehouse.read(BOOKS).drop("loaded_at").collect())
+
+
+def test_sql_sees_the_stored_tables(odd_dir, warehouse, capsys):
+    command = ["sql", warehouse.root, "SELECT count(*) AS n FROM outages"]
+    with pytest.raises(SystemExit, match="is no warehouse"):
+        main(command)
+    main(["outages", odd_dir, warehouse.root])
+    main(command)
+    assert "|60 |" in capsys.readouterr().out
+
 
 def test_an_unknown_parameter_is_refused(odd_dir):
     with pytest.raises(SystemExit, match="no parameter 'year'"):

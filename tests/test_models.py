@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from tests.compare import assert_rows, query
-from tests.sample import odd_tables, write_tables
+from tests.sample import EMAILS, odd_tables, write_tables
 from viewlake import defaults
 from viewlake.models.faults import detect_playback_faults
 from viewlake.models.ratings import predict_review_rating
@@ -116,23 +116,25 @@ def test_segments_explain_most_of_the_variance(spark, data_dir):
         logs, segments = np.log([row[1:4] for row in rows]), np.array([row[4] for row in rows])
         points = logs / logs.std(axis=0)
         assert set(segments) == set(range(5))
-        within = sum(points[segments == no].var(axis=0).sum() * np.mean(segments == no) for no in range(5))
+        groups = [points[segments == no] for no in range(5)]
+        within = sum(group.var(axis=0).sum() * len(group) for group in groups) / len(points)
         assert within < 0.5 * points.var(axis=0).sum()
 
 
 @pytest.mark.parametrize(
-    ("model", "prediction", "outcome"),
-    [(predict_half_watched, "probability", 4), (impute_session_size, "predicted_mb", 2)],
+    ("model", "prediction", "outcomes"),
+    [
+        (predict_half_watched, "probability", [(1.0, "10:00:01"), (9000.0, "15:00:00")]),
+        (impute_session_size, "predicted_mb", [(1.0, "11:00:00"), (9000.0, "11:00:00")]),
+    ],
 )
-def test_outcomes_outside_training_do_not_leak(spark, tmp_path, model, prediction, outcome):
-    tables = odd_tables()
-    user = tables["users"][1][0]
+def test_outcomes_outside_training_do_not_leak(spark, tmp_path, model, prediction, outcomes):
     predictions = []
-    for name, value in enumerate([{2: 1.0, 4: "2021-12-28 10:00:01"}, {2: 9e3, 4: "2021-12-28 15:00:00"}]):
-        probe = [defaults.OUTAGE_TITLE, user, 5.0, "2021-12-28 10:00:00", "2021-12-28 11:00:00", NIGHT]
-        probe[outcome] = value[outcome]
-        streams = tables["streams"] + [tuple(probe)] * 50
-        folder = write_tables(tmp_path / str(name), **(tables | {"streams": streams}))
+    for size, end in outcomes:
+        tables = odd_tables()
+        times = "2021-12-28 10:00:00", f"2021-12-28 {end}"
+        tables["streams"] += [(defaults.OUTAGE_TITLE, EMAILS[3], size, *times, NIGHT)] * 50
+        folder = write_tables(tmp_path / str(size), **tables)
         predictions.append(model(spark, folder).select("start_at", prediction).collect())
     assert_rows(*predictions)
 

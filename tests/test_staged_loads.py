@@ -46,9 +46,10 @@ def test_any_feed_is_cleaned_by_its_settings_and_appended_once(spark, tmp_path):
     for day in (1, 1, 2):
         loaded_at = datetime(2022, 1, day)
         append_to_final(spark, "staged_books", "final_books", settings, loaded_at, f"{tmp_path}/t")
+    cleaned = [("P1", "A", 9.0), ("P2", "", 9.0)]
     assert_rows(
         spark.table("final_books").select("publisher", "name", "price", "loaded_at"),
-        [(*row, 9.0, datetime(2022, 1, day)) for row in (("P1", "A"), ("P2", "")) for day in (1, 2)],
+        [(*row, datetime(2022, 1, day)) for row in cleaned for day in (1, 2)],
     )
     assert {name[:12] for name in data_files(tmp_path / "t")} == {"publisher=P1", "publisher=P2"}
 
@@ -68,8 +69,11 @@ def test_daily_totals_rewrite_only_the_days_of_a_delivery(spark, tmp_path, wareh
 
     for night in (NIGHTS[1], NIGHTS[0]):
         totals.bring_in(tables, warehouse, night)
-    figures = warehouse.read(totals.DAILY_TOTALS).select("start_date", "sessions", "viewers")
-    assert_rows([(day.day, *rest) for day, *rest in figures.collect()], [(1, 2, 1), (2, 1, 1), (3, 2, 2)])
+    figures = warehouse.read(totals.DAILY_TOTALS).collect()
+    assert_rows(
+        [(row.start_date.day, row.sessions, row.viewers) for row in figures],
+        [(1, 2, 1), (2, 1, 1), (3, 2, 2)],
+    )
 
 
 @pytest.fixture(scope="module")

@@ -32,7 +32,8 @@ def one_edit_away(text, characters):
 
 def test_wall_clock_is_strict_about_every_text_near_a_timestamp(spark):
     near = set(one_edit_away("2020-02-29T07:05:09.900+0100", "0269 -+:.TZ\n·٣"))
-    texts = {far for text in one_edit_away("2021-01-05 07:05:09", " ") for far in one_edit_away(text, "0 -+:.Z")}
+    padded = one_edit_away("2021-01-05 07:05:09", " ")
+    texts = {farther for text in padded for farther in one_edit_away(text, "0 -+:.Z")}
     texts |= near | {"0000-01-01 00:00:00", "2021-12-25 24:00:00", "2021-12-25 23:59:60"}
     parsed = frame(spark, "text string", zip(texts)).select("text", wall_clock("text"))
     assert dict(parsed.collect()) == {text: parse_slowly(text) for text in texts}

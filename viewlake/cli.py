@@ -8,10 +8,11 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from viewlake.loads.export import export_tables, reconcile
+from viewlake.loads.export import export_tables, export_vendor_tables, reconcile
 from viewlake.loads.monthly import monthly_report
 from viewlake.loads.nightly import NightlyLoad
 from viewlake.loads.snapshots import (
+    author_history,
     book_history,
     snapshot_merge_authors,
     snapshot_merge_books,
@@ -26,9 +27,10 @@ from viewlake.models.segments import viewer_segments
 from viewlake.models.sessions import impute_session_size, predict_half_watched
 from viewlake.periods import Period
 from viewlake.plans.catalog import REPORTS
+from viewlake.schemas import OUTAGES
 from viewlake.sources.database import Database
 from viewlake.sources.landing import Landing
-from viewlake.sources.tables import LoadedTables, StagedTables, open_tables
+from viewlake.sources.tables import LoadedTables, StagedTables
 from viewlake.sources.warehouse import Warehouse
 from viewlake.streaming import ingest, vendor, viewing
 from viewlake.streaming.job import StreamJob, arrivals
@@ -41,6 +43,7 @@ RUNNABLE = REPORTS | {
         snapshot_merge_authors,
         snapshot_merge_reviews,
         book_history,
+        author_history,
         recommend_movies,
         predict_review_rating,
         impute_session_size,
@@ -100,25 +103,36 @@ def _vendor_night(spark: SparkSession, arguments: Namespace) -> None:
 
 def _totals(spark: SparkSession, arguments: Namespace) -> None:
     """Bring one night's sessions into the daily totals."""
-    warehouse = Warehouse(spark, arguments.warehouse)
+    warehouse = _existing(spark, arguments.warehouse)
     bring_in(LoadedTables(warehouse), warehouse, arguments.night)
 
 
 def _export(spark: SparkSession, arguments: Namespace) -> None:
     """Publish users, movies and sessions to a relational database."""
     database = Database(spark, arguments.url, connections=arguments.connections)
-    export_tables(open_tables(spark, arguments.data), database, arguments.since, arguments.before)
+    warehouse = _existing(spark, arguments.warehouse)
+    export_tables(LoadedTables(warehouse), database, arguments.since, arguments.before)
+    if arguments.vendor:
+        export_vendor_tables(warehouse, database)
     reconcile(database).show()
 
 
+def _outages(spark: SparkSession, arguments: Namespace) -> None:
+    """Replace the warehouse's outage tickets with the staged ones."""
+    tickets = StagedTables(spark, arguments.staging).outages()
+    Warehouse(spark, arguments.warehouse).replace(OUTAGES, tickets)
+
+
+def _sql(spark: SparkSession, arguments: Namespace) -> None:
+    """Run a Spark SQL query over the warehouse's tables, and show or store its result."""
+    LoadedTables(_existing(spark, arguments.warehouse)).register_views()
+    _deliver(spark.sql(arguments.query), arguments.output)
+
+
 def _run(spark: SparkSession, arguments: Namespace) -> None:
     """Run a report or a model, and show or store its result."""
     job = RUNNABLE[arguments.job]
-    result = job(spark, arguments.data, **_parameters(job, arguments.parameters))
-    if arguments.output:
-        result.write.parquet(arguments.output)
-    else:
-        result.show(truncate=False)
+    _deliver(job(spark, arguments.data, **_parameters(job, arguments.parameters)), arguments.output)
 
 
 def _stream(spark: SparkSession, arguments: Namespace) -> None:
@@ -151,6 +165,21 @@ def _stream_job(name: str, source: str, warehouse: Warehouse) -> StreamJob:
     return session_jobs[name](sessions, warehouse)
 
 
+def _existing(spark: SparkSession, folder: str) -> Warehouse:
+    """A warehouse to read from. A mistyped path must not pass for one with empty tables."""
+    warehouse = Warehouse(spark, folder)
+    if not warehouse.exists():
+        raise SystemExit(f"{folder} is no warehouse")
+    return warehouse
+
+
+def _deliver(result: DataFrame, output: str | None) -> None:
+    if output:
+        result.write.parquet(output)
+    else:
+        result.show(truncate=False)
+
+
 def _parameters(job: Callable[..., DataFrame], settings: Sequence[str]) -> dict[str, object]:
     """Read `name=value` texts as the job's keyword parameters, by their declared types."""
     declared = inspect.signature(job).parameters.values()
@@ -189,17 +218,27 @@ def _parser() -> ArgumentParser:
     totals.add_argument("night", type=date.fromisoformat)
 
     export = command("export", _export)
-    export.add_argument("data", help="a warehouse or a folder of staging tables")
+    export.add_argument("warehouse")
     export.add_argument("url", help="a JDBC URL")
     export.add_argument("--since", type=date.fromisoformat, help="the first delivery to export")
     export.add_argument("--before", type=date.fromisoformat, help="the first one to leave out")
+    export.add_argument("--vendor", action="store_true", help="export the vendor's tables too")
     export.add_argument("--connections", type=int, default=4)
 
+    outages = command("outages", _outages)
+    outages.add_argument("staging")
+    outages.add_argument("warehouse")
+
+    sql = command("sql", _sql)
+    sql.add_argument("warehouse")
+    sql.add_argument("query")
+
     run = command("run", _run)
     run.add_argument("job", choices=RUNNABLE, metavar="job", help=", ".join(RUNNABLE))
     run.add_argument("data", help="a warehouse or a folder of staging tables")
     run.add_argument("parameters", nargs="*", metavar="name=value")
-    run.add_argument("--output", help="a new folder to write the result to, as Parquet")
+    for reader in (sql, run):
+        reader.add_argument("--output", help="a new folder to write the result to, as Parquet")
 
     stream = command("stream", _stream)
     stream.add_argument("job", choices=STREAMS)

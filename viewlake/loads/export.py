@@ -1,4 +1,4 @@
-"""Publish the service's own three tables to a relational database."""
+"""Publish the tables to a relational database."""
 
 from datetime import date
 from functools import partial, reduce
@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from viewlake import defaults
 from viewlake.parallel import run_together
-from viewlake.schemas import SESSION_FEED
+from viewlake.schemas import SESSION_FEED, VENDOR_TABLES
 from viewlake.sources.database import Database
 from viewlake.sources.tables import Tables, open_tables
+from viewlake.sources.warehouse import Warehouse
 
 # The session setting that names the database when the caller does not.
 URL_SETTING = "spark.viewlake.export.url"
@@ -42,6 +43,12 @@ def export_tables(
     run_together(database.spark, exports)
 
 
+def export_vendor_tables(warehouse: Warehouse, database: Database) -> None:
+    """Replace the six tables of the vendor's feeds, parents before their children."""
+    for table in VENDOR_TABLES:
+        database.publish(warehouse.read(table), table.name)
+
+
 def reconcile(database: Database) -> DataFrame:
     """The rows, distinct keys and megabytes of each table, as read back from the database.
 

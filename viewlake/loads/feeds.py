@@ -48,9 +48,8 @@ class FeedLoader(ABC):
 
     def objection(self, records: DataFrame, delivery: date) -> str | None:
         """Why the delivery cannot be stored as a whole, or None if it can."""
-        if self.primary_key is None:
-            return None
-        return _describe(bad_keys(records, self.primary_key), f"null or repeated {self.primary_key}")
+        key = self.primary_key
+        return _describe(bad_keys(records, key), f"null or repeated {key}") if key else None
 
     def screen(self, records: DataFrame) -> Screened:
         """Set apart the single records that break a key."""

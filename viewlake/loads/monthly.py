@@ -88,7 +88,8 @@ def _store_feeds(staged: StagedTables, warehouse: Warehouse) -> None:
         partial(_store_authors, warehouse, staged.read("authors"), now),
     ]
     for loader in (MoviesLoader, BooksLoader, ReviewsLoader):
-        jobs.append(partial(loader(warehouse).store, staged.read(loader.feed.name), now.date(), now))
+        records = staged.read(loader.feed.name)
+        jobs.append(partial(loader(warehouse).store, records, now.date(), now))
     run_together(warehouse.spark, jobs)
 
 

@@ -57,6 +57,19 @@ BOOK_HISTORY = Table(
         "last_seen": "date",
     },
 )
+AUTHOR_HISTORY = Table(
+    "author_history",
+    {
+        "name": "string",
+        "valid_from": "date",
+        "valid_to": "date",
+        "birth_date": "string",
+        "died_at": "string",
+        "nationality_rows": "bigint",
+        "labels": "string",
+        "last_seen": "date",
+    },
+)
 
 
 def snapshot_merge_books(
@@ -82,11 +95,7 @@ def snapshot_merge_authors(
         for documents in (staged.read("authors"), _newest(staged.read("author_snapshots")))
     )
     merged = materialize(merge_snapshot(stored, snapshot, "name"))
-    summary = {
-        "nationality_rows": F.array_size("nationalities"),
-        "labels": F.array_join(F.sort_array("nationalities.label"), "|"),
-    }
-    warehouse.replace(MERGED_AUTHORS, merged.withColumns(summary))
+    warehouse.replace(MERGED_AUTHORS, _with_labels(merged))
     warehouse.replace(MERGED_NATIONALITIES, nationality_rows(merged))
     return warehouse.read(MERGED_AUTHORS)
 
@@ -119,6 +128,28 @@ def book_history(
     return warehouse.read(BOOK_HISTORY)
 
 
+def author_history(
+    spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Turn the author snapshots into versions, which explain why a nationality's figures moved."""
+    warehouse = Warehouse(spark, warehouse_dir)
+    snapshots = StagedTables(spark, data_dir).read("author_snapshots")
+    sound = screen_primary_key(snapshots, "metadata.name", within=["delivery"]).sound
+    versions = version_history(flatten_authors(sound), "name")
+    warehouse.replace(AUTHOR_HISTORY, _with_labels(versions))
+    return warehouse.read(AUTHOR_HISTORY)
+
+
+def _with_labels(authors: DataFrame) -> DataFrame:
+    """Add the number of `nationality_rows` and their sorted `labels`, joined by bars."""
+    return authors.withColumns(
+        {
+            "nationality_rows": F.array_size("nationalities"),
+            "labels": F.array_join(F.sort_array("nationalities.label"), "|"),
+        }
+    )
+
+
 def _last_delivery(snapshots: DataFrame) -> Column:
     """The greatest delivery as a literal, which lets a scan skip the other nights."""
     return F.lit(snapshots.agg(F.max("delivery")).first()[0]).cast("date")

@@ -99,7 +99,8 @@ def _scored_periods(hours: DataFrame, overall_rate: float) -> DataFrame:
     broken, usual = F.col("broken_off"), F.col("usual_rate")
     score = _surprise(broken, usual) + _surprise(F.col("sessions") - broken, 1 - usual)
     return (
-        hours.withColumns({"usual_rate": usual_rate, "periods": F.array(*map(period, WINDOW_HOURS))})
+        hours.withColumn("usual_rate", usual_rate)
+        .withColumn("periods", F.array(*map(period, WINDOW_HOURS)))
         .where(broken > 0)
         .select("movie_title", "hour", "usual_rate", F.inline("periods"))
         .where(broken > usual * F.col("sessions"))

@@ -10,7 +10,8 @@ from viewlake.schemas import Table
 
 def conform(rows: DataFrame, table: Table) -> DataFrame:
     """Exactly the table's columns, picked by name, in its order and of its types."""
-    return rows.select(*(F.col(name).cast(kind) for name, kind in table.columns.items()))
+    casts = (f"CAST({name} AS {kind}) AS {name}" for name, kind in table.columns.items())
+    return rows.selectExpr(*casts)
 
 
 def computed_once(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -20,7 +21,5 @@ def computed_once(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     where the filter uses it. It cannot see through a generator, while filters on the other
     columns still reach the scan.
     """
-    if not columns:
-        return rows
     others = [name for name in rows.columns if name not in columns]
     return rows.select(*others, F.inline(F.array(F.struct(*columns)))).select(*rows.columns)

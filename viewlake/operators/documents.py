@@ -14,14 +14,15 @@ def flatten_authors(documents: DataFrame) -> DataFrame:
     """`name`, `birth_date`, `died_at` and the cleaned `nationalities` of each author document.
 
     The list loses its unknown labels but keeps repeats and null labels. It is sorted and never
-    null, so two lists are equal exactly when they give the same child rows.
+    null, so two lists are equal exactly when they give the same child rows. Further columns stay.
     """
     known = F.filter("nationalities", _is_known)
     complete = F.transform(
         known, lambda item: F.struct(*(item[name].alias(name) for name in ("id", "label", "slug")))
     )
     nationalities = F.coalesce(F.sort_array(complete), F.array())
-    return documents.select("metadata.*", nationalities.alias("nationalities"))
+    cleaned = documents.withColumn("nationalities", nationalities)
+    return cleaned.select("metadata.*", "*").drop("metadata")
 
 
 def nationality_rows(authors: DataFrame) -> DataFrame:

@@ -26,8 +26,11 @@ def with_times(sessions: DataFrame) -> DataFrame:
 
 def typed_sessions(sessions: DataFrame, *columns: str) -> DataFrame:
     """The named raw and time columns, NaN sizes being null. Each time is parsed once at most."""
-    typed = with_times(sessions).withColumn("size_mb", nan_to_null("size_mb")).select(*columns)
-    return computed_once(typed, [name for name in columns if name in TIME_COLUMNS])
+    sized = sessions.withColumn("size_mb", nan_to_null("size_mb"))
+    times = [name for name in columns if name in TIME_COLUMNS]
+    if not times:
+        return sized.select(*columns)
+    return computed_once(with_times(sized).select(*columns), times)
 
 
 def may_start_in(period: Period) -> Column:

@@ -54,6 +54,9 @@ REPORTS = {
         quality.check_primary_key,
         quality.check_foreign_key,
         quality.check_unenforced_links,
+        quality.repair_session_keys,
+        quality.arrival_completeness,
+        quality.book_snapshot_drift,
         quality.session_quality_by_delivery,
         quality.repeated_sessions,
         quality.feed_profile,

@@ -2,10 +2,12 @@
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from viewlake.operators.keys import orphans, without_partner
+from viewlake.functions.measures import percentage
+from viewlake.functions.times import calendar_day
+from viewlake.operators.keys import orphans, screen_primary_key, without_partner
 from viewlake.operators.skew import spread_join
 from viewlake.plans.links import each_title
 from viewlake.schemas import SESSION_FEED
@@ -50,6 +52,60 @@ def check_unenforced_links(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(DataFrame.unionByName, named)
 
 
+def repair_session_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Propose the title or email that sessions mean when they miss it through case or padding.
+
+    One row per value without a partner. There is a `proposal` only if exactly one of the known
+    values is among its `candidates`: a session must not be booked to the wrong account.
+    """
+    tables = open_tables(spark, data_dir)
+    titles = _repairs(tables.sessions("movie_title"), tables.movies().select("title"))
+    emails = _repairs(tables.sessions("user_email"), tables.users().select("email"))
+    return titles.unionByName(emails)
+
+
+def arrival_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each day's sessions had arrived after each delivery that brought some.
+
+    This tells how many nights to wait before a day's figures can be trusted.
+    """
+    day = Window.partitionBy("start_date")
+    arrived = F.sum("sessions").over(day.orderBy("delivery"))
+    return (
+        open_tables(spark, data_dir)
+        .sessions("start_date", "delivery")
+        .dropna()
+        .groupBy("start_date", "delivery", F.datediff("delivery", "start_date").alias("nights"))
+        .agg(F.count("*").alias("sessions"))
+        .withColumn("arrived_percentage", percentage(arrived, F.sum("sessions").over(day)))
+    )
+
+
+def book_snapshot_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare each staged book snapshot with the one before it, to spot a broken one.
+
+    Counts its `books` with a sound key, those that have `appeared` or `changed`, and those of
+    the night before that have `vanished`. All books of the first snapshot have appeared.
+    """
+    staged = StagedTables(spark, data_dir)
+    nights = F.array(*map(calendar_day, staged.deliveries("book_snapshots"))).cast("array<date>")
+    books = screen_primary_key(staged.read("book_snapshots"), "name", within=["delivery"]).sound
+    values = F.struct("pages", "author", "publisher")
+    next_night = F.get(nights, F.array_position(nights, F.col("delivery")).cast("int"))
+    sent = books.select("name", "delivery", values.alias("new"))
+    expected = books.select("name", next_night.alias("delivery"), values.alias("old")).dropna()
+    return (
+        sent.join(expected, ["name", "delivery"], "full")
+        .groupBy("delivery")
+        .agg(
+            F.count("new").alias("books"),
+            F.count_if(F.col("old").isNull()).alias("appeared"),
+            F.count_if(F.col("old") != F.col("new")).alias("changed"),
+            F.count_if(F.col("new").isNull()).alias("vanished"),
+        )
+    )
+
+
 def session_quality_by_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each night's bad times, negative durations, missing sizes and late rows.
 
@@ -114,6 +170,22 @@ def _bad_names(feed: str, snapshots: DataFrame, key: str) -> DataFrame:
     )
 
 
+def _repairs(used: DataFrame, known: DataFrame) -> DataFrame:
+    spellings = (
+        known.toDF("known")
+        .groupBy(F.upper(F.trim("known")).alias("cleaned"))
+        .agg(F.count("*").alias("candidates"), F.min("known").alias("known"))
+    )
+    missed = orphans(used, known).withColumn("cleaned", F.upper(F.trim("value")))
+    return missed.join(spellings, "cleaned", "left").select(
+        F.lit(used.columns[0]).alias("column_name"),
+        "value",
+        F.col("occurrences").alias("sessions"),
+        F.coalesce("candidates", F.lit(0)).alias("candidates"),
+        F.when(F.col("candidates") == 1, F.col("known")).alias("proposal"),
+    )
+
+
 def _delivery_range() -> list[Column]:
     return [F.min("delivery").alias("first_delivery"), F.max("delivery").alias("last_delivery")]
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from viewlake.functions.fields import NUMBER_PATTERNS
 from viewlake.schemas import CSV_FEEDS, JSON_FEEDS, SESSION_FEED, Table
 from viewlake.sources.csv_files import parse_records, split_lines
-from viewlake.sources.json_files import parse_arrays
+from viewlake.sources.json_files import arrays_from_lines, parse_arrays
 from viewlake.sources.tables import StagedTables
 
 FILE_KEYS = ["delivery", "file_name"]
@@ -62,8 +62,6 @@ def _lines(spark: SparkSession, data_dir: str, *feeds: Table) -> DataFrame:
 
 
 def _check_json(lines: DataFrame, feed: Table) -> DataFrame:
-    in_order = F.sort_array(F.collect_list(F.struct("line_no", "line")))
-    files = lines.groupBy("feed", *FILE_KEYS).agg(F.array_join(in_order["line"], "\n").alias("text"))
     lists = [name for name, kind in feed.columns.items() if kind.startswith("array")]
     child_rows = F.aggregate(
         "documents",
@@ -72,10 +70,13 @@ def _check_json(lines: DataFrame, feed: Table) -> DataFrame:
             (F.coalesce(F.array_size(document[name]), F.lit(0)) for name in lists), total
         ),
     )
-    return parse_arrays(files, feed).select(
-        "feed",
-        *FILE_KEYS,
-        F.col("documents").isNotNull().alias("well_formed"),
-        F.array_size("documents").cast("bigint").alias("documents"),
-        child_rows.alias("child_rows"),
+    well_formed = F.bool_and(F.col("documents").isNotNull())
+    return (
+        parse_arrays(arrays_from_lines(lines, FILE_KEYS), feed)
+        .groupBy(F.lit(feed.name).alias("feed"), *FILE_KEYS)
+        .agg(
+            well_formed.alias("well_formed"),
+            F.when(well_formed, F.sum(F.array_size("documents"))).alias("documents"),
+            F.when(well_formed, F.sum(child_rows)).alias("child_rows"),
+        )
     )

@@ -69,7 +69,8 @@ def viewer_usage(spark: SparkSession, data_dir: str) -> DataFrame:
         .withColumn("titles", F.col("movie_title").isNotNull().cast("bigint"))
     )
     counts = ["sessions", "titles", "duration_s"]
-    totals = [*(F.sum(name).alias(name) for name in counts), F.max("last_start").alias("last_start")]
+    totals = [F.sum(name).alias(name) for name in counts]
+    totals.append(F.max("last_start").alias("last_start"))
     language = F.col("original_language")
     most_then_least = F.when(language.isNotNull(), F.struct(-F.col("sessions"), language))
     per_user = (

@@ -37,7 +37,7 @@ def half_watched_across_sessions(
     ).where(F.col("user_email").isNotNull() & (F.col("duration_s") > 0))
     longest = F.max("duration_s").alias("duration_s")
     covered = F.sum(seconds_between(F.col("start_ts"), F.col("end_ts"))).alias("watched_s")
-    stretches = merge_spans(sessions, pair, [longest])
+    stretches = merge_spans(sessions, pair, [longest], keys_like=tables.sessions("user_email"))
     return (
         tables.with_movie(stretches.groupBy(*pair).agg(covered, longest), "duration_mins")
         .where((F.col("duration_mins") > 0) & (F.col("watched_s") >= movie_seconds(share)))

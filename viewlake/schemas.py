@@ -146,3 +146,6 @@ REVIEWS_MOVIES = Table(
     {"id": "bigint", "title": "string", "review_id": "string"} | BATCH,
     partition_by=("batch",),
 )
+
+SERVICE_TABLES = (USERS, MOVIES, STREAMS)
+VENDOR_TABLES = (BOOKS, AUTHORS, NATIONALITIES, REVIEWS, REVIEWS_BOOKS, REVIEWS_MOVIES)

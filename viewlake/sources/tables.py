@@ -2,7 +2,7 @@
 
 from abc import ABC, abstractmethod
 from datetime import date
-from functools import reduce
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -145,8 +145,13 @@ class LoadedTables(Tables):
     def __init__(self, warehouse: Warehouse) -> None:
         self.warehouse = warehouse
 
+    def register_views(self) -> None:
+        """Let the session's SQL name the nine tables and the outages, as they are now."""
+        for table in (*schemas.SERVICE_TABLES, *schemas.VENDOR_TABLES, schemas.OUTAGES):
+            self.warehouse.read(table).createOrReplaceTempView(table.name)
+
     def sessions(self, *columns: str, started: Period | None = None) -> DataFrame:
-        sessions = self.warehouse.read(schemas.STREAMS)
+        sessions = self._streams
         if started is not None:
             sessions = sessions.where(started.holds_day("start_date") & started.holds("start_ts"))
         return sessions.withColumn("size_mb", nan_to_null("size_mb")).select(*columns)
@@ -180,6 +185,11 @@ class LoadedTables(Tables):
     def outages(self) -> DataFrame:
         return self.warehouse.read(schemas.OUTAGES)
 
+    @cached_property
+    def _streams(self) -> DataFrame:
+        """The sessions table, whose many partitions are listed only once."""
+        return self.warehouse.read(schemas.STREAMS)
+
     def _titles(self, children: Table, name: str) -> DataFrame:
         """Each review's list as it was in its document. Structs keep the null titles in it."""
         titles = F.collect_list(F.struct("title"))["title"]

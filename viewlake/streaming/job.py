@@ -25,7 +25,7 @@ class StreamJob:
 
     Progress is kept in the warehouse under the job's `name`. After a stop, Spark hands over the
     unfinished batch again with the same id, and writing it again must change nothing. If `rows`
-    is an aggregation, a batch holds the groups that it has changed.
+    is an aggregation, a batch holds the groups that it has changed and must be read just once.
     """
 
     name: str
@@ -44,7 +44,7 @@ class StreamJob:
     def _start(self, **trigger: object) -> StreamingQuery:
         writer = (
             self.rows.writeStream.outputMode("update")
-            .foreachBatch(self._write_once_computed)
+            .foreachBatch(self.write_batch)
             .option("checkpointLocation", f"{self.warehouse.root}/checkpoints/{self.name}")
             .trigger(**trigger)
         )
@@ -58,13 +58,6 @@ class StreamJob:
         finally:
             settings.unset(STATE_STORE_SETTING)
 
-    def _write_once_computed(self, batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            self.write_batch(batch, batch_id)
-        finally:
-            batch.unpersist()
-
 
 def arrivals(spark: SparkSession, folder: str, staging_table: str) -> DataFrame:
     """The Parquet files that appear anywhere under `folder`, as rows of a staging table.

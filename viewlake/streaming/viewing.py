@@ -66,6 +66,7 @@ def track_hourly_usage(sessions: DataFrame, warehouse: Warehouse) -> StreamJob:
     )
 
     def write(changed: DataFrame, _: int) -> None:
+        changed = materialize(changed)
         unchanged = warehouse.read(HOURLY_USAGE).join(changed, "hour_start", "left_anti")
         warehouse.replace(HOURLY_USAGE, unchanged.unionByName(changed))
 
@@ -90,7 +91,7 @@ def issue_outage_notices(
             .agg(F.bool_and("is_new").alias("is_new"))
             .where("is_new")
         )
-        named = spread_join(new, names, ["user_email"], keys_like=batch)
+        named = spread_join(materialize(new), names, ["user_email"])
         append_batch(warehouse, OUTAGE_NOTICES, named, batch_id)
 
     timed = typed_sessions(sessions, "movie_title", "user_email", "start_ts", "end_ts").dropna()
@@ -126,7 +127,7 @@ def report_watch_progress(
         progress = changed.withColumn("watched_s", through).where(F.col("delivery").isNotNull())
         watched, goal = F.col("watched_s"), F.col("goal_s")
         reached = (
-            spread_join(progress, goals, ["movie_title"], keys_like=changed)
+            spread_join(materialize(progress), goals, ["movie_title"])
             .where((watched - F.col("seconds") < goal) & (goal <= watched))
             .withColumnRenamed("delivery", "reached_on")
         )
@@ -145,6 +146,7 @@ def join_sittings(
     """
 
     def write(arrived: DataFrame, batch_id: int) -> None:
+        arrived = materialize(arrived)
         earliest = arrived.agg(F.min("start_ts")).first()[0]
         if earliest is None:
             return
