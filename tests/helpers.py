@@ -1,7 +1,8 @@
 """Small tools for building inputs and for watching what a job does."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
+from functools import partial
 from pathlib import Path
 
 import pyarrow as pa
@@ -41,16 +42,15 @@ def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
 @contextmanager
 def stopping_after(warehouse: Warehouse, table: Table) -> Iterator[None]:
     """Kill the job right after it has written `table`."""
-    method = "replace_partitions" if table.partition_by else "replace"
-    write = getattr(warehouse, method)
 
-    def write_and_stop(target: Table, rows: DataFrame) -> None:
-        write(target, rows)
+    def write_and_stop(write: Callable[..., None], target: Table, *arguments: object) -> None:
+        write(target, *arguments)
         if target == table:
             raise Stop("killed by the test")
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="killed by"):
-        patch.setattr(warehouse, method, write_and_stop)
+        for method in ("replace", "replace_partition", "replace_partitions"):
+            patch.setattr(warehouse, method, partial(write_and_stop, getattr(warehouse, method)))
         yield
 
 

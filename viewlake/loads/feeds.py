@@ -199,10 +199,10 @@ def store_reviews(
     warehouse: Warehouse, reviews: DataFrame, batch: str, delivery: date, loaded_at: datetime
 ) -> None:
     """Split identified reviews into the partition `batch` of the three tables, parents first."""
-    stamps = {"batch": F.lit(batch), "first_seen": F.lit(delivery), "loaded_at": moment(loaded_at)}
+    stamps = {"first_seen": F.lit(delivery), "loaded_at": moment(loaded_at)}
 
     def write(table: Table, rows: DataFrame) -> None:
-        warehouse.replace_partitions(table, rows.withColumns(stamps))
+        warehouse.replace_partition(table, rows.withColumns(stamps), batch)
 
     reviews = materialize(reviews)
     write(schemas.REVIEWS, documents.review_rows(reviews))

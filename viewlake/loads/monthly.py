@@ -54,7 +54,7 @@ def publish_answers(
     )
     stacked = reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), answers)
     row = stacked.agg(*(F.max(name).alias(name) for name in stacked.columns))
-    warehouse.replace_partitions(MONTHLY_ANSWERS, row.withColumn("month", F.lit(month)))
+    warehouse.replace_partition(MONTHLY_ANSWERS, row, month)
     return warehouse.read_partition(MONTHLY_ANSWERS, month).drop("month")
 
 

@@ -47,7 +47,7 @@ class Warehouse:
                 return self.spark.read.schema(table.ddl).parquet(folder)
         return self._no_rows(table)
 
-    def read_partition(self, table: Table, *values: str | date) -> DataFrame:
+    def read_partition(self, table: Table, *values: str | int | date) -> DataFrame:
         """The rows whose first partition columns have these values. No other folder is listed."""
         steps = (f"{name}={value}" for name, value in zip(table.partition_by, values))
         folder = "/".join([self.path(table), *steps])
@@ -72,8 +72,15 @@ class Warehouse:
         """
         if not table.partition_by:
             raise ValueError(f"{table.name} has no partitions; replace it whole")
-        balanced = conform(rows, table).hint("rebalance", *table.partition_by)
-        writer = balanced.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        self._overwrite(table, conform(rows, table).hint("rebalance", *table.partition_by))
+
+    def replace_partition(self, table: Table, rows: DataFrame, *values: str | int | date) -> None:
+        """Replace the one partition that has these values, unless there are no `rows`."""
+        partition = dict(zip(table.partition_by, map(F.lit, values), strict=True))
+        self._overwrite(table, conform(rows.withColumns(partition), table))
+
+    def _overwrite(self, table: Table, rows: DataFrame) -> None:
+        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.partitionBy(*table.partition_by).parquet(self.path(table))
 
     def _no_rows(self, table: Table) -> DataFrame:

@@ -12,7 +12,7 @@ from viewlake.sources.csv_files import QUOTED_CSV
 from viewlake.sources.landing import DELIVERY_PREFIX, Landing
 from viewlake.sources.tables import LoadedTables
 from viewlake.sources.warehouse import Warehouse
-from viewlake.streaming.job import BATCH_ID, StreamJob, append_batch
+from viewlake.streaming.job import BATCH_ID, StreamJob
 
 DISTINCT_SESSIONS = Table(
     "distinct_sessions", SESSION_FEED.columns | BATCH_ID, partition_by=("batch_id",)
@@ -58,5 +58,5 @@ def pass_distinct_sessions(sessions: DataFrame, warehouse: Warehouse) -> StreamJ
         .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
         .where("is_new")
     )
-    write = partial(append_batch, warehouse, DISTINCT_SESSIONS)
+    write = partial(warehouse.replace_partition, DISTINCT_SESSIONS)
     return StreamJob("distinct_sessions", warehouse, new_sessions, write)

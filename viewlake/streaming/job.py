@@ -11,7 +11,7 @@ from viewlake.schemas import Table
 from viewlake.sources.tables import STAGING_TABLES
 from viewlake.sources.warehouse import Warehouse
 
-# The partition column of tables to which every micro-batch adds rows.
+# Tables that grow with every micro-batch get a partition for each, which a retry replaces.
 BATCH_ID = {"batch_id": "bigint"}
 
 # State is never dropped, so unless the session says otherwise it is kept on disk, not on the heap.
@@ -69,11 +69,6 @@ def arrivals(spark: SparkSession, folder: str, staging_table: str) -> DataFrame:
     return reader.parquet(folder, recursiveFileLookup=True)
 
 
-def append_batch(warehouse: Warehouse, table: Table, rows: DataFrame, batch_id: int) -> None:
-    """Add rows to a table as the partition of their micro-batch, which a retry replaces."""
-    warehouse.replace_partitions(table, rows.withColumn("batch_id", F.lit(batch_id)))
-
-
 def earlier_batches(warehouse: Warehouse, table: Table, batch_id: int) -> DataFrame:
     """A table as it was before a micro-batch, even if a failed attempt has written to it."""
     return warehouse.read(table).where(F.col("batch_id") < batch_id).drop("batch_id")

@@ -12,7 +12,7 @@ from viewlake.plans.outages import effective_outages
 from viewlake.schemas import Table
 from viewlake.scratch import materialize
 from viewlake.sources.warehouse import Warehouse
-from viewlake.streaming.job import BATCH_ID, StreamJob, append_batch, earlier_batches
+from viewlake.streaming.job import BATCH_ID, StreamJob, earlier_batches
 
 # The longest break that does not end a sitting.
 SITTING_GAP_S = 1800
@@ -92,7 +92,7 @@ def issue_outage_notices(
             .where("is_new")
         )
         named = spread_join(materialize(new), names, ["user_email"])
-        append_batch(warehouse, OUTAGE_NOTICES, named, batch_id)
+        warehouse.replace_partition(OUTAGE_NOTICES, named, batch_id)
 
     timed = typed_sessions(sessions, "movie_title", "user_email", "start_ts", "end_ts").dropna()
     return StreamJob("outage_notices", warehouse, timed, write)
@@ -131,7 +131,7 @@ def report_watch_progress(
             .where((watched - F.col("seconds") < goal) & (goal <= watched))
             .withColumnRenamed("delivery", "reached_on")
         )
-        append_batch(warehouse, WATCH_MILESTONES, reached, batch_id)
+        warehouse.replace_partition(WATCH_MILESTONES, reached, batch_id)
 
     return StreamJob("watch_progress", warehouse, seconds, write)
 
@@ -158,7 +158,7 @@ def join_sittings(
         total = F.sum("sessions").alias("sessions")
         after = merge_spans(before.unionByName(arrived), ["user_email"], [total], gap_s)
         withdrawn = before.withColumn("sessions", -F.col("sessions"))
-        append_batch(warehouse, SITTING_CHANGES, _net(after.unionByName(withdrawn)), batch_id)
+        warehouse.replace_partition(SITTING_CHANGES, _net(after.unionByName(withdrawn)), batch_id)
 
     spans = (
         typed_sessions(sessions, "user_email", "start_ts", "end_ts")
