@@ -13,7 +13,7 @@ from viewlake.scratch import materialize
 from viewlake.sources.tables import open_tables
 
 # A session breaks off when it lasts less than this share of its movie's usual session.
-BREAK_OFF_SHARE = 0.1
+BREAK_OFF_SHARE = 0.05
 # A movie's own rate of break-offs counts for half when it rests on this many sessions.
 PRIOR_SESSIONS = 50
 # The lengths of the periods that are tested, starting at every hour.
@@ -21,7 +21,7 @@ WINDOW_HOURS = (1, 2, 3, 4, 5, 6, 8, 12, 24)
 
 
 def detect_playback_faults(
-    spark: SparkSession, data_dir: str, *, least_score: float = 9.0
+    spark: SparkSession, data_dir: str, *, least_score: float = 8.0
 ) -> DataFrame:
     """Flag the periods in which far more of a movie's sessions break off than usually do.
 
@@ -31,7 +31,8 @@ def detect_playback_faults(
     reach its score even once among all the periods tested.
     """
     tables = open_tables(spark, data_dir)
-    sessions = tables.sessions("movie_title", "start_ts", "duration_s")
+    # A session that was sent twice is no further evidence.
+    sessions = tables.sessions("movie_title", "user_email", "start_ts", "duration_s").distinct()
     hours = _hourly_break_offs(tables.with_movie(sessions, "duration_mins"))
     busy_hours, started, broken = hours.agg(
         F.count("*"), F.sum("sessions"), F.sum("broken_off")
