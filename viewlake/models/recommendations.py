@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from viewlake import defaults
 from viewlake.models.tastes import with_taste
 from viewlake.operators.ranks import rank_by_count, top_per_group
-from viewlake.operators.skew import repeat_rows, spread_join
+from viewlake.operators.skew import repeat_rows, spread_join, task_count
 from viewlake.periods import Period
 from viewlake.scratch import materialize
 from viewlake.sources.tables import open_tables
@@ -60,7 +60,9 @@ def recommend(history: DataFrame, places: int) -> DataFrame:
     both_groups = F.explode(F.array("taste", F.lit(EVERYBODY)))
     members = materialize(with_taste(users, history).withColumn("taste", both_groups))
 
-    wanted = repeat_rows(members, F.col("seen") + places, "rank")
+    # Spark splits a scan by its size, not by the rows that will be generated from it.
+    spread = members.repartition(task_count(history.sparkSession), "user_email")
+    wanted = repeat_rows(spread, F.col("seen") + places, "rank")
     offers = spread_join(wanted, _rankings(history, members), ["taste", "rank"])
     unseen = (
         offers.select("user_email", "title", "score")

@@ -79,7 +79,7 @@ def repeat_rows(rows: DataFrame, times: Column, number: str) -> DataFrame:
     many = (
         rows.where(times > REPEAT_BLOCK)
         .withColumn("_first", F.explode(F.sequence(F.lit(1), times, F.lit(REPEAT_BLOCK))))
-        .repartition(task_count(rows.sparkSession), "_first")
+        .repartition(task_count(rows.sparkSession), *rows.columns, "_first")
     )
     last = F.least(F.col("_first") + (REPEAT_BLOCK - 1), times)
     return (

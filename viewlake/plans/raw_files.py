@@ -5,7 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewlake.functions.fields import NUMBER_PATTERNS
+from viewlake.functions.fields import NUMBER_PATTERNS, csv_fields, unquoted
 from viewlake.schemas import CSV_FEEDS, JSON_FEEDS, SESSION_FEED, Table
 from viewlake.sources.csv_files import parse_records, split_lines
 from viewlake.sources.json_files import arrays_from_lines, parse_arrays
@@ -34,7 +34,7 @@ def infer_csv_types(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Lines that are no record with the header's number of fields are skipped.
     """
-    lines = split_lines(_lines(spark, data_dir, *CSV_FEEDS), ["feed", *FILE_KEYS])
+    lines = split_lines(_lines(spark, data_dir, *CSV_FEEDS), ["feed", *FILE_KEYS], csv_fields)
     # The header line stays, without values, so that a file without records shows its columns.
     values = F.when(F.col("is_header"), F.array()).otherwise(F.col("fields"))
     fields = lines.where(F.array_size("fields") == F.array_size("header")).select(
@@ -42,6 +42,7 @@ def infer_csv_types(spark: SparkSession, data_dir: str) -> DataFrame:
         "delivery",
         F.inline(F.arrays_zip("header", values)).alias("column_name", "value"),
     )
+    fields = fields.withColumn("value", unquoted(F.col("value")))
     value = F.col("value")
     width = (
         F.when(value.rlike(SHORT_INTEGER), 0)

@@ -15,8 +15,13 @@ from viewlake.sources.warehouse import Warehouse
 BATCH_ID = {"batch_id": "bigint"}
 
 # State is never dropped, so unless the session says otherwise it is kept on disk, not on the heap.
-STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# Counting the stored rows would cost a lookup for every write.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 @dataclass(frozen=True)
@@ -49,14 +54,15 @@ class StreamJob:
             .trigger(**trigger)
         )
         settings = self.rows.sparkSession.conf
-        if settings.get(STATE_STORE_SETTING, None):
-            return writer.start()
-        # A query copies the session's settings when it starts.
-        settings.set(STATE_STORE_SETTING, ROCKSDB)
+        unset = [name for name in STATE_SETTINGS if settings.get(name, None) is None]
+        # A query copies the session's settings when it starts, so they need not stay.
+        for name in unset:
+            settings.set(name, STATE_SETTINGS[name])
         try:
             return writer.start()
         finally:
-            settings.unset(STATE_STORE_SETTING)
+            for name in unset:
+                settings.unset(name)
 
 
 def arrivals(spark: SparkSession, folder: str, staging_table: str) -> DataFrame:
