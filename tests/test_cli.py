@@ -56,6 +56,15 @@ def test_sql_sees_the_stored_tables(odd_dir, warehouse, capsys):
     assert "|60 |" in capsys.readouterr().out
 
 
-def test_an_unknown_parameter_is_refused(odd_dir):
-    with pytest.raises(SystemExit, match="no parameter 'year'"):
-        main(["run", "half_watched_users", odd_dir, "year=2021"])
+@pytest.mark.parametrize(
+    ("parameter", "message"),
+    [("year=2021", "no parameter 'year'"), ("month=december", "cannot read month")],
+)
+def test_a_bad_parameter_is_refused(odd_dir, parameter, message):
+    with pytest.raises(SystemExit, match=message):
+        main(["run", "half_watched_users", odd_dir, parameter])
+
+
+def test_a_mistyped_landing_folder_is_not_taken_for_a_quiet_night(warehouse, tmp_path):
+    with pytest.raises(FileNotFoundError, match="no landing folder"):
+        main(["load", str(tmp_path / "missing"), warehouse.root])

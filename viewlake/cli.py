@@ -188,7 +188,10 @@ def _parameters(job: Callable[..., DataFrame], settings: Sequence[str]) -> dict[
     for name, _, text in (setting.partition("=") for setting in settings):
         if name not in types:
             raise SystemExit(f"{job.__name__} has no parameter {name!r}; it takes {list(types)}")
-        values[name] = PARAMETER_READERS.get(types[name], str)(text)
+        try:
+            values[name] = PARAMETER_READERS.get(types[name], str)(text)
+        except (TypeError, ValueError) as error:
+            raise SystemExit(f"cannot read {name}={text}: {error}") from error
     return values
 
 

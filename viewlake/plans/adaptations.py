@@ -128,8 +128,8 @@ def author_audience(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     tables = open_tables(spark, data_dir)
     books = tables.books().select("name", "author").where(F.col("author").isNotNull())
-    viewing = materialize(_viewing_by_movie(tables))
-    streamed = spread_join(with_books(linked_pairs(tables), books), viewing, ["movie"])
+    viewing = _viewing_by_movie(tables)
+    streamed = materialize(spread_join(with_books(linked_pairs(tables), books), viewing, ["movie"]))
     written = books.groupBy("author").agg(F.count("*").alias("books"))
     adapted = streamed.groupBy("author").agg(F.count_distinct("name").alias("streamed_books"))
     audience = (
