@@ -43,7 +43,7 @@ def test_vendor_night_shows_its_ledger_and_can_be_exported(spark, odd_dir, wareh
 
     database = Database.in_process(spark)
     main(["export", warehouse.root, database.url, "--vendor"])
-    exported = database.read("books", split_by="name").drop("loaded_at")
+    exported = database.read("books").drop("loaded_at")
     assert_rows(exported, warehouse.read(BOOKS).drop("loaded_at").collect())
 
 

@@ -10,6 +10,7 @@ from tests.helpers import data_files, frame, stopping_after
 from tests.sample import NIGHTS, write_tables
 from viewlake import schemas
 from viewlake.loads import monthly, totals, vendor
+from viewlake.loads.audit import audit_stored_keys
 from viewlake.loads.export import export_tables
 from viewlake.loads.quarantine import QUARANTINE
 from viewlake.loads.staging import FeedSettings, append_to_final
@@ -101,13 +102,23 @@ def test_reports_give_the_same_from_a_warehouse(spark, odd_dir, reported, name):
     assert_matches_sql(REPORTS[name](spark, reported.root), library_statements()[name], odd_dir)
 
 
+def test_the_audit_finds_keys_that_were_broken_behind_the_loads_back(spark, warehouse):
+    warehouse.replace(schemas.AUTHORS, frame(spark, schemas.AUTHORS.ddl, zip([*"aab", None])))
+    children = [{"author": name} for name in [*"acc", None]]
+    warehouse.replace(schemas.NATIONALITIES, frame(spark, schemas.NATIONALITIES.ddl, children))
+    assert_rows(
+        audit_stored_keys(spark, warehouse.root).where("bad_values > 0"),
+        [("authors", "name", "primary", 2, 3), ("nationalities", "author", "foreign", 1, 2)],
+    )
+
+
 def test_exported_values_survive_and_a_rerun_adds_nothing(spark, odd_dir):
     tables, database = StagedTables(spark, odd_dir), Database.in_process(spark)
     export_tables(tables, database)
     export_tables(tables, database, since=NIGHTS[0], before=NIGHTS[1])
     sessions = tables.sessions(*schemas.SESSION_FEED.columns, "delivery")
-    assert_rows(database.read("streams", "movie_title"), sessions.collect())
-    assert_rows(database.read("users", "email"), tables.users().collect())
+    assert_rows(database.read("streams"), sessions.collect())
+    assert_rows(database.read("users"), tables.users().collect())
 
 
 def test_rows_that_a_repeated_task_wrote_twice_are_not_published(spark, monkeypatch):
@@ -122,4 +133,4 @@ def test_rows_that_a_repeated_task_wrote_twice_are_not_published(spark, monkeypa
     monkeypatch.setattr(DataFrameWriter, "jdbc", write_twice_once)
     rows = [("long é " * 20_000,), ("",), (None,)]
     database.publish(frame(spark, "note string", rows), "notes")
-    assert_rows(database.read("notes", "note"), rows)
+    assert_rows(database.read("notes"), rows)

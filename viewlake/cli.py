@@ -8,7 +8,8 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from viewlake.loads.export import export_tables, export_vendor_tables, reconcile
+from viewlake.loads import export
+from viewlake.loads.audit import audit_stored_keys
 from viewlake.loads.monthly import monthly_report
 from viewlake.loads.nightly import NightlyLoad
 from viewlake.loads.snapshots import (
@@ -39,6 +40,7 @@ RUNNABLE = REPORTS | {
     job.__name__: job
     for job in (
         monthly_report,
+        audit_stored_keys,
         snapshot_merge_books,
         snapshot_merge_authors,
         snapshot_merge_reviews,
@@ -111,10 +113,11 @@ def _export(spark: SparkSession, arguments: Namespace) -> None:
     """Publish users, movies and sessions to a relational database."""
     database = Database(spark, arguments.url, connections=arguments.connections)
     warehouse = _existing(spark, arguments.warehouse)
-    export_tables(LoadedTables(warehouse), database, arguments.since, arguments.before)
+    export.export_tables(LoadedTables(warehouse), database, arguments.since, arguments.before)
+    export.reconcile(database, export.SERVICE_KEYS).show()
     if arguments.vendor:
-        export_vendor_tables(warehouse, database)
-    reconcile(database).show()
+        export.export_vendor_tables(warehouse, database)
+        export.reconcile(database, export.VENDOR_KEYS).show()
 
 
 def _outages(spark: SparkSession, arguments: Namespace) -> None:
@@ -220,13 +223,13 @@ def _parser() -> ArgumentParser:
     totals.add_argument("warehouse")
     totals.add_argument("night", type=date.fromisoformat)
 
-    export = command("export", _export)
-    export.add_argument("warehouse")
-    export.add_argument("url", help="a JDBC URL")
-    export.add_argument("--since", type=date.fromisoformat, help="the first delivery to export")
-    export.add_argument("--before", type=date.fromisoformat, help="the first one to leave out")
-    export.add_argument("--vendor", action="store_true", help="export the vendor's tables too")
-    export.add_argument("--connections", type=int, default=4)
+    publish = command("export", _export)
+    publish.add_argument("warehouse")
+    publish.add_argument("url", help="a JDBC URL")
+    publish.add_argument("--since", type=date.fromisoformat, help="the first delivery to export")
+    publish.add_argument("--before", type=date.fromisoformat, help="the first one to leave out")
+    publish.add_argument("--vendor", action="store_true", help="export the vendor's tables too")
+    publish.add_argument("--connections", type=int, default=4)
 
     outages = command("outages", _outages)
     outages.add_argument("staging")

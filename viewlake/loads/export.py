@@ -1,5 +1,10 @@
-"""Publish the tables to a relational database."""
+"""Publish the tables to a relational database, and reconcile what arrived.
 
+Without a `url`, as an argument or in the session's settings, a job makes a trial run against a
+database inside the session's own process.
+"""
+
+from collections.abc import Mapping
 from datetime import date
 from functools import partial, reduce
 
@@ -7,17 +12,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewlake import defaults
+from viewlake.loads.backfill import as_warehouse
 from viewlake.parallel import run_together
-from viewlake.schemas import SESSION_FEED, VENDOR_TABLES
+from viewlake.schemas import JSON_FEEDS, SESSION_FEED, VENDOR_TABLES
 from viewlake.sources.database import Database
 from viewlake.sources.tables import Tables, open_tables
 from viewlake.sources.warehouse import Warehouse
 
-# The session setting that names the database when the caller does not.
 URL_SETTING = "spark.viewlake.export.url"
 
 # Each exported table and the column whose distinct values are reconciled.
-RECONCILED_KEYS = {"users": "email", "movies": "title", "streams": "movie_title"}
+SERVICE_KEYS = {"users": "email", "movies": "title", "streams": "movie_title"}
+VENDOR_KEYS = {
+    "books": "name",
+    "authors": "name",
+    "nationalities": "author",
+    "reviews": "id",
+    "reviews_books": "review_id",
+    "reviews_movies": "review_id",
+}
 
 
 def export_tables(
@@ -31,10 +44,10 @@ def export_tables(
     conditions = ["1 = 1"]
     if since:
         sessions = sessions.where(F.col("delivery") >= since)
-        conditions.append(f""""delivery" >= '{since}'""")
+        conditions.append(f"\"delivery\" >= '{since}'")
     if before:
         sessions = sessions.where(F.col("delivery") < before)
-        conditions.append(f""""delivery" < '{before}'""")
+        conditions.append(f"\"delivery\" < '{before}'")
     exports = (
         partial(database.publish, tables.users(), "users"),
         partial(database.publish, tables.movies(), "movies"),
@@ -49,14 +62,14 @@ def export_vendor_tables(warehouse: Warehouse, database: Database) -> None:
         database.publish(warehouse.read(table), table.name)
 
 
-def reconcile(database: Database) -> DataFrame:
+def reconcile(database: Database, keys: Mapping[str, str]) -> DataFrame:
     """The rows, distinct keys and megabytes of each table, as read back from the database.
 
     They are counted here because a database's collation may take different texts for equal.
     """
 
     def figures(table: str, key: str) -> DataFrame:
-        rows = database.read(table, split_by=key)
+        rows = database.read(table)
         size = F.col("size_mb") if "size_mb" in rows.columns else F.lit(None)
         return rows.select(
             F.lit(table).alias("table_name"),
@@ -65,7 +78,7 @@ def reconcile(database: Database) -> DataFrame:
             F.sum(size.cast("double")).alias("total_size_mb"),
         )
 
-    return reduce(DataFrame.unionByName, (figures(*table) for table in RECONCILED_KEYS.items()))
+    return reduce(DataFrame.unionByName, (figures(table, key) for table, key in keys.items()))
 
 
 def export_to_database(
@@ -75,14 +88,22 @@ def export_to_database(
     url: str | None = None,
     cutoff: date = defaults.MONTH_CLOSE,
 ) -> DataFrame:
-    """Export the deliveries before the cutoff and then the later ones, and reconcile the result.
-
-    Without a `url`, here or in the session's settings, this is a trial run against a database
-    inside the session's own process.
-    """
-    url = url or spark.conf.get(URL_SETTING, None)
-    database = Database(spark, url) if url else Database.in_process(spark)
-    tables = open_tables(spark, data_dir)
+    """Export the service's tables with the deliveries before the cutoff, then with later ones."""
+    database, tables = _connect(spark, url), open_tables(spark, data_dir)
     export_tables(tables, database, before=cutoff)
     export_tables(tables, database, since=cutoff)
-    return reconcile(database)
+    return reconcile(database, SERVICE_KEYS)
+
+
+def export_vendor_to_database(
+    spark: SparkSession, data_dir: str, *, url: str | None = None, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Export the vendor's documents as six relational tables."""
+    database = _connect(spark, url)
+    export_vendor_tables(as_warehouse(spark, data_dir, JSON_FEEDS, warehouse_dir), database)
+    return reconcile(database, VENDOR_KEYS).drop("total_size_mb")
+
+
+def _connect(spark: SparkSession, url: str | None) -> Database:
+    url = url or spark.conf.get(URL_SETTING, None)
+    return Database(spark, url) if url else Database.in_process(spark)

@@ -1,28 +1,20 @@
 """The monthly report: all six business questions in one run, published as one row per month."""
 
-from datetime import date, datetime
-from functools import partial, reduce
+from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewlake import defaults, schemas
-from viewlake.functions.times import moment, utc_now
-from viewlake.loads.feeds import (
-    BooksLoader,
-    MoviesLoader,
-    ReviewsLoader,
-    store_sessions,
-    with_lineage,
-)
-from viewlake.operators.documents import flatten_authors, nationality_rows
-from viewlake.parallel import run_together
+from viewlake import defaults
+from viewlake.loads.backfill import as_warehouse
 from viewlake.periods import Period
 from viewlake.plans import questions
-from viewlake.schemas import Table
-from viewlake.sources.tables import StagedTables
+from viewlake.schemas import JSON_FEEDS, MOVIE_FEED, SESSION_FEED, Table
 from viewlake.sources.warehouse import Warehouse
 
+REPORTED_FEEDS = (MOVIE_FEED, SESSION_FEED, *JSON_FEEDS)
+
 MONTHLY_ANSWERS = Table(
     "monthly_answers",
     {
@@ -73,31 +65,5 @@ def monthly_report(
     If `data_dir` is a warehouse, they are published there. Staging tables are first stored as
     flat tables in `warehouse_dir`.
     """
-    warehouse = Warehouse(spark, data_dir)
-    if not warehouse.exists():
-        warehouse = Warehouse(spark, warehouse_dir)
-        _store_feeds(StagedTables(spark, data_dir), warehouse)
+    warehouse = as_warehouse(spark, data_dir, REPORTED_FEEDS, warehouse_dir)
     return publish_answers(warehouse, month, title, outage, nationality)
-
-
-def _store_feeds(staged: StagedTables, warehouse: Warehouse) -> None:
-    """Store the five feeds that the questions read, refusing nothing."""
-    now = utc_now()
-    jobs = [
-        partial(store_sessions, warehouse, staged.read("streams")),
-        partial(_store_authors, warehouse, staged.read("authors"), now),
-    ]
-    for loader in (MoviesLoader, BooksLoader, ReviewsLoader):
-        records = staged.read(loader.feed.name)
-        jobs.append(partial(loader(warehouse).store, records, now.date(), now))
-    run_together(warehouse.spark, jobs)
-
-
-def _store_authors(warehouse: Warehouse, documents: DataFrame, now: datetime) -> None:
-    """Store each name once, with the nationalities of all its documents and undisputed dates."""
-    authors = flatten_authors(documents).where(F.col("name").isNotNull())
-    agreed = (F.when(F.min(d) == F.max(d), F.min(d)).alias(d) for d in ("birth_date", "died_at"))
-    parents = with_lineage(authors.groupBy("name").agg(*agreed), now.date(), now)
-    warehouse.replace(schemas.AUTHORS, parents)
-    children = nationality_rows(authors).withColumn("loaded_at", moment(now))
-    warehouse.replace(schemas.NATIONALITIES, children)

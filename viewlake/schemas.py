@@ -17,6 +17,14 @@ class Table:
         return ", ".join(f"{name} {kind}" for name, kind in self.columns.items())
 
 
+@dataclass(frozen=True)
+class Key:
+    """A key column of a table."""
+
+    table: Table
+    column: str
+
+
 # The service's own feeds, delivered as CSV.
 USER_FEED = Table("users", {"email": "string", "first_name": "string", "last_name": "string"})
 MOVIE_FEED = Table(
@@ -149,3 +157,18 @@ REVIEWS_MOVIES = Table(
 
 SERVICE_TABLES = (USERS, MOVIES, STREAMS)
 VENDOR_TABLES = (BOOKS, AUTHORS, NATIONALITIES, REVIEWS, REVIEWS_BOOKS, REVIEWS_MOVIES)
+
+PRIMARY_KEYS = (
+    Key(USERS, "email"),
+    Key(MOVIES, "title"),
+    Key(BOOKS, "name"),
+    Key(AUTHORS, "name"),
+    Key(REVIEWS, "id"),
+)
+# Each child key with the parent key that must hold its values.
+FOREIGN_KEYS = (
+    (Key(STREAMS, "user_email"), Key(USERS, "email")),
+    (Key(NATIONALITIES, "author"), Key(AUTHORS, "name")),
+    (Key(REVIEWS_BOOKS, "review_id"), Key(REVIEWS, "id")),
+    (Key(REVIEWS_MOVIES, "review_id"), Key(REVIEWS, "id")),
+)
