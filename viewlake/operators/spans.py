@@ -78,7 +78,7 @@ def merge_spans(
     def merge(rows: DataFrame, groups: Sequence[str] = keys) -> DataFrame:
         reach = add_seconds(F.max("end_ts").over(_up_to(groups, "start_ts", -1)), gap_s)
         opened = F.when(F.col("start_ts") <= reach, None).otherwise(F.col("start_ts"))
-        merged_start = F.max("opened").over(_up_to(groups, "start_ts", 0))
+        merged_start = F.max("opened").over(Window.partitionBy(*groups).orderBy("start_ts"))
         marked = rows.withColumn("opened", opened).withColumn("start_ts", merged_start)
         return combine(marked, groups)
 

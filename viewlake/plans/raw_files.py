@@ -40,10 +40,9 @@ def infer_csv_types(spark: SparkSession, data_dir: str) -> DataFrame:
     fields = lines.where(F.array_size("fields") == F.array_size("header")).select(
         "feed",
         "delivery",
-        F.inline(F.arrays_zip("header", values)).alias("column_name", "value"),
+        F.inline(F.arrays_zip("header", values)).alias("column_name", "field"),
     )
-    fields = fields.withColumn("value", unquoted(F.col("value")))
-    value = F.col("value")
+    value = unquoted(F.col("field"))
     width = (
         F.when(value.rlike(SHORT_INTEGER), 0)
         .when(value.rlike(NUMBER_PATTERNS["double"]), 1)
