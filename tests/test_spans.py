@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_rows
 from tests.helpers import frame
-from viewlake.operators.spans import merge_spans, overlap_join, running_counts, split_by_hour
+from viewlake.operators.overlaps import once_per_owner, overlap_join, overlap_sums
+from viewlake.operators.spans import merge_spans, running_counts, split_by_hour
 from viewlake.periods import Period
 
 SPAN = "key string, start_ts timestamp_ntz, end_ts timestamp_ntz"
+PERIOD = "key string, began_at timestamp_ntz, ended_at timestamp_ntz"
 ORIGIN = datetime(2021, 3, 26)
 STEP = timedelta(minutes=30)
 
@@ -83,7 +85,28 @@ def test_overlap_join_finds_each_pair_once(spark):
     ]
     joined = overlap_join(
         frame(spark, SPAN, [*spans, ("a", None, ORIGIN + 400 * STEP), ("a", ORIGIN, None)]),
-        frame(spark, "key string, began_at timestamp_ntz, ended_at timestamp_ntz", periods),
+        frame(spark, PERIOD, periods),
         "key",
     )
     assert_rows(joined, expected)
+
+
+def test_overlap_sums_count_each_owner_once(spark):
+    spans = [(*span, no % 17) for no, span in enumerate(random_spans(6, (-9, -2, 0, 1, 3, 40)))]
+    half_second = timedelta(seconds=0.5)
+    periods = {*random_spans(7, lengths=(0, 1, 3, 20, 150)), ("a", ORIGIN + 400 * STEP, None)}
+    periods |= {(key, end - half_second, end + half_second) for key, _, end, _ in spans}
+    expected = [
+        (key, began, ended, len(owners))
+        for key, began, ended in periods
+        if (
+            owners := {
+                owner
+                for span_key, start, end, owner in spans
+                if span_key == key and end > began and (ended is None or start < ended)
+            }
+        )
+    ]
+    weighted = once_per_owner(frame(spark, f"{SPAN}, owner int", spans), "key", "owner", "owners")
+    sums = overlap_sums(weighted, frame(spark, PERIOD, periods), "key", ["owners"])
+    assert_rows(sums.where("owners <> 0"), expected)

@@ -9,14 +9,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from viewlake.functions.times import HOUR_S, add_seconds, epoch_seconds, moment, seconds_between
-from viewlake.operators.skew import hot_keys_apart, spread_join
+from viewlake.functions.times import HOUR_S, add_seconds, moment, seconds_between
+from viewlake.operators.skew import hot_keys_apart
 from viewlake.periods import Period
-from viewlake.scratch import materialize
-
-# `overlap_join` cuts time into this many slots, none shorter than a few typical spans.
-SLOTS = 128
-SHORTEST_SLOT_S = 6 * HOUR_S
 
 
 def running_counts(spans: DataFrame, key: str, keys_like: DataFrame | None = None) -> DataFrame:
@@ -111,39 +106,6 @@ def split_by_hour(spans: DataFrame, period: Period) -> DataFrame:
     )
 
 
-def overlap_join(spans: DataFrame, periods: DataFrame, key: str) -> DataFrame:
-    """Pair each span with its key's periods that end after it starts and begin before it ends.
-
-    A period lasts from `began_at` to a later `ended_at`, or for ever if that is null. Rows meet
-    only if they share a slot of time, so the work follows the matches rather than all pairs of
-    a key. The first and last slot are endless, which bounds the copies of any one row.
-    """
-    beginnings = F.percentile_approx(epoch_seconds(F.col("began_at")), [0.01, 0.99])
-    early, late = periods.agg(beginnings).first()[0] or (0, 0)
-    slot_s = max((late - early) // SLOTS, SHORTEST_SLOT_S)
-
-    def slot(timestamp: Column) -> Column:
-        # `least` skips nulls, which puts a missing end into the last slot.
-        unbounded = F.floor((epoch_seconds(timestamp) - early) / slot_s)
-        return F.greatest(F.least(unbounded, F.lit(SLOTS)), F.lit(0))
-
-    def slotted(rows: DataFrame, start: Column, end: Column, position: str) -> DataFrame:
-        slots = F.sequence(slot(start), slot(end))
-        return rows.select("*", F.posexplode(slots).alias(position, "_slot"))
-
-    start, end = F.col("start_ts"), F.col("end_ts")
-    began, ended = F.col("began_at"), F.col("ended_at")
-    timed = spans.where(start.isNotNull() & end.isNotNull())
-    met = spread_join(
-        slotted(timed, start, F.greatest(start, end), "_span_step"),
-        materialize(slotted(periods, began, ended, "_period_step")),
-        [key, "_slot"],
-    )
-    first_shared_slot = (F.col("_span_step") == 0) | (F.col("_period_step") == 0)
-    overlaps = (end > began) & (ended.isNull() | (start < ended))
-    return met.where(first_shared_slot & overlaps).drop("_slot", "_span_step", "_period_step")
-
-
 def _up_to(groups: Sequence[str], order: str, last_row: int) -> WindowSpec:
     """A group's rows from its first up to `last_row` rows from the current one."""
     ordered = Window.partitionBy(*groups).orderBy(order)

@@ -8,11 +8,16 @@ from pyspark.sql import functions as F
 from viewlake import defaults
 from viewlake.functions.measures import gigabytes
 from viewlake.functions.times import HOUR_S, add_seconds, moment
+from viewlake.operators.overlaps import once_per_owner, overlap_join, overlap_sums
 from viewlake.operators.skew import spread_join
-from viewlake.operators.spans import overlap_join, running_counts, split_by_hour
+from viewlake.operators.spans import running_counts, split_by_hour
 from viewlake.periods import Period
+from viewlake.scratch import materialize
 from viewlake.sources.tables import open_tables
 
+# A title with more incidents than this could have too many hits to list them.
+CROWDED_INCIDENTS = 1_000
+
 _INCIDENT = ["movie_title", "began_at", "ended_at"]
 
 
@@ -31,19 +36,20 @@ def outage_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     tables = open_tables(spark, data_dir)
     tickets = tables.outages().withColumn("incident", F.struct(*_INCIDENT))
-    incidents = effective_outages(tickets).select(*_INCIDENT).distinct()
+    incidents = effective_outages(tickets).drop("outage_id").distinct()
     sessions = tables.sessions("movie_title", "user_email", "start_ts", "end_ts")
-    impact = (
-        overlap_join(sessions, incidents, "movie_title")
-        .groupBy(*_INCIDENT)
-        .agg(
-            F.count("*").alias("sessions"),
-            F.count_if(F.col("start_ts") < F.col("began_at")).alias("started_before"),
-            F.count_distinct("user_email").alias("affected_users"),
+    per_title = incidents.groupBy("movie_title").count()
+    crowded = per_title.where(F.col("count") > CROWDED_INCIDENTS).select("movie_title")
+
+    def of_crowded(rows: DataFrame, how: str = "left_semi") -> DataFrame:
+        return spread_join(rows, crowded, ["movie_title"], how)
+
+    if crowded.isEmpty():
+        impact = _impact_from_hits(sessions, incidents)
+    else:
+        impact = _impact_from_hits(sessions, of_crowded(incidents, "left_anti")).unionByName(
+            _impact_from_sums(materialize(of_crowded(sessions)), of_crowded(incidents))
         )
-        .withColumn("incident", F.struct(*_INCIDENT))
-        .drop(*_INCIDENT)
-    )
     per_ticket = spread_join(tickets.select("outage_id", "incident"), impact, ["incident"], "left")
     return per_ticket.drop("incident").fillna(0)
 
@@ -106,5 +112,28 @@ def hourly_traffic_gb(
     return every_hour.select(_hour_start(period), "sessions", "viewing_s", "size_gb")
 
 
+def _impact_from_hits(sessions: DataFrame, incidents: DataFrame) -> DataFrame:
+    hits = overlap_join(sessions, incidents, "movie_title")
+    return hits.groupBy("incident").agg(
+        F.count("*").alias("sessions"),
+        F.count_if(F.col("start_ts") < F.col("began_at")).alias("started_before"),
+        F.count_distinct("user_email").alias("affected_users"),
+    )
+
+
+def _impact_from_sums(sessions: DataFrame, incidents: DataFrame) -> DataFrame:
+    """The sessions that started before an incident are those that overlap its first instant."""
+    users = once_per_owner(sessions, "movie_title", "user_email", "users")
+    spans = sessions.withColumn("sessions", F.lit(1)).unionByName(users, allowMissingColumns=True)
+    periods = incidents.unionByName(incidents.withColumn("ended_at", F.col("began_at")))
+    is_instant = F.col("ended_at").eqNullSafe(F.col("began_at"))
+    sums = overlap_sums(spans, periods, "movie_title", ["sessions", "users"])
+    return sums.groupBy("incident").agg(
+        F.sum(F.when(~is_instant, F.col("sessions"))).alias("sessions"),
+        F.sum(F.when(is_instant, F.col("sessions"))).alias("started_before"),
+        F.sum(F.when(~is_instant, F.col("users"))).alias("affected_users"),
+    )
+
+
 def _hour_start(period: Period) -> Column:
     return add_seconds(moment(period.start), F.col("hour") * HOUR_S).alias("hour_start")

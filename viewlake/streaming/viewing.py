@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from viewlake.functions.measures import gigabytes, movie_seconds
 from viewlake.functions.times import add_seconds, hour_start, moment
+from viewlake.operators.overlaps import overlap_join
 from viewlake.operators.sessions import typed_sessions
 from viewlake.operators.skew import spread_join
-from viewlake.operators.spans import merge_spans, overlap_join
+from viewlake.operators.spans import merge_spans
 from viewlake.plans.outages import effective_outages
 from viewlake.schemas import Table
 from viewlake.scratch import materialize
