@@ -1,14 +1,18 @@
 """The command line, from landing files to a stored report."""
 
+import shutil
+
 import pytest
 
 from tests.compare import assert_rows
 from tests.deliveries import EVERY_FEED, FIRST_NIGHT, SECOND_NIGHT, book, land
 from tests.sample import NIGHTS
 from viewlake.cli import main
+from viewlake.loads.backfill import as_warehouse
 from viewlake.loads.totals import DAILY_TOTALS
-from viewlake.schemas import BOOKS, STREAMS
+from viewlake.schemas import BOOKS, MOVIE_FEED, REVIEWS, STREAMS, USER_FEED
 from viewlake.sources.database import Database
+from viewlake.streaming import ingest, viewing
 
 
 def test_load_tells_a_rejection_by_its_exit_status(warehouse, tmp_path):
@@ -47,6 +51,28 @@ def test_vendor_night_shows_its_ledger_and_can_be_exported(spark, odd_dir, wareh
     assert_rows(exported, warehouse.read(BOOKS).drop("loaded_at").collect())
 
 
+@pytest.mark.parametrize(
+    ("job", "source", "table"),
+    [
+        ("distinct-sessions", "streams", ingest.DISTINCT_SESSIONS),
+        ("hourly-usage", "streams", viewing.HOURLY_USAGE),
+        ("outage-notices", "streams", viewing.OUTAGE_NOTICES),
+        ("watch-progress", "streams", viewing.WATCH_MILESTONES),
+        ("sittings", "streams", viewing.SITTING_CHANGES),
+        ("books", "book_snapshots", BOOKS),
+        ("reviews", "reviews", REVIEWS),
+    ],
+)
+def test_each_stream_fills_its_table(spark, odd_dir, warehouse, tmp_path, job, source, table):
+    as_warehouse(spark, odd_dir, [USER_FEED, MOVIE_FEED], warehouse.root)
+    main(["outages", odd_dir, warehouse.root])
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    shutil.copy(f"{odd_dir}/{source}.parquet", inbox)
+    main(["stream", job, str(inbox), warehouse.root])
+    assert not warehouse.read(table).isEmpty()
+
+
 def test_sql_sees_the_stored_tables(odd_dir, warehouse, capsys):
     command = ["sql", warehouse.root, "SELECT count(*) AS n FROM outages"]
     with pytest.raises(SystemExit, match="is no warehouse"):

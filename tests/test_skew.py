@@ -39,6 +39,19 @@ def test_salted_join_spreads_identical_rows(no_broadcast, facts, lookup):
     assert largest_task_share(spread_join(facts, lookup, ["key"], "left")) < 0.3
 
 
+def test_a_task_that_is_run_again_sends_its_rows_to_the_same_places(spark, no_broadcast, facts):
+    """Otherwise losing an executor during the join would drop some rows and repeat others."""
+    numbered = facts.withColumn("no", F.monotonically_increasing_id())
+    lookup = frame(spark, "key bigint", [(0,)])
+
+    def places(order):
+        joined = spread_join(numbered.sortWithinPartitions(order), lookup, ["key"], "left")
+        return joined.select("no", F.spark_partition_id()).collect()
+
+    with setting(spark, "spark.sql.adaptive.enabled", "false"):
+        assert_rows(places(F.asc("no")), places(F.desc("no")))
+
+
 def test_a_small_lookup_leaves_the_facts_in_place(facts, lookup):
     assert "Exchange hashpartitioning" not in physical_plan(spread_join(facts, lookup, ["key"]))
 
