@@ -6,8 +6,6 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewlake.scratch import materialize
-
 # A key is hot when it alone would fill this much of an evenly loaded task.
 HOT_TASK_SHARE = 0.25
 # The most copies of one row that `repeat_rows` generates in one place.
@@ -25,9 +23,9 @@ def spread_join(
     """Equi-join `facts`, whose keys may be hot, to a `lookup` with few rows per key.
 
     `how` is `inner`, `left`, `left_semi` or `left_anti`. A lookup within the session's broadcast
-    limit is left for Spark to broadcast, so the facts do not move. Spark overestimates derived
-    lookups, so a seemingly large one is written out and measured. If it is large indeed, the
-    facts of each hot key are salted over many tasks and only those keys' lookup rows are copied.
+    limit is left for Spark to broadcast, so the facts do not move. Otherwise the facts of each
+    hot key are salted over many tasks and only those keys' lookup rows are copied; adaptive
+    execution still broadcasts a lookup that turns out to be small.
 
     Finding the hot keys takes a pass over the facts, or over `keys_like` if there is a cheaper
     frame with about the same keys. It affects the balance only, never the result.
@@ -35,9 +33,6 @@ def spread_join(
     keys = list(keys)
     if _is_small(facts) or _is_small(lookup):
         return facts.join(lookup, keys, how)
-    lookup = materialize(lookup)
-    if _is_small(lookup):
-        return facts.join(lookup, keys, how)
 
     hot_hashes, salts = _hot_keys(facts if keys_like is None else keys_like, keys)
     if not hot_hashes:
@@ -104,19 +99,11 @@ def _is_small(rows: DataFrame) -> bool:
 def _hot_keys(rows: DataFrame, keys: list[str]) -> tuple[list[int], int]:
     """The hashes of the hot keys, and the number of salts that cools the hottest of them.
 
-    Each hot key holds more than one slice of the rows, so there are fewer of them than slices.
+    Only the hot keys leave the executors. Each holds more than one slice of the rows, so there
+    are fewer of them than slices.
     """
     slices = math.ceil(task_count(rows.sparkSession) / HOT_TASK_SHARE)
-    largest = (
-        rows.select(F.xxhash64(*keys).alias("hash"))
-        .rollup("hash")
-        .agg(F.count("*").alias("size"))
-        .orderBy(F.desc("size"), F.asc_nulls_first("hash"))
-        .take(slices + 1)
-    )
-    if not largest:
-        return [], 1
-    total, *counts = largest
-    slice_size = total.size / slices
-    hot_hashes = [key.hash for key in counts if key.size > slice_size]
-    return hot_hashes, math.ceil(counts[0].size / slice_size)
+    sizes = rows.groupBy(F.xxhash64(*keys).alias("hash")).agg(F.count("*").alias("size"))
+    filled = F.col("size") * slices / sizes.agg(F.sum("size")).scalar()
+    hot = dict(sizes.select("hash", filled.alias("slices")).where("slices > 1").collect())
+    return sorted(hot), math.ceil(max(hot.values(), default=1))
