@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 from viewlake.llm.batches import map_rows
 from viewlake.llm.corpus import labelled_sample, or_empty, store
 
-SHORTEST_NGRAM, LONGEST_NGRAM = 3, 8
+# Short n-grams catch inflections and misspellings; long ones tell whole words from their parts.
+NGRAM_LENGTHS = (3, 4, 5, 6, 8, 10, 12)
 # Long texts are hashed in overlapping stretches of this many characters.
 STRETCH = 2**16
 # 2^64 divided by the golden ratio: an odd factor that mixes the rolling hash into its top bits.
@@ -45,7 +46,7 @@ class ToxicityModel:
     intercept: float
 
     def score(self, text: Column) -> Column:
-        """The probability that a whole text is toxic. Null and empty texts have no n-grams."""
+        """How likely a whole text is toxic, from 0 to 1. Null and empty ones have no n-grams."""
 
         @F.arrow_udf("double")
         def log_odds(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -69,22 +70,19 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learn from the `text` of the documents that `labels` marks as `toxic`, 0 or 1, by `doc_id`.
 
-    At most `examples_per_class` labels of each kind are used, and the intercept is corrected for
-    that. Other labels and those of unknown ids are ignored; repeated rows count repeatedly.
-    Without examples of both kinds, or without a telling n-gram, all texts get the same score,
-    which is below a half unless most examples are toxic.
+    At most `examples_per_class` labels of each kind are used, and both kinds weigh the same in all.
+    Other labels and those of unknown ids are ignored; repeated rows count repeatedly. Without
+    examples of both kinds, or without a telling n-gram, all texts get the same score, which is
+    below a half unless most examples are toxic.
     """
-    by_class = [
-        labels.where(F.col("toxic").cast("int") == kind).select("doc_id", F.lit(kind).alias("label"))
-        for kind in (0, 1)
-    ]
-    labelled = [rows.count() for rows in by_class]
-    sampled = [min(count, examples_per_class) for count in labelled]
-    tasks = sum(sampled) // EXAMPLES_PER_TASK + 1
+    labelled = labels.select("doc_id", F.col("toxic").cast("int").alias("label"))
+    by_class = [labelled.where(F.col("label") == kind) for kind in (0, 1)]
     texts = docs.select("doc_id", or_empty("text").alias("text"))
     examples = store(labelled_sample(texts, by_class, examples_per_class).select("label", "text"))
     sizes = examples.agg(*(F.count_if(F.col("label") == kind) for kind in (0, 1))).first()
-    prior = ToxicityModel(np.empty(0, np.int64), np.empty(0), math.log((sizes[1] + 0.5) / (sizes[0] + 1)))
+    tasks = sum(sizes) // EXAMPLES_PER_TASK + 1
+    odds = (sizes[1] + 0.5) / (sizes[0] + 1)
+    prior = ToxicityModel(np.empty(0, np.int64), np.empty(0), math.log(odds))
     if not all(sizes):
         return prior
 
@@ -100,21 +98,21 @@ def fit_toxicity(
     if not len(features["key"]):
         return prior
 
-    weights, intercept = _regress(described.coalesce(tasks), features, regularization)
-    oversampling = (sampled[1] / labelled[1]) / (sampled[0] / labelled[0])
-    return ToxicityModel(features["key"], weights, intercept - math.log(oversampling))
+    weight = F.when(F.col("label") == 1, sizes[0] / sizes[1]).otherwise(1.0)
+    balanced = described.withColumn("weight", weight).coalesce(tasks)
+    return ToxicityModel(features["key"], *_regress(balanced, features, regularization))
 
 
 def ngram_hashes(text: str) -> Iterator[np.ndarray]:
     """The 64-bit hashes of all n-grams of the text in lower case, with a space at either end."""
     padded = f" {text.lower()} "
     for start in range(0, len(padded), STRETCH):
-        stretch = padded[start : start + STRETCH + LONGEST_NGRAM - 1]
+        stretch = padded[start : start + STRETCH + max(NGRAM_LENGTHS) - 1]
         codes = np.frombuffer(stretch.encode("utf-32-le"), np.uint32).astype(np.uint64)
         by_length = [(codes + np.uint64(1)) * HASH_FACTOR]
-        for length in range(1, LONGEST_NGRAM):
+        for length in range(1, max(NGRAM_LENGTHS)):
             by_length.append((by_length[-1][:-1] + codes[length:]) * HASH_FACTOR)
-        yield np.concatenate(by_length[SHORTEST_NGRAM - 1 :]).view(np.int64)
+        yield np.concatenate([by_length[length - 1] for length in NGRAM_LENGTHS]).view(np.int64)
 
 
 def _bucket_counts(examples: DataFrame) -> DataFrame:
@@ -188,7 +186,9 @@ def _regress(
     )
     named = described.withColumn("ngrams", F.col("ngrams").cast("array<string>"))
     # Standardising the features would undo their scaling.
-    regression = LogisticRegression(regParam=regularization, standardization=False, maxIter=30)
+    regression = LogisticRegression(
+        weightCol="weight", regParam=regularization, standardization=False, maxIter=40
+    )
     model = regression.fit(scaling.transform(presence.transform(named)))
     return model.coefficients.toArray() * features["ratio"], model.intercept
 
