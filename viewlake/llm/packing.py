@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from viewlake.llm.batches import map_rows
 from viewlake.llm.configurations import Configuration, plan_sequences
 from viewlake.llm.corpus import constant, or_empty, shielded, store
-from viewlake.llm.tokenization import CHUNK, ID_BYTES, SharedTokenizer
+from viewlake.llm.tokenization import ID_BYTES, SharedTokenizer
 
 # Pieces of one length are numbered in blocks of this many rows, or this share of all, at most.
 BLOCK_ROWS, BLOCK_SHARE = 100_000, 0.001
@@ -32,7 +32,7 @@ def cut_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: int)
     def cut(rows: Iterator[tuple]) -> Iterator[tuple]:
         encoder = shared.encoder()
         for doc_id, text in rows:
-            ids = encoder.ids(CHUNK.findall(text)) + ending
+            ids = encoder.encode(text) + ending
             for piece, start in enumerate(range(0, len(ids) // ID_BYTES, capacity)):
                 own = ids[start * ID_BYTES : (start + capacity) * ID_BYTES]
                 yield doc_id, piece, start, len(own) // ID_BYTES, own

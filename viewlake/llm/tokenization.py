@@ -20,6 +20,10 @@ CACHED_LENGTH = 40
 # A chunk runs up to the next space that follows something other than white space.
 CHUNK = re.compile(r"(?s).(?:[^ ]++|(?<=\s) )*+")
 
+# Latin, Greek and Cyrillic letters, which are normalised one by one.
+PLAIN_LETTERS = "".join(filter(str.isalpha, map(chr, range(0x500))))
+SENTENCE_MARKS = ".,;:!?"
+
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """The path of a tokenizer file in `folder`, by default the one named by `TOKENIZER_DIR`."""
@@ -32,23 +36,55 @@ class ChunkEncoder(dict[str, bytes]):
     No pre-token reaches from one chunk into the next, so the ids of a text are those of its
     chunks. This holds for tokenizers that drop spaces or attach them to the following word,
     such as byte-level BPE; it does not for those that add a prefix to each text.
+
+    Most chunks are a word of plain letters, and so a single pre-token. It goes straight to the
+    model, spelled in the way that the tokenizer was seen to spell each letter.
     """
 
     def __init__(self, tokenizer: Tokenizer) -> None:
         super().__init__()
         self._tokenizer = tokenizer
+        self._merge = tokenizer.model.tokenize
+        self._spellings = {ord(" "): self._pre_tokens("a a")[-1][:-1]}
+        for letter in PLAIN_LETTERS:
+            spelled, *others = self._pre_tokens(f"a{letter}a")
+            if not others:
+                self._spellings[ord(letter)] = spelled[1:-1]
+        letters = "".join(letter for letter in PLAIN_LETTERS if ord(letter) in self._spellings)
+        self._word = re.compile(f"( ?[{letters}]+)([{SENTENCE_MARKS}]*)")
+        added = tokenizer.get_added_tokens_decoder().values()
+        if any(set(token.content) <= set(f"{letters} {SENTENCE_MARKS}") for token in added):
+            raise ValueError("added tokens must not look like ordinary text")
 
     def __missing__(self, chunk: str) -> bytes:
-        ids = self._tokenizer.encode(chunk, add_special_tokens=False).ids
-        packed = struct.pack(f"<{len(ids)}I", *ids)
-        if len(self) < CACHED_CHUNKS and len(chunk) <= CACHED_LENGTH:
+        word = self._word.fullmatch(chunk)
+        if word and word[2]:
+            packed = self[word[1]] + self[word[2]]
+            # Long words seldom recur with the same mark.
+            worth_keeping = len(packed) <= 3 * ID_BYTES
+        else:
+            if word:
+                ids = [token.id for token in self._merge(chunk.translate(self._spellings))]
+            else:
+                ids = self._tokenizer.encode(chunk, add_special_tokens=False).ids
+            packed, worth_keeping = struct.pack(f"<{len(ids)}I", *ids), True
+        if worth_keeping and len(self) < CACHED_CHUNKS and len(chunk) <= CACHED_LENGTH:
             self[chunk] = packed
         return packed
 
+    def encode(self, text: str) -> bytes:
+        """The ids of a whole text. If spaces are dropped anyway, a plain split finds its chunks."""
+        return self.ids(CHUNK.findall(text) if self._spellings[ord(" ")] else text.split(" "))
+
     def ids(self, chunks: list[str]) -> bytes:
         """The ids of consecutive chunks."""
         return b"".join(map(self.__getitem__, chunks))
 
+    def _pre_tokens(self, text: str) -> list[str]:
+        if normalizer := self._tokenizer.normalizer:
+            text = normalizer.normalize_str(text)
+        return [spelled for spelled, _ in self._tokenizer.pre_tokenizer.pre_tokenize_str(text)]
+
 
 class SharedTokenizer:
     """A tokenizer file that is read where the job is submitted and broadcast to its tasks."""
