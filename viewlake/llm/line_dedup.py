@@ -20,7 +20,7 @@ from viewlake.operators.columns import computed_once
 from viewlake.operators.graph import connected_components
 from viewlake.operators.skew import spread_join
 
-# Signing several shingles per generated row spreads the cost of updating the minima.
+# Signing a power of two of shingles per generated row spreads the cost of updating the minima.
 SHINGLES_PER_ROW = 4
 # A crowded bucket is searched in blocks of about this many lines, each in a task of its own.
 BLOCK_LINES = 256
@@ -135,22 +135,23 @@ def _with_shared_buckets(lines: DataFrame, matching: LineMatching) -> DataFrame:
 
 def _band_hashes(lines: DataFrame, matching: LineMatching) -> DataFrame:
     """Each `line_id` with a hash for each of the `bands` of its MinHash signature."""
-    line, units, last = F.col("line"), F.col("units"), F.col("last")
-    starts = (F.least(F.col("start") + step, last) for step in range(SHINGLES_PER_ROW))
+    units, last = F.col("units"), F.col("last")
+    # This runs for every character, so it sticks to bit operations, which need no overflow check.
+    starts = (F.col("start").bitwiseOR(2 * step) for step in range(SHINGLES_PER_ROW))
     hashes = {
-        f"hash_{no}": F.shiftrightunsigned(_shingle_hash(units, start, matching), 32)
+        f"hash_{no}": _shingle_hash(units, F.least(start, last), matching)
         for no, start in enumerate(starts)
     }
     hashed = (
-        lines.withColumns({"units": _units(line), "last": _last_start(_units(line), matching)})
-        .withColumn("start", F.explode(F.sequence(F.lit(0), last, F.lit(SHINGLES_PER_ROW))))
+        lines.withColumn("units", _units(F.col("line")))
+        .withColumn("last", _last_start(units, matching))
+        .withColumn("start", F.explode(F.sequence(F.lit(1), last, F.lit(2 * SHINGLES_PER_ROW))))
         .withColumns(hashes)
     )
 
     def minimum(permutation: int) -> Column:
-        # Multiplying by an odd number permutes the 32-bit hashes.
-        factor = random.Random(permutation).getrandbits(31) | 1
-        return F.min(F.least(*((F.col(name) * factor).bitwiseAND(2**32 - 1) for name in hashes)))
+        mask = random.Random(permutation).getrandbits(64) - 2**63
+        return F.min(F.least(*(F.col(name).bitwiseXOR(mask) for name in hashes)))
 
     rows = matching.band_rows
     bands = (
@@ -241,18 +242,19 @@ def _units(line: Column) -> Column:
 
 
 def _last_start(units: Column, matching: LineMatching) -> Column:
-    return F.greatest(F.shiftright(F.length(units), 1) - matching.shingle, F.lit(0))
+    """The byte, counted from 1, at which the last shingle starts."""
+    return F.greatest(F.length(units) - (2 * matching.shingle - 1), F.lit(1))
 
 
 def _shingle_hash(units: Column, start: Column, matching: LineMatching) -> Column:
-    return F.xxhash64(F.substring(units, 2 * start + 1, 2 * matching.shingle))
+    return F.xxhash64(F.substring(units, start, 2 * matching.shingle))
 
 
 def _shingles(line: Column, matching: LineMatching) -> Column:
     """The hashes of a line's distinct shingles. A shorter line is its own only shingle."""
 
     def hashes(units: Column) -> Column:
-        starts = F.sequence(F.lit(0), _last_start(units, matching))
+        starts = F.sequence(F.lit(1), _last_start(units, matching), F.lit(2))
         return F.transform(starts, lambda start: _shingle_hash(units, start, matching))
 
     # Passing the units through a one-element array keeps them from being encoded for each shingle.
