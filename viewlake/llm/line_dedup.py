@@ -7,6 +7,7 @@ are linked by their exact Jaccard similarity, and the links are merged into comp
 The pairs of a bucket are never listed. Each line is compared with the bucket's most central line,
 which connects a large group with one comparison per member. Only the lines that this leaves
 outside the bucket's main component are then compared with its other lines, so no link is lost.
+Small sketches settle nearly all of those comparisons, by a bound that is never wrong.
 """
 
 import random
@@ -23,7 +24,9 @@ from viewlake.operators.skew import spread_join
 # Signing a power of two of shingles per generated row spreads the cost of updating the minima.
 SHINGLES_PER_ROW = 4
 # A crowded bucket is searched in blocks of about this many lines, each in a task of its own.
-BLOCK_LINES = 256
+BLOCK_LINES = 1_024
+# The 64-bit words of a line's parity sketch: a power of two.
+SKETCH_WORDS = 16
 
 
 @dataclass(frozen=True)
@@ -71,7 +74,7 @@ def _dedup(docs: DataFrame, matching: LineMatching) -> DataFrame:
     keyed = docs.withColumn("key", document_key())
     lines = store(_with_shared_buckets(_distinct_lines(keyed), matching))
     alone = lines.where(F.isnull("centrality")).select("place")
-    candidates = store(lines.where(F.isnotnull("centrality")).hint("rebalance"))
+    candidates = store(lines.where(F.isnotnull("centrality")))
     winners = (
         _with_component(candidates, _components(candidates, matching))
         .groupBy("component")
@@ -169,30 +172,35 @@ def _components(candidates: DataFrame, matching: LineMatching) -> DataFrame:
     spokes = store(
         spread_join(members.drop("centrality"), pivots, ["bucket"]).where("line_id != pivot_id")
     )
-    components = connected_components(_pivot_links(spokes, candidates, matching))
-    divided = store(_divided_buckets(_with_component(spokes, components), candidates))
+    to_pivots = store(spokes.select("line_id", "pivot_id").distinct())
+    components = connected_components(_matching_pairs(to_pivots, candidates, matching))
+    divided = store(_divided_buckets(_with_component(spokes, components)))
     if divided.isEmpty():
         return components
-    merged = connected_components(_stray_links(divided, matching))
+    doubtful = store(_stray_pairs(store(_with_sketch(divided, candidates, matching)), matching))
+    links = _matching_pairs(doubtful, candidates, matching).select("component", "other_component")
+    merged = connected_components(links)
     regrouped = spread_join(components, merged.toDF("component", "merged"), ["component"], "left")
     newly_linked = merged.join(components, "node", "left_anti")
     relabelled = regrouped.select("node", F.coalesce("merged", "component").alias("component"))
     return relabelled.unionByName(newly_linked)
 
 
-def _pivot_links(spokes: DataFrame, candidates: DataFrame, matching: LineMatching) -> DataFrame:
-    """The lines that match the most central line of one of their buckets, with that line."""
+def _matching_pairs(pairs: DataFrame, candidates: DataFrame, matching: LineMatching) -> DataFrame:
+    """The rows whose first two columns are the ids of matching lines. The second may be hot."""
+    one, other, *_ = pairs.columns
     texts = candidates.select("line_id", "line")
-    pairs = spokes.select("line_id", "pivot_id").distinct().join(texts, "line_id")
-    both = spread_join(pairs, texts.toDF("pivot_id", "pivot"), ["pivot_id"], keys_like=spokes)
+    with_one = pairs.join(texts.toDF(one, "one"), one)
+    both = spread_join(with_one, texts.toDF(other, "other"), [other], keys_like=pairs)
+    union = F.size(F.array_union("one", "other"))
     measured = both.withColumns(
-        {name: _shingles(F.col(name), matching) for name in ("line", "pivot")}
-    ).select("line_id", "pivot_id", _jaccard(F.col("line"), F.col("pivot")).alias("jaccard"))
+        {name: _shingles(F.col(name), matching) for name in ("one", "other")}
+    ).select(*pairs.columns, ((F.size("one") + F.size("other") - union) / union).alias("jaccard"))
     links = computed_once(measured, ["jaccard"]).where(F.col("jaccard") >= matching.threshold)
     return links.drop("jaccard")
 
 
-def _divided_buckets(spokes: DataFrame, candidates: DataFrame) -> DataFrame:
+def _divided_buckets(spokes: DataFrame) -> DataFrame:
     """The lines of the buckets that still hold several components; `main` is the largest."""
     divided = (
         spokes.groupBy("bucket", "component")
@@ -205,29 +213,47 @@ def _divided_buckets(spokes: DataFrame, candidates: DataFrame) -> DataFrame:
         )
         .where("components > 1")
     )
-    texts = candidates.select("line_id", "line", "buckets")
-    members = spread_join(spokes, divided, ["bucket"]).join(texts, "line_id")
-    return members.select("bucket", "blocks", "main", "component", "line_id", "line", "buckets")
+    members = spread_join(spokes, divided, ["bucket"])
+    return members.select("bucket", "blocks", "main", "component", "line_id")
 
 
-def _stray_links(divided: DataFrame, matching: LineMatching) -> DataFrame:
-    """The components that are linked through a line outside the main component of its bucket."""
+def _with_sketch(members: DataFrame, candidates: DataFrame, matching: LineMatching) -> DataFrame:
+    """Add each line's `buckets`, its number of `shingles` and their parity `sketch`.
+
+    Each shingle flips one bit, so two sketches differ in no more bits than their sets in shingles.
+    """
+    lines = candidates.join(members, "line_id", "left_semi")
+    word = F.shiftright("shingle", 6).bitwiseAND(SKETCH_WORDS - 1)
+    bit = F.expr("shiftleft(1L, CAST(shingle & 63 AS int))")
+    parities = (F.bit_xor(F.when(word == no, bit).otherwise(0)) for no in range(SKETCH_WORDS))
+    sketches = (
+        lines.select("line_id", F.explode(_shingles(F.col("line"), matching)).alias("shingle"))
+        .groupBy("line_id")
+        .agg(F.count("*").alias("shingles"), F.array(*parities).alias("sketch"))
+    )
+    buckets = candidates.select("line_id", "buckets")
+    return members.join(sketches, "line_id").join(buckets, "line_id")
 
-    def in_blocks(rows: DataFrame, block: Column, name: str) -> DataFrame:
-        shingles = _shingles(F.col("line"), matching).alias("shingles")
-        dealt = rows.withColumn("block", block).repartition("bucket", "block")
-        return dealt.select("bucket", "block", "main", "component", "buckets", shingles).alias(name)
 
+def _stray_pairs(members: DataFrame, matching: LineMatching) -> DataFrame:
+    """Each line outside its bucket's main component, with those of others that it may match."""
     every_block = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    strays = in_blocks(divided.where("component != main"), every_block, "stray")
-    others = in_blocks(divided, F.pmod("line_id", "blocks"), "other")
+    strays = members.where("component != main").withColumn("block", every_block).alias("stray")
+    others = members.withColumn("block", F.pmod("line_id", "blocks")).alias("other")
+
     is_open = F.expr("other.component = other.main OR other.component < stray.component")
+    apart = sum(
+        F.bit_count(F.col("stray.sketch")[no].bitwiseXOR(F.col("other.sketch")[no])).cast("double")
+        for no in range(SKETCH_WORDS)
+    )
+    shingles = F.col("stray.shingles").cast("double") + F.col("other.shingles")
+    may_match = apart <= shingles * ((1 - matching.threshold) / (1 + matching.threshold)) + 1e-6
     first_shared = F.array_min(F.array_intersect("stray.buckets", "other.buckets"))
-    jaccard = _jaccard(F.col("stray.shingles"), F.col("other.shingles"))
     return (
         strays.join(others.hint("merge"), ["bucket", "block"])
-        .where(F.when(is_open & (F.col("bucket") == first_shared), jaccard) >= matching.threshold)
-        .select("stray.component", F.col("other.component").alias("linked"))
+        .where(F.when(is_open & may_match, first_shared).eqNullSafe(F.col("bucket")))
+        .select("other.line_id", "stray.line_id", "stray.component", "other.component")
+        .toDF("other_id", "line_id", "component", "other_component")
     )
 
 
@@ -259,8 +285,3 @@ def _shingles(line: Column, matching: LineMatching) -> Column:
 
     # Passing the units through a one-element array keeps them from being encoded for each shingle.
     return F.array_distinct(F.transform(F.array(_units(line)), hashes)[0])
-
-
-def _jaccard(one: Column, other: Column) -> Column:
-    union = F.size(F.array_union(one, other))
-    return (F.size(one) + F.size(other) - union) / union
