@@ -30,8 +30,8 @@ def words(text: Column) -> Column:
 
 
 def has_word(text: Column) -> Column:
-    """Whether a text holds anything but ASCII white space."""
-    return text.rlike(WORD_CHARACTER)
+    """Whether a text holds anything but ASCII white space. Its first character mostly tells."""
+    return (text >= "!") | text.rlike(WORD_CHARACTER)
 
 
 def document_key() -> Column:
