@@ -3,8 +3,11 @@
 import random
 from itertools import pairwise
 
+import pytest
+
 from tests.compare import assert_rows
 from tests.helpers import frame
+from viewlake.operators import graph
 from viewlake.operators.graph import connected_components, steps_from
 
 
@@ -25,7 +28,9 @@ def least_reachable(edges):
     return components.items()
 
 
-def test_components_of_long_chains_a_hub_and_random_edges(spark):
+@pytest.mark.parametrize("task_links", [0, 300, graph.TASK_LINKS])
+def test_components_of_long_chains_a_hub_and_random_edges(spark, monkeypatch, task_links):
+    monkeypatch.setattr(graph, "TASK_LINKS", task_links)
     rng = random.Random(1)
     edges = [*pairwise(range(200)), *pairwise(rng.sample(range(200, 400), 200))]
     edges += [(599, spoke) for spoke in range(400, 599)]
@@ -34,7 +39,8 @@ def test_components_of_long_chains_a_hub_and_random_edges(spark):
     assert_rows(connected_components(frame(spark, "a int, b int", noisy)), least_reachable(edges))
 
 
-def test_components_when_nothing_may_be_broadcast(spark, no_broadcast):
+def test_components_when_nothing_may_be_broadcast(spark, no_broadcast, monkeypatch):
+    monkeypatch.setattr(graph, "TASK_LINKS", 10)
     edges = [(50, spoke) for spoke in range(1, 50)] + [(60, 61), (61, 62)]
     assert_rows(connected_components(frame(spark, "a int, b int", edges)), least_reachable(edges))
 

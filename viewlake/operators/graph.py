@@ -2,13 +2,16 @@
 
 from itertools import count
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from viewlake.operators.keys import without_partner
 from viewlake.operators.skew import spread_join
 from viewlake.scratch import materialize, scratch_path
 
+# The most links, of one node or of a whole graph, that are gathered in one task.
+TASK_LINKS = 200_000
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each `node` of two columns of undirected edges, with the least node of its `component`.
@@ -18,16 +21,19 @@ def connected_components(edges: DataFrame) -> DataFrame:
     chain is about halved in each pass. Edges from a node to itself are ignored.
     """
     one, other = edges.columns
-    links = materialize(
+    links = _written(
         edges.where(F.col(one) != F.col(other))
         .select(F.greatest(one, other).alias("node"), F.least(one, other).alias("lesser"))
         .distinct()
     )
     while True:
-        neighbourhoods, unsettled = _neighbourhoods(links)
+        neighbourhoods, unsettled, most_links = _neighbourhoods(links)
         if not unsettled:
             return neighbourhoods.select("node", F.col("least").alias("component"))
-        links = materialize(_small_star(_large_star(links, neighbourhoods)))
+        if most_links > TASK_LINKS:
+            links = _written(_rewire_by_joins(links, neighbourhoods))
+        else:
+            links = _written(_rewire_by_windows(links))
 
 
 def steps_from(start: DataFrame, memberships: DataFrame) -> DataFrame:
@@ -56,26 +62,48 @@ def steps_from(start: DataFrame, memberships: DataFrame) -> DataFrame:
     return spark.read.schema(found.withColumn("steps", F.lit(0)).schema).parquet(folder)
 
 
-def _neighbourhoods(links: DataFrame) -> tuple[DataFrame, int]:
-    """The `least` of each node and its neighbours, and how many nodes are in no star yet."""
+def _written(links: DataFrame) -> DataFrame:
+    """The links, read back from scratch. If they prove to be few, a pass needs no shuffle."""
+    size = Observation()
+    written = materialize(links.observe(size, F.count("*").alias("links")))
+    return written.coalesce(1) if size.get["links"] <= TASK_LINKS else written
+
+
+def _neighbourhoods(links: DataFrame) -> tuple[DataFrame, int, int]:
+    """The `least` around each node, how many nodes are in no star yet, and the highest degree."""
     ends = links.select(F.explode(F.array("node", "lesser")).alias("node"), "lesser")
     summary = ends.groupBy("node").agg(F.min("lesser").alias("least"), F.count("*").alias("links"))
     progress = Observation()
     unsettled = F.count_if((F.col("least") < F.col("node")) & (F.col("links") > 1))
-    written = materialize(summary.observe(progress, unsettled.alias("nodes")).drop("links"))
-    return written, progress.get["nodes"]
+    observed = summary.observe(progress, unsettled.alias("nodes"), F.max("links").alias("links"))
+    return materialize(observed.drop("links")), progress.get["nodes"], progress.get["links"]
 
 
-def _large_star(links: DataFrame, neighbourhoods: DataFrame) -> DataFrame:
-    """Move the lesser end of each link on to the least node around that end."""
+def _rewire_by_joins(links: DataFrame, neighbourhoods: DataFrame) -> DataFrame:
+    """Move the lesser end of each link on to the least node around that end, then relink."""
     around_lesser = neighbourhoods.withColumnRenamed("node", "lesser")
-    moved = spread_join(links, around_lesser, ["lesser"])
-    return moved.select("node", F.col("least").alias("lesser"))
+    moved = _large_star(spread_join(links, around_lesser, ["lesser"]))
+    least = moved.groupBy("node").agg(F.min("lesser").alias("least"))
+    return _small_star(spread_join(moved, least, ["node"]))
+
+
+def _rewire_by_windows(links: DataFrame) -> DataFrame:
+    """The same pass in fewer shuffles, for when all links of any one node fit into a task."""
+
+    def with_least(rows: DataFrame, group: str) -> DataFrame:
+        return rows.withColumn("least", F.min("lesser").over(Window.partitionBy(group)))
+
+    ends = links.withColumn("end", F.explode(F.array("node", "lesser")))
+    moved = _large_star(with_least(ends, "end").where(F.col("end") == F.col("lesser")))
+    return _small_star(with_least(moved, "node"))
+
+
+def _large_star(links: DataFrame) -> DataFrame:
+    """Link each node to the `least` around its lesser neighbour."""
+    return links.select("node", F.col("least").alias("lesser"))
 
 
 def _small_star(links: DataFrame) -> DataFrame:
-    """Link each node and all its lesser neighbours to the least of them."""
-    least = links.groupBy("node").agg(F.min("lesser").alias("least"))
+    """Link each node and all its lesser neighbours to the `least` of them."""
     node = F.when(F.col("lesser") == F.col("least"), F.col("node")).otherwise(F.col("lesser"))
-    relinked = spread_join(links, least, ["node"])
-    return relinked.select(node.alias("node"), F.col("least").alias("lesser")).distinct()
+    return links.select(node.alias("node"), F.col("least").alias("lesser")).distinct()
