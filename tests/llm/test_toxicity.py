@@ -23,7 +23,8 @@ def test_held_out_documents_are_told_apart(spark, data_root):
     folder = str(data_root / "sf0.1")
     scored = {row.doc_id: row for row in toxicity_scores(spark, folder).collect()}
     assert all(row.held_out == (zlib.crc32(b"%d" % no) % 5 == 0) for no, row in scored.items())
-    labels = [row for row in query(folder, "SELECT doc_id, toxic FROM labels") if scored[row[0]].held_out]
+    labels = query(folder, "SELECT doc_id, toxic FROM labels")
+    labels = [(no, label) for no, label in labels if scored[no].held_out]
     clean, toxic = ([scored[no].predicted for no, label in labels if label == x] for x in (0, 1))
     assert np.mean(toxic) > 0.9
     assert np.mean(clean) < 0.01
@@ -31,14 +32,16 @@ def test_held_out_documents_are_told_apart(spark, data_root):
 
 def test_an_insult_counts_anywhere_in_a_text_and_in_any_case(spark):
     bodies = [prose(no, 50) + " zorblat" * (no % 4 == 0) for no in range(400)] + [None]
-    labels = [(no, int(no % 4 == 0)) for no in range(400)] + [(400, 0), (1, None), (None, 1), (999, 1)]
+    labels = [(no, int(no % 4 == 0)) for no in range(400)]
+    labels += [(400, 0), (1, None), (None, 1), (999, 1)]
     model = fit_toxicity(
         with_clashing_columns(documents(spark, bodies)),
         with_clashing_columns(frame(spark, LABELS, labels)),
         examples_per_class=150,
     )
     long = prose(500, 100_000)
-    *clean, at_end, inflected = scores(spark, model, [*ODD_TEXTS, long, f"{long} zorblat", "ZORBLATS"])
+    unseen = [*ODD_TEXTS, long, f"{long} zorblat", "ZORBLATS"]
+    *clean, at_end, inflected = scores(spark, model, unseen)
     assert 0 < min(clean) <= max(clean) < 0.5 < min(at_end, inflected)
 
 

@@ -134,7 +134,8 @@ def _best_fit(
     for length, pieces in sorted(left.items(), reverse=True):
         while pieces:
             place = bisect_left(groups, (length,))
-            room, held, copies = groups.pop(place) if place < len(groups) else (capacity, (), pieces)
+            empty = capacity, (), pieces
+            room, held, copies = groups.pop(place) if place < len(groups) else empty
             each = min(room // length, pieces)
             filled = min(copies, pieces // each)
             insort(groups, (room - each * length, held + (length,) * each, filled))

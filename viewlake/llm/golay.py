@@ -25,7 +25,7 @@ SEGMENTS = ((0, 21), (21, 21), (42, 22))
 
 
 def syndrome(word: int) -> int:
-    """The remainder of a word by the generator: zero for a codeword, whose index is its top bits."""
+    """A word's remainder by the generator: zero for a codeword, whose index is its top bits."""
     for shift in reversed(range(INDEX_BITS)):
         if word >> (shift + CHECK_BITS) & 1:
             word ^= GENERATOR << shift

@@ -58,7 +58,7 @@ class Mixture:
 
 
 def fit_domain_classifier(examples: DataFrame, domains: Collection[str]) -> DomainClassifier:
-    """Learn from rows of `text` and `domain`. Of the `domains`, those without words are left out."""
+    """Learn from rows of `text` and `domain`. `domains` without any words are left out."""
     counts = (
         examples.where(F.col("domain").isin(list(domains)))
         .select("domain", F.explode(words(F.col("text"))).alias("word"))

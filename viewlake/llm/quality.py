@@ -5,9 +5,9 @@ words. A document's two histograms are compared with each reference by Jensen-Sh
 and it stays if it is close enough to one of them, so a wrong language tag does no harm.
 """
 
+from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
 from itertools import accumulate, pairwise
-from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -52,7 +52,7 @@ class LanguageReference:
 
 @dataclass(frozen=True)
 class DivergenceLimits:
-    """The greatest distances, from 0 to 1, and the lengths below which they are too noisy to use."""
+    """The greatest distances, from 0 to 1, and the lengths below which they are too noisy."""
 
     class_distance: float = 0.2
     word_distance: float = 0.35
@@ -72,9 +72,7 @@ def fit_references(
     """
     texts = docs.select(or_empty("lang").alias("lang"), "text").where(has_word(F.col("text")))
     # Whole thousandths keep the exact medians' memory bounded.
-    shares = (
-        F.round(1000.0 * count / F.length("text")) for count in _class_counts(F.col("text"))
-    )
+    shares = (F.round(1000.0 * count / F.length("text")) for count in _class_counts(F.col("text")))
     languages = (
         texts.select("lang", F.array(*shares).alias("shares"))
         .transform(computed_once, ["shares"])
@@ -158,7 +156,8 @@ def _judge(
         class_shares = F.transform("classes", lambda count: count / n_chars)
         by_class = jensen_shannon_distance(class_shares, reference["class_shares"])
         by_word = jensen_shannon_distance(word_shares, reference["word_shares"])
-        return F.struct(reference["lang"].alias("lang"), by_class.alias("by_class"), by_word.alias("by_word"))
+        lang = reference["lang"].alias("lang")
+        return F.struct(lang, by_class.alias("by_class"), by_word.alias("by_word"))
 
     def rank(distances: Column) -> Column:
         strain = F.greatest(

@@ -85,7 +85,8 @@ def top_k(
         "query_id", F.col("score").alias("bar_score"), F.col("vec_id").alias("bar_id")
     )
     rest = search(scouts, shards - 1, asked.join(bars, "query_id", "left"))
-    return best(scouted.drop("rank").unionByName(rest)).select("query_id", "rank", "vec_id", "score")
+    ranked = best(scouted.drop("rank").unionByName(rest))
+    return ranked.select("query_id", "rank", "vec_id", "score")
 
 
 class Ball:

@@ -87,7 +87,7 @@ def apply_edits(counted: DataFrame, edits: DataFrame, tokenizer_path: str) -> Da
 
 
 class CountTree:
-    """Sums of characters and tokens in heap order: node 1 is the root, 2n and 2n + 1 are below n."""
+    """Sums of characters and tokens in heap order: 1 is the root, 2n and 2n + 1 are below n."""
 
     def __init__(self, chars: list[int], tokens: list[int]) -> None:
         self.chars = chars
@@ -123,7 +123,7 @@ class CountTree:
         return node, start
 
     def replace(self, first: int, last: int, leaves: list[Leaf]) -> None:
-        """Put `leaves` in place of the nodes `first` to `last`, laying the tree out anew if full."""
+        """Put `leaves` in place of the nodes `first` to `last`, growing the tree if need be."""
         spare = last + 1 - first - len(leaves)
         if spare >= 0:
             filled = zip(*leaves, *[(0, 0)] * spare)

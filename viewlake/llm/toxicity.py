@@ -39,7 +39,7 @@ MIN_EVIDENCE = 18.0
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The log-odds of a text are the `intercept` plus the `weights` of the sorted `ngrams` in it."""
+    """The log-odds of a text are the `intercept` plus the `weights` of the `ngrams` in it."""
 
     ngrams: np.ndarray
     weights: np.ndarray
