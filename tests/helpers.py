@@ -31,22 +31,26 @@ def frame(spark: SparkSession, ddl: str, rows: Iterable[tuple | dict]) -> DataFr
 
 @contextmanager
 def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
-    before = spark.conf.get(name)
+    before = spark.conf.get(name, None)
     spark.conf.set(name, value)
     try:
         yield
     finally:
-        spark.conf.set(name, before)
+        if before is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, before)
 
 
 @contextmanager
 def stopping_after(warehouse: Warehouse, table: Table) -> Iterator[None]:
     """Kill the job right after it has written `table`."""
 
-    def write_and_stop(write: Callable[..., None], target: Table, *arguments: object) -> None:
-        write(target, *arguments)
+    def write_and_stop(write: Callable[..., object], target: Table, *arguments: object) -> object:
+        written = write(target, *arguments)
         if target == table:
             raise Stop("killed by the test")
+        return written
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="killed by"):
         for method in ("replace", "replace_partition", "replace_partitions"):

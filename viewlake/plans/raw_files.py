@@ -20,7 +20,7 @@ SHORT_INTEGER = r"\A[+-]?[0-9]{1,18}\z"
 def scan_csv_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read each line of the session files, pointing out the lines that make a delivery fail."""
     lines = _lines(spark, data_dir, SESSION_FEED).drop("feed")
-    return parse_records(lines, SESSION_FEED, FILE_KEYS, report_headers=False)
+    return parse_records(lines, SESSION_FEED, FILE_KEYS)
 
 
 def scan_json_files(spark: SparkSession, data_dir: str) -> DataFrame:
