@@ -1,5 +1,7 @@
 """Hot keys are spread over tasks without changing any result."""
 
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -56,6 +58,23 @@ def test_a_small_lookup_leaves_the_facts_in_place(facts, lookup):
     assert "Exchange hashpartitioning" not in physical_plan(spread_join(facts, lookup, ["key"]))
 
 
+def test_a_large_lookup_is_not_written_out(spark, no_broadcast, facts, lookup):
+    scratch = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(scratch.iterdir())
+    spread_join(facts, lookup, ["key"]).collect()
+    assert set(scratch.iterdir()) == before
+
+
+def test_only_hot_keys_are_collected_however_many_tasks_there_are(spark, no_broadcast, lookup):
+    """The session's small limit on task results fails this if every task sends its top keys."""
+    facts = spark.range(1_000_000).select(F.greatest("id", F.lit(200_000)).alias("key"))
+    with (
+        setting(spark, "spark.sql.shuffle.partitions", "400"),
+        setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"),
+    ):
+        assert "_salt" in physical_plan(spread_join(facts, lookup, ["key"]))
+
+
 def test_salted_join_of_no_rows(no_broadcast, facts, lookup):
     assert spread_join(facts.where("key < 0"), lookup, ["key"]).isEmpty()
 

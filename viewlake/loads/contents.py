@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from viewlake import schemas
-from viewlake.plans.links import cited_pairs
+from viewlake.operators.documents import cited_pairs
 from viewlake.sources.tables import LoadedTables
 from viewlake.sources.warehouse import Warehouse
 

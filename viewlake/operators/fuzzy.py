@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from viewlake.operators.skew import spread_join, task_count
-from viewlake.scratch import materialize
 
 
 def within_one_edit(texts: DataFrame, text: str, targets: DataFrame, target: str) -> DataFrame:
@@ -12,25 +11,32 @@ def within_one_edit(texts: DataFrame, text: str, targets: DataFrame, target: str
 
     Two such strings become equal when at most one character is deleted from each. So both sides
     are joined on the hashes of their deletions, which misses no match and brings together only
-    strings at most two edits apart. Adds the `distance`. A pair may come more than once.
+    strings at most two edits apart. Only those are then fetched. Adds the `distance`.
     """
-    candidates = spread_join(
-        _with_deletions(targets, target), materialize(_with_deletions(texts, text)), ["_deletion"]
+    # Spark's size estimates ignore exploded rows, so it must not choose to broadcast them.
+    deletions = _deletions(texts, text, "_text").hint("merge")
+    met = spread_join(_deletions(targets, target, "_target"), deletions, ["_deletion"])
+    candidates = (
+        met.select("_text", "_target")
+        .distinct()
+        .join(texts.withColumn("_text", F.xxhash64(text)), "_text")
+        .join(targets.withColumn("_target", F.xxhash64(target)), "_target")
     )
     distance = F.levenshtein(text, target, threshold=1)
-    measured = candidates.drop("_deletion").withColumn("distance", distance)
+    measured = candidates.drop("_text", "_target").withColumn("distance", distance)
     return measured.where(F.col("distance") >= 0)
 
 
-def _with_deletions(rows: DataFrame, column: str) -> DataFrame:
-    """One row for the whole text and one for each different text that is a character short."""
+def _deletions(rows: DataFrame, column: str, name: str) -> DataFrame:
+    """Each text's hash as `name`, with the hash of itself and of each text a character short."""
     text, at = F.col(column), F.col("_at")
     # Deleting any character of a run gives the same text, and deleting past the end keeps it.
     ends_run = F.substring(text, at, 1) != F.substring(text, at + 1, 1)
     deletion = F.overlay(text, F.lit(""), at, F.lit(1))
     return (
         rows.repartition(task_count(rows.sparkSession), text)
+        .withColumn(name, F.xxhash64(text))
         .withColumn("_at", F.explode(F.sequence(F.lit(1), F.length(text) + 1)))
         .where(ends_run | (at > F.length(text)))
-        .select(*rows.columns, F.xxhash64(deletion).alias("_deletion"))
+        .select(name, F.xxhash64(deletion).alias("_deletion"))
     )

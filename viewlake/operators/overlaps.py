@@ -4,7 +4,7 @@ A span, from `start_ts` to `end_ts` in whole seconds, overlaps a period of its k
 before `ended_at` and ends after `began_at`. A null `ended_at` means never.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Window
@@ -21,11 +21,17 @@ SHORTEST_SLOT_S = 6 * HOUR_S
 SECOND_BITS = 39
 
 
-def overlap_join(spans: DataFrame, periods: DataFrame, key: str) -> DataFrame:
+def overlap_join(
+    spans: DataFrame,
+    periods: DataFrame,
+    key: str,
+    hold: Callable[[DataFrame], DataFrame] = materialize,
+) -> DataFrame:
     """Pair each span with the periods that it overlaps. Periods must end after they begin.
 
     Rows meet only if they share a slot of time, so the work follows the matches rather than all
     pairs of a key. The first and last slot are endless, which bounds the copies of any one row.
+    The periods' copies are computed first, by `hold`, so that Spark knows their size.
     """
     beginnings = F.percentile_approx(epoch_seconds(F.col("began_at")), [0.01, 0.99])
     early, late = periods.agg(beginnings).first()[0] or (0, 0)
@@ -45,7 +51,7 @@ def overlap_join(spans: DataFrame, periods: DataFrame, key: str) -> DataFrame:
     timed = spans.where(start.isNotNull() & end.isNotNull())
     met = spread_join(
         slotted(timed, start, F.greatest(start, end), "_span_step"),
-        materialize(slotted(periods, began, ended, "_period_step")),
+        hold(slotted(periods, began, ended, "_period_step")),
         [key, "_slot"],
     )
     first_shared_slot = (F.col("_span_step") == 0) | (F.col("_period_step") == 0)

@@ -7,20 +7,14 @@ from pyspark.sql import functions as F
 
 from viewlake import defaults
 from viewlake.functions.measures import gigabytes, percentage, reaches, valid_rate
+from viewlake.operators.documents import cited_pairs, each_title
 from viewlake.operators.fuzzy import within_one_edit
 from viewlake.operators.graph import connected_components, steps_from
 from viewlake.operators.keys import orphans
 from viewlake.operators.ranks import top_per_group
 from viewlake.operators.skew import spread_join
 from viewlake.periods import Period
-from viewlake.plans.links import (
-    cited_pairs,
-    each_title,
-    in_catalogues,
-    linked_pairs,
-    mark_book_based,
-    with_books,
-)
+from viewlake.plans.links import in_catalogues, linked_pairs, mark_book_based, with_books
 from viewlake.scratch import materialize
 from viewlake.sources.tables import Tables, open_tables
 

@@ -5,30 +5,16 @@ upper-cased to meet them, so a review title in any other form matches nothing. T
 columns `movie` and `book` hold these upper-case forms.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from viewlake.operators.skew import spread_join
 from viewlake.sources.tables import Tables
 
 
-def each_title(titles: str) -> Column:
-    """One row per different non-null title in a review's list."""
-    return F.explode(F.array_except(titles, F.array(F.lit(None))))
-
-
-def cited_pairs(reviews: DataFrame) -> DataFrame:
-    """Each review's `rate` with each `movie` and `book` that it links, once per review.
-
-    The pairs come from within one document, so nothing is joined or shuffled to make them.
-    """
-    movies = reviews.select("rate", each_title("movies").alias("movie"), "books")
-    return movies.select("rate", "movie", each_title("books").alias("book"))
-
-
 def linked_pairs(tables: Tables) -> DataFrame:
     """Each linked `movie` and `book`, once."""
-    return cited_pairs(tables.reviews()).select("movie", "book").distinct()
+    return tables.cited_together().distinct()
 
 
 def with_books(pairs: DataFrame, books: DataFrame) -> DataFrame:
@@ -52,7 +38,6 @@ def mark_book_based(tables: Tables, titles: DataFrame) -> DataFrame:
 
     Any element in a review's list of books counts, whether or not it names a known book.
     """
-    with_a_book = tables.reviews().where(F.array_size("books") > 0)
-    based = with_a_book.select(each_title("movies").alias("movie")).distinct()
+    based = tables.cited_with_any_book().distinct()
     matched = titles.join(based, F.upper("movie_title") == F.col("movie"), "left")
     return matched.withColumn("book_based", F.col("movie").isNotNull()).drop("movie")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from viewlake import defaults
 from viewlake.functions.measures import gigabytes
-from viewlake.functions.times import HOUR_S, add_seconds, moment
+from viewlake.functions.times import HOUR_S, add_seconds, moment, seconds_between
 from viewlake.operators.overlaps import once_per_owner, overlap_join, overlap_sums
 from viewlake.operators.skew import spread_join
 from viewlake.operators.spans import running_counts, split_by_hour
@@ -15,10 +15,12 @@ from viewlake.periods import Period
 from viewlake.scratch import materialize
 from viewlake.sources.tables import open_tables
 
-# A title with more incidents than this could have too many hits to list them.
-CROWDED_INCIDENTS = 1_000
+# Where a title's sessions are expected to hit more incidents than this, the hits are not listed.
+# Counting them without a list takes about as many rows per session.
+CROWDED_HITS = 20
+TYPICAL_SESSION_S = 2 * HOUR_S
 
-_INCIDENT = ["movie_title", "began_at", "ended_at"]
+INCIDENT = ["movie_title", "began_at", "ended_at"]
 
 
 def effective_outages(outages: DataFrame) -> DataFrame:
@@ -35,11 +37,11 @@ def outage_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     Tickets for the same title and period are worked out once.
     """
     tables = open_tables(spark, data_dir)
-    tickets = tables.outages().withColumn("incident", F.struct(*_INCIDENT))
+    tickets = tables.outages().withColumn("incident", F.struct(*INCIDENT))
     incidents = effective_outages(tickets).drop("outage_id").distinct()
     sessions = tables.sessions("movie_title", "user_email", "start_ts", "end_ts")
-    per_title = incidents.groupBy("movie_title").count()
-    crowded = per_title.where(F.col("count") > CROWDED_INCIDENTS).select("movie_title")
+    per_title = incidents.groupBy("movie_title").agg(_expected_hits().alias("hits"))
+    crowded = per_title.where(F.col("hits") > CROWDED_HITS).select("movie_title")
 
     def of_crowded(rows: DataFrame, how: str = "left_semi") -> DataFrame:
         return spread_join(rows, crowded, ["movie_title"], how)
@@ -112,6 +114,14 @@ def hourly_traffic_gb(
     return every_hour.select(_hour_start(period), "sessions", "viewing_s", "size_gb")
 
 
+def _expected_hits() -> Column:
+    """About how many of a title's incidents a session hits while they keep coming."""
+    began, ended = F.col("began_at"), F.col("ended_at")
+    exposure_s = F.sum(seconds_between(began, ended) + float(TYPICAL_SESSION_S))
+    stretch_s = seconds_between(F.min(began), F.max(began)) + TYPICAL_SESSION_S
+    return F.least(exposure_s / stretch_s, F.count(ended)) + F.count_if(ended.isNull())
+
+
 def _impact_from_hits(sessions: DataFrame, incidents: DataFrame) -> DataFrame:
     hits = overlap_join(sessions, incidents, "movie_title")
     return hits.groupBy("incident").agg(

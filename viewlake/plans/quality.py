@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 
 from viewlake.functions.measures import percentage
 from viewlake.functions.times import calendar_day
+from viewlake.operators.documents import each_title
 from viewlake.operators.keys import orphans, screen_primary_key, without_partner
-from viewlake.operators.skew import spread_join
-from viewlake.plans.links import each_title
 from viewlake.schemas import SESSION_FEED
 from viewlake.sources.tables import StagedTables, open_tables
 
@@ -128,18 +127,16 @@ def session_quality_by_delivery(spark: SparkSession, data_dir: str) -> DataFrame
 def repeated_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the sessions that were appended more than once, within or across deliveries.
 
-    Repeats are rare, so hashes are counted first and only the suspects are compared in full.
+    A session's deliveries are gathered as a set, which the calendar bounds, so one shuffle does.
     """
     fields = list(SESSION_FEED.columns)
-    sessions = open_tables(spark, data_dir).sessions(*fields, "delivery")
-    hashed = sessions.withColumn("hash", F.xxhash64(*fields))
-    suspects = hashed.groupBy("hash").count().where(F.col("count") > 1).select("hash")
     return (
-        spread_join(hashed, suspects, ["hash"], "left_semi")
+        open_tables(spark, data_dir)
+        .sessions(*fields, "delivery")
         .groupBy(*fields)
         .agg(
             F.count("*").alias("copies"),
-            F.count_distinct("delivery").alias("deliveries"),
+            F.size(F.collect_set("delivery")).cast("bigint").alias("deliveries"),
             *_delivery_range(),
         )
         .where(F.col("copies") > 1)

@@ -17,7 +17,7 @@ from viewlake.functions.times import moment
 from viewlake.operators.ranks import exact_median
 from viewlake.operators.skew import spread_join
 from viewlake.periods import Period
-from viewlake.plans.links import linked_pairs, mark_book_based, with_titles
+from viewlake.plans.links import mark_book_based, with_titles
 from viewlake.sources.tables import Tables, open_tables
 
 
@@ -143,7 +143,7 @@ def _to_last_minute(period: Period) -> Period:
 
 def _with_lengths(tables: Tables, period: Period) -> DataFrame:
     sessions = tables.sessions("movie_title", "user_email", "duration_s", started=period)
-    return tables.with_movie(sessions, "duration_mins")
+    return tables.with_movie(sessions, "duration_mins", started=period)
 
 
 def _streamed_adaptations(tables: Tables, nationality: str, period: Period) -> DataFrame:
@@ -156,6 +156,6 @@ def _streamed_adaptations(tables: Tables, nationality: str, period: Period) -> D
         tables.books().select("name", "author"), authors.distinct(), ["author"], "left_semi"
     )
     wanted = books.select(F.upper("name").alias("book"))
-    pairs = spread_join(linked_pairs(tables), wanted, ["book"], "left_semi")
+    pairs = spread_join(tables.cited_together(), wanted, ["book"], "left_semi").distinct()
     titles = tables.sessions("movie_title", started=period).distinct()
     return with_titles(pairs, titles, "movie_title")

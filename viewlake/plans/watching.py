@@ -32,14 +32,17 @@ def half_watched_across_sessions(
     """
     tables = open_tables(spark, data_dir)
     pair = ["user_email", "movie_title"]
-    sessions = tables.sessions(
-        *pair, "start_ts", "end_ts", "duration_s", started=Period.month(month).last_days(days)
-    ).where(F.col("user_email").isNotNull() & (F.col("duration_s") > 0))
+    period = Period.month(month).last_days(days)
+    sessions = tables.sessions(*pair, "start_ts", "end_ts", "duration_s", started=period).where(
+        F.col("user_email").isNotNull() & (F.col("duration_s") > 0)
+    )
     longest = F.max("duration_s").alias("duration_s")
     covered = F.sum(seconds_between(F.col("start_ts"), F.col("end_ts"))).alias("watched_s")
-    stretches = merge_spans(sessions, pair, [longest], keys_like=tables.sessions("user_email"))
+    viewers = tables.sessions("user_email", started=period)
+    stretches = merge_spans(sessions, pair, [longest], keys_like=viewers)
+    watched = stretches.groupBy(*pair).agg(covered, longest)
     return (
-        tables.with_movie(stretches.groupBy(*pair).agg(covered, longest), "duration_mins")
+        tables.with_movie(watched, "duration_mins", started=period)
         .where((F.col("duration_mins") > 0) & (F.col("watched_s") >= movie_seconds(share)))
         .select(*pair, "watched_s", reaches(share).alias("in_one_session"))
     )
@@ -61,7 +64,7 @@ def half_watched_users_rolling(
         "movie_title", "user_email", "start_date", "duration_s", started=lookback
     )
     active_days = (
-        tables.with_movie(sessions, "duration_mins")
+        tables.with_movie(sessions, "duration_mins", started=lookback)
         .where(F.col("user_email").isNotNull() & reaches(share))
         .withColumn("day", F.datediff("start_date", F.lit(lookback.first_day)))
         .groupBy("user_email")

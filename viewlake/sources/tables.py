@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from viewlake import schemas
 from viewlake.functions.measures import nan_to_null
-from viewlake.operators.documents import flatten_authors, nationality_rows
+from viewlake.operators.documents import cited_pairs, each_title, flatten_authors, nationality_rows
 from viewlake.operators.sessions import may_start_in, typed_sessions
 from viewlake.operators.skew import spread_join
 from viewlake.periods import Period
@@ -22,6 +22,7 @@ STAGING_TABLES = {
         schemas.USER_FEED,
         schemas.MOVIE_FEED,
         Table("streams", schemas.SESSION_FEED.columns | DELIVERY),
+        Table("playback_sessions", schemas.SESSION_FEED.columns | DELIVERY),
         *schemas.JSON_FEEDS,
         Table("author_snapshots", schemas.AUTHOR_FEED.columns | DELIVERY),
         Table("book_snapshots", schemas.BOOK_FEED.columns | DELIVERY),
@@ -74,13 +75,26 @@ class Tables(ABC):
     def outages(self) -> DataFrame:
         """The incident tickets, one per `outage_id`."""
 
-    def with_movie(self, sessions: DataFrame, *columns: str, how: str = "inner") -> DataFrame:
-        """Add catalogue columns to sessions by exact title; the size is `movie_size_mb`."""
+    @abstractmethod
+    def cited_together(self) -> DataFrame:
+        """Each non-null `movie` and `book` title that one review lists, possibly repeated."""
+
+    @abstractmethod
+    def cited_with_any_book(self) -> DataFrame:
+        """Each non-null `movie` title of the reviews that list any book, possibly repeated."""
+
+    def with_movie(
+        self, sessions: DataFrame, *columns: str, how: str = "inner", started: Period | None = None
+    ) -> DataFrame:
+        """Add catalogue columns to sessions by exact title; the size is `movie_size_mb`.
+
+        If the sessions are those `started` in a period, hot titles are looked for only there.
+        """
         catalogue = self.movies().withColumnsRenamed(
             {"title": "movie_title", "size_mb": "movie_size_mb"}
         )
         lookup = catalogue.select("movie_title", *columns)
-        titles = self.sessions("movie_title")
+        titles = self.sessions("movie_title", started=started)
         return spread_join(sessions, lookup, ["movie_title"], how, keys_like=titles)
 
 
@@ -132,6 +146,13 @@ class StagedTables(Tables):
             F.col("books.metadata.title").alias("books"),
         )
 
+    def cited_together(self) -> DataFrame:
+        return cited_pairs(self.reviews()).drop("rate")
+
+    def cited_with_any_book(self) -> DataFrame:
+        with_a_book = self.reviews().where(F.array_size("books") > 0)
+        return with_a_book.select(each_title("movies").alias("movie"))
+
     def review_texts(self) -> DataFrame:
         return self.read("reviews").select("created", "content.text", "rating.rate")
 
@@ -179,6 +200,16 @@ class LoadedTables(Tables):
             .drop("review_id")
         )
 
+    def cited_together(self) -> DataFrame:
+        movies = self._cited(schemas.REVIEWS_MOVIES, "movie")
+        books = self._cited(schemas.REVIEWS_BOOKS, "book")
+        return movies.join(books, "review_id").dropna().drop("review_id")
+
+    def cited_with_any_book(self) -> DataFrame:
+        movies = self._cited(schemas.REVIEWS_MOVIES, "movie").dropna()
+        books = self.warehouse.read(schemas.REVIEWS_BOOKS)
+        return movies.join(books, "review_id", "left_semi").drop("review_id")
+
     def review_texts(self) -> DataFrame:
         return self.warehouse.read(schemas.REVIEWS).select("created", "text", "rate")
 
@@ -190,6 +221,9 @@ class LoadedTables(Tables):
         """The sessions table, whose many partitions are listed only once."""
         return self.warehouse.read(schemas.STREAMS)
 
+    def _cited(self, children: Table, name: str) -> DataFrame:
+        return self.warehouse.read(children).select("review_id", F.col("title").alias(name))
+
     def _titles(self, children: Table, name: str) -> DataFrame:
         """Each review's list as it was in its document. Structs keep the null titles in it."""
         titles = F.collect_list(F.struct("title"))["title"]
