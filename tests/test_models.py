@@ -11,7 +11,7 @@ import pytest
 from tests.compare import assert_rows, query
 from tests.sample import EMAILS, odd_tables, write_tables
 from viewlake import defaults
-from viewlake.models.faults import detect_playback_faults
+from viewlake.models.faults import detect_logged_faults, detect_playback_faults
 from viewlake.models.ratings import predict_review_rating
 from viewlake.models.recommendations import recommend_movies
 from viewlake.models.segments import viewer_segments
@@ -162,9 +162,11 @@ def test_models_with_one_training_row_or_none(spark, tmp_path, trained):
     assert {row.segment for row in viewer_segments(spark, folder).collect()} == {0}
 
 
-def test_a_planted_fault_is_found_and_a_dull_movie_is_not(spark, tmp_path):
+@pytest.mark.parametrize("hours", [3, 72])
+def test_a_planted_fault_is_found_and_a_dull_movie_is_not(spark, tmp_path, hours):
     rng = random.Random(3)
-    began, ended = datetime(2021, 12, 4, 22), datetime(2021, 12, 5, 1)
+    began = datetime(2021, 12, 4, 22)
+    ended = began + timedelta(hours=hours)
     streams = []
     for title, usual_rate in (("Faulty", 0.05), ("Sound", 0.05), ("Dull", 0.6)):
         for minutes in range(0, 10 * 24 * 60, 5):
@@ -174,8 +176,23 @@ def test_a_planted_fault_is_found_and_a_dull_movie_is_not(spark, tmp_path):
             streams.append((title, "a", 1.0, start.isoformat(), end.isoformat(), NIGHT))
     movies = [("Faulty", 100), ("Sound", None), ("Dull", 100)]
     faults = detect_playback_faults(spark, write_tables(tmp_path, movies=movies, streams=streams))
-    found = faults.where("conclusive").select("movie_title", "began_at", "ended_at")
-    assert_rows(found, [("Faulty", began, ended)])
+    [found] = faults.where("conclusive").collect()
+    assert found[:4] == ("Faulty", began, ended, 12 * hours)
+    assert found.usual_rate == pytest.approx(0.05, abs=0.015)
+
+
+def test_many_logged_faults_meet_a_ticket_and_some_last_days(spark, data_root):
+    folder = str(data_root / "sf0.1")
+    faults = detect_logged_faults(spark, folder).where("conclusive").collect()
+    closed = "SELECT movie_title, began_at, ended_at FROM outages WHERE ended_at > began_at"
+    ticketed = {
+        fault
+        for title, began, ended in query(folder, closed)
+        for fault in faults
+        if title == fault.movie_title and began < fault.ended_at and fault.began_at < ended
+    }
+    assert len(ticketed) > len(faults) / 4 > 2
+    assert any(fault.ended_at - fault.began_at > timedelta(days=2) for fault in faults)
 
 
 def test_the_christmas_outage_is_rediscovered(spark, data_root, odd_dir, empty_dir):

@@ -2,60 +2,91 @@
 
 import math
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewlake.functions.measures import movie_seconds
 from viewlake.functions.times import EPOCH, HOUR_S, add_seconds, epoch_seconds, moment
+from viewlake.operators.sessions import typed_sessions
 from viewlake.operators.skew import spread_join
-from viewlake.operators.spans import merge_spans
 from viewlake.scratch import materialize
-from viewlake.sources.tables import open_tables
+from viewlake.sources.tables import StagedTables, Tables, open_tables
 
 # A session breaks off when it lasts less than this share of its movie's usual session.
 BREAK_OFF_SHARE = 0.05
 # A movie's own rate of break-offs counts for half when it rests on this many sessions.
 PRIOR_SESSIONS = 50
-# The lengths of the periods that are tested, starting at every hour.
-WINDOW_HOURS = (1, 2, 3, 4, 5, 6, 8, 12, 24)
+# A fault is taken to break off this share of the sessions that would otherwise have gone on.
+FAULT_SEVERITY = 0.7
+# A fault has ended once the hours after it speak this strongly against it, in log-likelihood.
+RECOVERY_SCORE = 8.0
+# The usual rate is estimated this often, each time without the periods found before.
+REFINEMENTS = 3
+# About how many practically independent periods begin in each hour that has sessions.
+PERIODS_PER_HOUR = 9
+
+SESSION_COLUMNS = ("movie_title", "user_email", "start_ts", "duration_s")
+_PERIOD = "struct<first: bigint, last: bigint, sessions: bigint, broken_off: bigint, gain: double>"
 
 
 def detect_playback_faults(
     spark: SparkSession, data_dir: str, *, least_score: float = 8.0
 ) -> DataFrame:
-    """Flag the periods in which far more of a movie's sessions break off than usually do.
+    """Flag the periods, however long, in which far more of a movie's sessions break off than usual.
 
-    `score` is the log-likelihood ratio of the period's rate against the movie's `usual_rate`;
-    chance reaches a score of s with a probability below exp(-s). Of overlapping periods, the one
-    with the highest score is reported. It is `conclusive` if chance would not be expected to
-    reach its score even once among all the periods tested.
+    `usual_rate` is the movie's rate outside its flagged periods, and `score` the log-likelihood
+    ratio of the period's rate against it; chance reaches a score of s with a probability below
+    exp(-s). A period is `conclusive` if chance would not be expected to reach its score even
+    once among all the periods that could have been flagged.
     """
     tables = open_tables(spark, data_dir)
+    return _faults(tables, tables.sessions(*SESSION_COLUMNS), least_score)
+
+
+def detect_logged_faults(
+    spark: SparkSession, data_dir: str, *, least_score: float = 8.0
+) -> DataFrame:
+    """Like `detect_playback_faults`, for the separate staged log `playback_sessions`."""
+    staged = StagedTables(spark, data_dir)
+    logged = typed_sessions(staged.read("playback_sessions"), *SESSION_COLUMNS)
+    return _faults(staged, logged, least_score)
+
+
+def _faults(tables: Tables, sessions: DataFrame, least_score: float) -> DataFrame:
     # A session that was sent twice is no further evidence.
-    sessions = tables.sessions("movie_title", "user_email", "start_ts", "duration_s").distinct()
-    hours = _hourly_break_offs(tables.with_movie(sessions, "duration_mins"))
-    busy_hours, started, broken = hours.agg(
-        F.count("*"), F.sum("sessions"), F.sum("broken_off")
-    ).first()
+    hours = _hourly_break_offs(tables.with_movie(sessions.distinct(), "duration_mins"))
+    totals = [F.sum(name).alias(name) for name in ("sessions", "broken_off")]
+    busy_hours, started, broken = hours.agg(F.count("*"), *totals).first()
     overall_rate = ((broken or 0) + 1) / ((started or 0) + 2)
-    scored = _scored_periods(hours, overall_rate)
-    suspects = materialize(scored.where(F.col("score") >= least_score))
-
-    finding = F.struct("score", "start_ts", "end_ts", "sessions", "broken_off", "usual_rate")
-    strongest = merge_spans(
-        suspects.withColumn("finding", finding),
-        ["movie_title"],
-        [F.max("finding").alias("finding")],
+
+    def outside_periods(count: str) -> Column:
+        return F.aggregate("periods", F.col(count), lambda left, period: left - period[count])
+
+    usual_rate = (outside_periods("broken_off") + PRIOR_SESSIONS * overall_rate) / (
+        outside_periods("sessions") + PRIOR_SESSIONS
     )
-    return strongest.select("movie_title", "finding.*").select(
-        "movie_title",
-        F.col("start_ts").alias("began_at"),
-        F.col("end_ts").alias("ended_at"),
-        "sessions",
-        "broken_off",
-        "usual_rate",
-        "score",
-        (F.col("score") > math.log1p(busy_hours * len(WINDOW_HOURS))).alias("conclusive"),
+    # A movie has at most one row per hour, so the calendar bounds its list.
+    timeline = F.sort_array(F.collect_list(F.struct("hour", "sessions", "broken_off")))
+    movies = hours.groupBy("movie_title").agg(timeline.alias("hours"), *totals)
+    movies = movies.withColumn("periods", F.array().cast(f"array<{_PERIOD}>"))
+    flagged = F.filter(_suspect_periods(), lambda period: _score(period) >= least_score)
+    for _ in range(REFINEMENTS):
+        movies = movies.withColumn("usual_rate", usual_rate).withColumn("periods", flagged)
+
+    period = F.col("period")
+    return (
+        movies.withColumn("usual_rate", usual_rate)
+        .withColumn("period", F.explode("periods"))
+        .select(
+            "movie_title",
+            add_seconds(moment(EPOCH), period["first"] * HOUR_S).alias("began_at"),
+            add_seconds(moment(EPOCH), (period["last"] + 1) * HOUR_S).alias("ended_at"),
+            "period.sessions",
+            "period.broken_off",
+            "usual_rate",
+            _score(period).alias("score"),
+        )
+        .withColumn("conclusive", F.col("score") > math.log1p(busy_hours * PERIODS_PER_HOUR))
     )
 
 
@@ -79,42 +110,44 @@ def _hourly_break_offs(sessions: DataFrame) -> DataFrame:
     )
 
 
-def _scored_periods(hours: DataFrame, overall_rate: float) -> DataFrame:
-    """Every period that starts with a break-off and has more of them than usual, with its score.
+def _suspect_periods() -> Column:
+    """The stretches of a movie's `hours` that a fault explains better than the `usual_rate`.
 
-    A movie has at most one row per hour, so the calendar bounds the windows.
+    This is Page's cumulative sum. A run goes on while its gain in log-likelihood is positive and
+    within `RECOVERY_SCORE` of its peak, and its period ends at that peak.
     """
-    movie = Window.partitionBy("movie_title")
-    usual_rate = (F.sum("broken_off").over(movie) + PRIOR_SESSIONS * overall_rate) / (
-        F.sum("sessions").over(movie) + PRIOR_SESSIONS
-    )
+    usual = F.col("usual_rate")
+    per_break_off = F.log((usual + FAULT_SEVERITY * (1 - usual)) / usual)
+    per_other = math.log(1 - FAULT_SEVERITY)
+    none = F.lit(None).cast(_PERIOD)
 
-    def period(length: int) -> Column:
-        ahead = movie.orderBy("hour").rangeBetween(0, length - 1)
-        return F.struct(
-            F.sum("sessions").over(ahead).alias("sessions"),
-            F.sum("broken_off").over(ahead).alias("broken_off"),
-            F.max("hour").over(ahead).alias("last_hour"),
-        )
+    def state(found: Column, run: Column, peak: Column) -> Column:
+        return F.struct(found.alias("found"), run.alias("run"), peak.alias("peak"))
 
-    broken, usual = F.col("broken_off"), F.col("usual_rate")
-    score = _surprise(broken, usual) + _surprise(F.col("sessions") - broken, 1 - usual)
-    return (
-        hours.withColumn("usual_rate", usual_rate)
-        .withColumn("periods", F.array(*map(period, WINDOW_HOURS)))
-        .where(broken > 0)
-        .select("movie_title", "hour", "usual_rate", F.inline("periods"))
-        .where(broken > usual * F.col("sessions"))
-        .withColumns(
-            {
-                "start_ts": add_seconds(moment(EPOCH), F.col("hour") * HOUR_S),
-                "end_ts": add_seconds(moment(EPOCH), (F.col("last_hour") + 1) * HOUR_S),
-                "score": score,
-            }
-        )
-    )
+    def ended(so_far: Column) -> Column:
+        found, peak = so_far["found"], so_far["peak"]
+        return F.when(peak.isNull(), found).otherwise(F.concat(found, F.array(peak)))
+
+    def advance(so_far: Column, hour: Column) -> Column:
+        before, peak = so_far["run"], so_far["peak"]
+        own = hour["broken_off"] * (per_break_off - per_other) + hour["sessions"] * per_other
+        gain, peak_gain = F.zeroifnull(before["gain"]) + own, F.zeroifnull(peak["gain"])
+        counts = (F.zeroifnull(before[name]) + hour[name] for name in ("sessions", "broken_off"))
+        first = F.coalesce(before["first"], hour["hour"])
+        run = F.struct(first, hour["hour"], *counts, gain).cast(_PERIOD)
+        going_on = state(so_far["found"], run, F.when(gain > peak_gain, run).otherwise(peak))
+        is_over = (gain <= 0) | (gain < peak_gain - RECOVERY_SCORE)
+        return F.when(is_over, state(ended(so_far), none, none)).otherwise(going_on)
+
+    nothing_found = F.array().cast(f"array<{_PERIOD}>")
+    return F.aggregate("hours", state(nothing_found, none, none), advance, ended)
+
+
+def _score(period: Column) -> Column:
+    """The binomial log-likelihood ratio of a period's own rate against the `usual_rate`."""
+    sessions, broken, usual = period["sessions"], period["broken_off"], F.col("usual_rate")
 
+    def surprise(count: Column, rate: Column) -> Column:
+        return F.when(count > 0, count * F.log(count / (sessions * rate))).otherwise(0.0)
 
-def _surprise(count: Column, rate: Column) -> Column:
-    """One outcome's part of the binomial log-likelihood ratio."""
-    return F.when(count > 0, count * F.log(count / (F.col("sessions") * rate))).otherwise(0.0)
+    return surprise(broken, usual) + surprise(sessions - broken, 1 - usual)
