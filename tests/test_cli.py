@@ -10,17 +10,18 @@ from tests.sample import NIGHTS
 from viewlake.cli import main
 from viewlake.loads.backfill import as_warehouse
 from viewlake.loads.totals import DAILY_TOTALS
-from viewlake.schemas import BOOKS, MOVIE_FEED, REVIEWS, STREAMS, USER_FEED
+from viewlake.schemas import BOOK_FEED, BOOKS, MOVIE_FEED, REVIEWS, STREAMS, USER_FEED
 from viewlake.sources.database import Database
 from viewlake.streaming import ingest, viewing
 
 
-def test_load_tells_a_rejection_by_its_exit_status(warehouse, tmp_path):
+def test_load_tells_a_rejection_by_its_exit_status(spark, warehouse, tmp_path):
+    database = Database.in_process(spark)
     land(tmp_path, FIRST_NIGHT, books=[book("A"), book(None)])
-    command = ["load", str(tmp_path), warehouse.root]
+    command = ["load", str(tmp_path), warehouse.root, "--database", database.url]
     assert main(command) == 1
     assert main([*command, "--night", str(FIRST_NIGHT), "--quarantine"]) == 0
-    assert warehouse.read(BOOKS).count() == 1
+    assert warehouse.read(BOOKS).count() == database.count("books") == 1
 
 
 def test_ingest_total_report_and_export(spark, warehouse, tmp_path, capsys):
@@ -47,8 +48,11 @@ def test_vendor_night_shows_its_ledger_and_can_be_exported(spark, odd_dir, wareh
 
     database = Database.in_process(spark)
     main(["export", warehouse.root, database.url, "--vendor"])
-    exported = database.read("books").drop("loaded_at")
-    assert_rows(exported, warehouse.read(BOOKS).drop("loaded_at").collect())
+    exported = database.read("books").select(*BOOK_FEED.columns)
+    assert_rows(exported, warehouse.read(BOOKS).select(*BOOK_FEED.columns).collect())
+
+    main(["sync-vendor", odd_dir, warehouse.root, database.url, str(NIGHTS[0])])
+    assert capsys.readouterr().out.count(f"{NIGHTS[0]}|           0|           0|") == 6
 
 
 @pytest.mark.parametrize(

@@ -3,7 +3,6 @@
 from datetime import date, datetime
 
 import pytest
-from pyspark.sql import DataFrameWriter
 
 from tests.compare import assert_matches_sql, assert_rows
 from tests.helpers import data_files, frame, stopping_after
@@ -11,11 +10,9 @@ from tests.sample import NIGHTS, write_tables
 from viewlake import schemas
 from viewlake.loads import monthly, totals, vendor
 from viewlake.loads.audit import audit_stored_keys
-from viewlake.loads.export import export_tables
 from viewlake.loads.quarantine import QUARANTINE
 from viewlake.loads.staging import FeedSettings, append_to_final
 from viewlake.plans.catalog import REPORTS
-from viewlake.sources.database import Database
 from viewlake.sources.tables import StagedTables
 from viewlake.sources.warehouse import Warehouse
 from viewlake.statements import library_statements
@@ -44,17 +41,43 @@ def test_any_feed_is_cleaned_by_its_settings_and_appended_once(spark, tmp_path):
     rows = [("P1", "A", None), ("P1", None, 1.0), ("P2", "", float("nan"))]
     frame(spark, "publisher string, name string, price double", rows).createTempView("staged_books")
     settings = FeedSettings(["publisher"], required=["name"], replacements={"price": 9.0})
-    for day in (1, 1, 2):
-        loaded_at = datetime(2022, 1, day)
-        append_to_final(spark, "staged_books", "final_books", settings, loaded_at, f"{tmp_path}/t")
+    for run, day in (("a", 1), ("a", 1), ("b", 1), ("a", 3), ("c", 2)):
+        stamp = datetime(2022, 1, day)
+        append_to_final(spark, "staged_books", "final_books", settings, stamp, run, f"{tmp_path}/t")
     cleaned = [("P1", "A", 9.0), ("P2", "", 9.0)]
     assert_rows(
         spark.table("final_books").select("publisher", "name", "price", "loaded_at"),
-        [(*row, datetime(2022, 1, day)) for row in cleaned for day in (1, 2)],
+        [(*row, datetime(2022, 1, day)) for row in cleaned for day in (1, 1, 2)],
     )
     assert {name[:12] for name in data_files(tmp_path / "t")} == {"publisher=P1", "publisher=P2"}
 
 
+def test_a_half_committed_run_is_completed(spark, tmp_path):
+    rows = [("A", "P1"), ("B", "P2"), ("B", "P2")]
+    frame(spark, "name string, publisher string", rows).createTempView("staged_halves")
+    arguments = FeedSettings(["publisher"], ["name"]), datetime(2022, 1, 1), "run", f"{tmp_path}/t"
+    append_to_final(spark, "staged_halves", "final_halves", *arguments)
+    for lost in [*tmp_path.glob("t/publisher=P2/part-*"), tmp_path / "t/_runs/run/finished"]:
+        lost.unlink()
+    append_to_final(spark, "staged_halves", "final_halves", *arguments)
+    assert_rows(spark.table("final_halves").select("name", "publisher"), rows)
+
+
+def test_daily_totals_count_only_the_touched_titles_again(spark, tmp_path, warehouse, monkeypatch):
+    def session(title, night):
+        return title, "a", 1.0, "2021-12-01T10:00:00", None, NIGHTS[night]
+
+    streams = [session(str(no % 50), 0) for no in range(500)] + [session("7", 1)]
+    tables = StagedTables(spark, write_tables(tmp_path / "staging", streams=streams))
+    totals.bring_in(tables, warehouse, NIGHTS[0])
+    counted, add_up = [], totals._totals
+    monkeypatch.setattr(totals, "_totals", lambda x: counted.append(x.count()) or add_up(x))
+    totals.bring_in(tables, warehouse, NIGHTS[1])
+    assert counted == [11]
+    titles_by_sessions = warehouse.read(totals.DAILY_TOTALS).groupBy("sessions").count()
+    assert_rows(titles_by_sessions, [(10, 49), (11, 1)])
+
+
 def test_daily_totals_rewrite_only_the_days_of_a_delivery(spark, tmp_path, warehouse):
     def session(email, day, night):
         return "Alpha", email, 1.0, f"2021-12-0{day}T10:00:00", None, NIGHTS[night]
@@ -110,27 +133,3 @@ def test_the_audit_finds_keys_that_were_broken_behind_the_loads_back(spark, ware
         audit_stored_keys(spark, warehouse.root).where("bad_values > 0"),
         [("authors", "name", "primary", 2, 3), ("nationalities", "author", "foreign", 1, 2)],
     )
-
-
-def test_exported_values_survive_and_a_rerun_adds_nothing(spark, odd_dir):
-    tables, database = StagedTables(spark, odd_dir), Database.in_process(spark)
-    export_tables(tables, database)
-    export_tables(tables, database, since=NIGHTS[0], before=NIGHTS[1])
-    sessions = tables.sessions(*schemas.SESSION_FEED.columns, "delivery")
-    assert_rows(database.read("streams"), sessions.collect())
-    assert_rows(database.read("users"), tables.users().collect())
-
-
-def test_rows_that_a_repeated_task_wrote_twice_are_not_published(spark, monkeypatch):
-    database, write = Database.in_process(spark), DataFrameWriter.jdbc
-    repeats = iter([True])
-
-    def write_twice_once(writer, url, table, mode, properties):
-        write(writer, url, table, mode, properties)
-        if mode == "overwrite" and next(repeats, False):
-            write(writer, url, table, "append", properties)
-
-    monkeypatch.setattr(DataFrameWriter, "jdbc", write_twice_once)
-    rows = [("long é " * 20_000,), ("",), (None,)]
-    database.publish(frame(spark, "note string", rows), "notes")
-    assert_rows(database.read("notes"), rows)

@@ -2,6 +2,7 @@
 
 import uuid
 from datetime import date, datetime
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -38,6 +39,8 @@ def play(spark, warehouse, tmp_path):
     def play_waves(staging_table, make_job, written_table, *waves):
         inbox = tmp_path / "inbox"
         inbox.mkdir()
+        scratch = Path(spark.conf.get("spark.checkpoint.dir"))
+        before = set(scratch.iterdir())
 
         def run():
             make_job(arrivals(spark, str(inbox), staging_table), warehouse).catch_up()
@@ -49,6 +52,7 @@ def play(spark, warehouse, tmp_path):
                 with stopping_after(warehouse, written_table):
                     run()
             run()
+        assert set(scratch.iterdir()) == before
 
     return play_waves
 
@@ -71,6 +75,50 @@ def test_each_delivery_is_ingested_once_although_file_names_recur(spark, warehou
     assert data_files(warehouse.root) == before
 
 
+def test_a_file_that_joins_a_delivery_is_appended_by_its_own_header(spark, warehouse, tmp_path):
+    landing = Landing(spark, str(tmp_path / "landing"))
+    land(landing.root, FIRST_NIGHT, streams=deliveries.STREAMS)
+    ingest.ingest_deliveries(landing, warehouse).catch_up()
+    folder = Path(landing.folder(schemas.SESSION_FEED, FIRST_NIGHT))
+    swapped = "user_email,movie_title,size_mb,start_at,end_at\nz,Late,NaN,2021-12-25T09:00:00,\n"
+    (folder / "more").write_text(swapped)
+    ingest.ingest_deliveries(landing, warehouse).catch_up()
+    stored = warehouse.read(schemas.STREAMS).select("movie_title", "user_email").collect()
+    assert len(stored) == warehouse.size(schemas.STREAMS) == 9
+    assert ("Late", "z") in stored
+
+    (folder / "damaged").write_text(deliveries.SESSION_HEADER + "made,up\n")
+    with pytest.raises(Exception, match="bad_fields in"):
+        ingest.ingest_deliveries(landing, warehouse).catch_up()
+
+
+def test_faulty_files_are_set_aside_and_the_others_load(spark, warehouse, tmp_path):
+    warehouse.replace(schemas.USERS, frame(spark, schemas.USERS.ddl, [("a",)]))
+    landing, header = Landing(spark, str(tmp_path / "landing")), deliveries.SESSION_HEADER
+    land(landing.root, FIRST_NIGHT, streams=header + "First,a,1,,\n")
+    ingest.watch_session_files(landing, warehouse).catch_up()
+    # The damage in these files is made up for the test.
+    later = {
+        "e +1.csv": 'end_at,start_at,size_mb,user_email,movie_title\n,x,,"",Second\n\n,x,,,Second',
+        "stranger": header + "Lost,a,1,,\nLost,A,1,,\n",
+        "words": header + "Lost,a,NaN,,\n",
+        "headless": "Lost,a,1,,\n",
+    }
+    for name, text in later.items():
+        Path(landing.folder(schemas.SESSION_FEED, FIRST_NIGHT), name).write_text(text)
+    with stopping_after(warehouse, schemas.STREAMS):
+        ingest.watch_session_files(landing, warehouse).catch_up()
+    ingest.watch_session_files(landing, warehouse).catch_up()
+    assert_rows(
+        warehouse.read(schemas.STREAMS).select("file_name", "movie_title", "user_email"),
+        [("streams", "First", "a")] + [("e +1.csv", "Second", None)] * 2,
+    )
+    assert_rows(
+        warehouse.read(ingest.REJECTED_FILES).select("file_name", "reason"),
+        [("stranger", "unknown user A"), ("words", "bad_number"), ("headless", "bad_header")],
+    )
+
+
 def test_a_session_is_passed_on_once(play, warehouse):
     unsized = session("07:00:00", "junk", user=None, size=None)
     other = session("07:00:00.5", "junk", user=None, size=0.0)

@@ -12,6 +12,7 @@ from viewlake.loads import export
 from viewlake.loads.audit import audit_stored_keys
 from viewlake.loads.monthly import monthly_report
 from viewlake.loads.nightly import NightlyLoad
+from viewlake.loads.publishing import Publisher
 from viewlake.loads.snapshots import (
     author_history,
     book_history,
@@ -21,15 +22,16 @@ from viewlake.loads.snapshots import (
 )
 from viewlake.loads.totals import bring_in
 from viewlake.loads.vendor import LEDGER, load_vendor_night
-from viewlake.models.faults import detect_playback_faults
+from viewlake.models.faults import detect_logged_faults, detect_playback_faults
 from viewlake.models.ratings import predict_review_rating
 from viewlake.models.recommendations import recommend_movies
 from viewlake.models.segments import viewer_segments
 from viewlake.models.sessions import impute_session_size, predict_half_watched
+from viewlake.operators.columns import literal_rows
 from viewlake.periods import Period
 from viewlake.plans.catalog import REPORTS
-from viewlake.schemas import OUTAGES
-from viewlake.sources.database import Database
+from viewlake.schemas import CSV_FEEDS, JSON_FEEDS, OUTAGES
+from viewlake.sources.database import CONNECTIONS, Database
 from viewlake.sources.landing import Landing
 from viewlake.sources.tables import LoadedTables, StagedTables
 from viewlake.sources.warehouse import Warehouse
@@ -52,6 +54,7 @@ RUNNABLE = REPORTS | {
         predict_half_watched,
         viewer_segments,
         detect_playback_faults,
+        detect_logged_faults,
     )
 }
 
@@ -66,6 +69,7 @@ PARAMETER_READERS = {
 
 STREAMS = (
     "ingest",
+    "session-files",
     "distinct-sessions",
     "hourly-usage",
     "outage-notices",
@@ -88,7 +92,8 @@ def main(argv: Sequence[str] | None = None) -> int:
 def _load(spark: SparkSession, arguments: Namespace) -> int:
     """Load the deliveries that wait in a landing folder."""
     landing = Landing(spark, arguments.landing, multiline_csv=arguments.multiline_csv)
-    load = NightlyLoad(landing, Warehouse(spark, arguments.warehouse))
+    publisher = Publisher(_database(spark, arguments)) if arguments.url else None
+    load = NightlyLoad(landing, Warehouse(spark, arguments.warehouse), publisher=publisher)
     if arguments.night:
         run = load.run_to_completion if arguments.quarantine else load.run
         return int(run(arguments.night) is not None)
@@ -111,15 +116,27 @@ def _totals(spark: SparkSession, arguments: Namespace) -> None:
 
 def _export(spark: SparkSession, arguments: Namespace) -> None:
     """Publish users, movies and sessions to a relational database."""
-    database = Database(spark, arguments.url, connections=arguments.connections)
-    warehouse = _existing(spark, arguments.warehouse)
-    export.export_tables(LoadedTables(warehouse), database, arguments.since, arguments.before)
+    if arguments.keys and (arguments.since or arguments.before):
+        raise SystemExit("--keys sends whatever the database lacks, and takes no dates")
+    database, warehouse = _database(spark, arguments), _existing(spark, arguments.warehouse)
+    if arguments.keys:
+        export.export_with_keys(warehouse, database, CSV_FEEDS)
+    else:
+        export.export_tables(LoadedTables(warehouse), database, arguments.since, arguments.before)
     export.reconcile(database, export.SERVICE_KEYS).show()
     if arguments.vendor:
-        export.export_vendor_tables(warehouse, database)
+        export.export_with_keys(warehouse, database, JSON_FEEDS)
         export.reconcile(database, export.VENDOR_KEYS).show()
 
 
+def _sync_vendor(spark: SparkSession, arguments: Namespace) -> None:
+    """Write what is new in one night of the vendor's staged snapshots to a database."""
+    staged, database = StagedTables(spark, arguments.staging), _database(spark, arguments)
+    warehouse = Warehouse(spark, arguments.warehouse)
+    changes = export.sync_vendor_night(staged, database, arguments.night, warehouse)
+    literal_rows(spark, changes, export.VENDOR_CHANGES).show()
+
+
 def _outages(spark: SparkSession, arguments: Namespace) -> None:
     """Replace the warehouse's outage tickets with the staged ones."""
     tickets = StagedTables(spark, arguments.staging).outages()
@@ -151,6 +168,8 @@ def _stream_job(name: str, source: str, warehouse: Warehouse) -> StreamJob:
     spark, stored = warehouse.spark, LoadedTables(warehouse)
     if name == "ingest":
         return ingest.ingest_deliveries(Landing(spark, source), warehouse)
+    if name == "session-files":
+        return ingest.watch_session_files(Landing(spark, source), warehouse)
     if name == "books":
         return vendor.upsert_books(arrivals(spark, source, "book_snapshots"), warehouse)
     if name == "reviews":
@@ -168,6 +187,10 @@ def _stream_job(name: str, source: str, warehouse: Warehouse) -> StreamJob:
     return session_jobs[name](sessions, warehouse)
 
 
+def _database(spark: SparkSession, arguments: Namespace) -> Database:
+    return Database(spark, arguments.url, connections=arguments.connections)
+
+
 def _existing(spark: SparkSession, folder: str) -> Warehouse:
     """A warehouse to read from. A mistyped path must not pass for one with empty tables."""
     warehouse = Warehouse(spark, folder)
@@ -213,6 +236,7 @@ def _parser() -> ArgumentParser:
     load.add_argument("--night", type=date.fromisoformat, help="run only this night, even again")
     load.add_argument("--quarantine", action="store_true", help="set bad keys aside and carry on")
     load.add_argument("--multiline-csv", action="store_true", help="fields may hold line breaks")
+    load.add_argument("--database", dest="url", help="a JDBC URL to publish each feed to")
 
     vendor_night = command("vendor-night", _vendor_night)
     vendor_night.add_argument("staging")
@@ -229,7 +253,15 @@ def _parser() -> ArgumentParser:
     publish.add_argument("--since", type=date.fromisoformat, help="the first delivery to export")
     publish.add_argument("--before", type=date.fromisoformat, help="the first one to leave out")
     publish.add_argument("--vendor", action="store_true", help="export the vendor's tables too")
-    publish.add_argument("--connections", type=int, default=4)
+    publish.add_argument("--keys", action="store_true", help="declare keys; send only what is new")
+
+    sync = command("sync-vendor", _sync_vendor)
+    sync.add_argument("staging")
+    sync.add_argument("warehouse", help="where records with bad keys are quarantined")
+    sync.add_argument("url", help="a JDBC URL")
+    sync.add_argument("night", type=date.fromisoformat)
+    for writer in (load, publish, sync):
+        writer.add_argument("--connections", type=int, default=CONNECTIONS)
 
     outages = command("outages", _outages)
     outages.add_argument("staging")

@@ -4,19 +4,27 @@ Without a `url`, as an argument or in the session's settings, a job makes a tria
 database inside the session's own process.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import date
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewlake import defaults
+from viewlake.functions.digests import digest
 from viewlake.loads.backfill import as_warehouse
-from viewlake.parallel import run_together
-from viewlake.schemas import JSON_FEEDS, SESSION_FEED, VENDOR_TABLES
-from viewlake.sources.database import Database
-from viewlake.sources.tables import Tables, open_tables
+from viewlake.loads.feeds import LOAD_ORDER, FeedLoader
+from viewlake.loads.nightly import NightlyLoad
+from viewlake.loads.publishing import Publisher
+from viewlake.loads.quarantine import quarantine
+from viewlake.loads.vendor import SNAPSHOT_TABLES
+from viewlake.operators.columns import literal_rows
+from viewlake.schemas import JSON_FEEDS, SESSION_FEED, VENDOR_TABLES, Table
+from viewlake.scratch import holding
+from viewlake.sources.database import ALL_ROWS, CONNECTIONS, Database, Layout
+from viewlake.sources.landing import Landing
+from viewlake.sources.tables import StagedTables, Tables, open_tables
 from viewlake.sources.warehouse import Warehouse
 
 URL_SETTING = "spark.viewlake.export.url"
@@ -32,34 +40,105 @@ VENDOR_KEYS = {
     "reviews_movies": "review_id",
 }
 
+NIGHTLY_STATES = """delivery date, table_name string, status string,
+    row_count bigint, has_primary_key boolean, refers_to string"""
+VENDOR_CHANGES = """table_name string, delivery date,
+    rows_written bigint, rows_removed bigint, row_count bigint"""
+
+
+def landing_to_database(landing: Landing, database: Database, warehouse: Warehouse) -> DataFrame:
+    """Take each waiting night's feeds through the warehouse into a database that has their keys.
+
+    Feeds are checked and stored as by `load_all`, and archived only once the database holds them.
+    Returns, for each night that was run and each of the nine tables, its feed's `status` and what
+    the database then said about the table.
+    """
+    publisher = Publisher(database)
+    load = NightlyLoad(landing, warehouse, publisher=publisher)
+    states = []
+    for night in load.waiting_nights():
+        load.run(night)
+        statuses = load.statuses(night)
+        states += [
+            (night, table.name, statuses[loader.feed.name], *publisher.state(table))
+            for loader in load.loaders
+            for table in loader.tables
+        ]
+    return literal_rows(database.spark, states, NIGHTLY_STATES)
+
+
+def sync_vendor_night(
+    staged: StagedTables, database: Database, night: date, warehouse: Warehouse
+) -> list[tuple]:
+    """Write what is new or changed in a night's vendor snapshots straight to the database.
+
+    Records with a null or repeated key go to the warehouse's quarantine, and those that the
+    vendor has deleted stay. Returns the `VENDOR_CHANGES` of the feeds that delivered that night.
+    """
+    publisher = Publisher(database, VENDOR_TABLES)
+
+    def sync(loader: FeedLoader, records: DataFrame) -> list[tuple]:
+        if records.isEmpty():
+            return []
+        sound, offending = loader.screen(records.drop("delivery"))
+        if loader.primary_key:
+            quarantine(warehouse, loader.feed, offending, F.lit(night))
+        with holding() as hold:
+            changes = publisher.merge(loader.tables, loader.split(sound, hold), night=night)
+        return [(name, night, *change, database.count(name)) for name, change in changes.items()]
+
+    return [
+        change
+        for loader, table in SNAPSHOT_TABLES.items()
+        for change in sync(loader(warehouse), staged.read(table).where(F.col("delivery") == night))
+    ]
+
+
+def sync_vendor_database(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    url: str | None = None,
+    connections: int = CONNECTIONS,
+    warehouse_dir: str | None = None,
+) -> DataFrame:
+    """Apply every staged night of the vendor's snapshots to the database, oldest first."""
+    staged, warehouse = StagedTables(spark, data_dir), Warehouse(spark, warehouse_dir)
+    database, changes = connect(spark, url, connections), []
+    for night in staged.deliveries(*SNAPSHOT_TABLES.values()):
+        changes += sync_vendor_night(staged, database, night, warehouse)
+    return literal_rows(spark, changes, VENDOR_CHANGES)
+
+
+def export_with_keys(warehouse: Warehouse, database: Database, feeds: Sequence[Table]) -> None:
+    """Send whatever the database lacks of a checked warehouse's feeds, declaring their keys."""
+    families = [loader.tables for loader in LOAD_ORDER if loader.feed in feeds]
+    publisher = Publisher(database, [table for tables in families for table in tables])
+    for tables in families:
+        publisher.publish(warehouse, tables)
+
 
 def export_tables(
     tables: Tables, database: Database, since: date | None = None, before: date | None = None
 ) -> None:
     """Replace the users and movies, and append the sessions of a range of deliveries.
 
-    Whatever an earlier export left of these same deliveries is replaced, so a rerun is harmless.
+    The tables get no keys, so no row is refused. Sessions go straight into their table, in place
+    of whatever an earlier export left of the same deliveries, so a rerun is harmless.
     """
     sessions = tables.sessions(*SESSION_FEED.columns, "delivery")
-    conditions = ["1 = 1"]
+    conditions = [ALL_ROWS]
     if since:
         sessions = sessions.where(F.col("delivery") >= since)
         conditions.append(f"\"delivery\" >= '{since}'")
     if before:
         sessions = sessions.where(F.col("delivery") < before)
         conditions.append(f"\"delivery\" < '{before}'")
-    exports = (
-        partial(database.publish, tables.users(), "users"),
-        partial(database.publish, tables.movies(), "movies"),
-        partial(database.publish, sessions, "streams", " AND ".join(conditions)),
-    )
-    run_together(database.spark, exports)
-
-
-def export_vendor_tables(warehouse: Warehouse, database: Database) -> None:
-    """Replace the six tables of the vendor's feeds, parents before their children."""
-    for table in VENDOR_TABLES:
-        database.publish(warehouse.read(table), table.name)
+    for name, rows in (("users", tables.users()), ("movies", tables.movies())):
+        digested = rows.withColumn("digest", digest(rows.columns))
+        database.replace(digested, name, Layout(index="digest"))
+    database.create("streams", sessions.schema, Layout(index="delivery"))
+    database.fill(sessions, "streams", " AND ".join(conditions))
 
 
 def reconcile(database: Database, keys: Mapping[str, str]) -> DataFrame:
@@ -69,7 +148,7 @@ def reconcile(database: Database, keys: Mapping[str, str]) -> DataFrame:
     """
 
     def figures(table: str, key: str) -> DataFrame:
-        rows = database.read(table)
+        rows = database.read(table, "delivery" if table == "streams" else "digest")
         size = F.col("size_mb") if "size_mb" in rows.columns else F.lit(None)
         return rows.select(
             F.lit(table).alias("table_name"),
@@ -86,24 +165,34 @@ def export_to_database(
     data_dir: str,
     *,
     url: str | None = None,
+    connections: int = CONNECTIONS,
     cutoff: date = defaults.MONTH_CLOSE,
 ) -> DataFrame:
     """Export the service's tables with the deliveries before the cutoff, then with later ones."""
-    database, tables = _connect(spark, url), open_tables(spark, data_dir)
+    database, tables = connect(spark, url, connections), open_tables(spark, data_dir)
     export_tables(tables, database, before=cutoff)
     export_tables(tables, database, since=cutoff)
     return reconcile(database, SERVICE_KEYS)
 
 
 def export_vendor_to_database(
-    spark: SparkSession, data_dir: str, *, url: str | None = None, warehouse_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    url: str | None = None,
+    connections: int = CONNECTIONS,
+    warehouse_dir: str | None = None,
 ) -> DataFrame:
-    """Export the vendor's documents as six relational tables."""
-    database = _connect(spark, url)
-    export_vendor_tables(as_warehouse(spark, data_dir, JSON_FEEDS, warehouse_dir), database)
+    """Export the vendor's documents as six relational tables with their keys."""
+    database = connect(spark, url, connections)
+    export_with_keys(as_warehouse(spark, data_dir, JSON_FEEDS, warehouse_dir), database, JSON_FEEDS)
     return reconcile(database, VENDOR_KEYS).drop("total_size_mb")
 
 
-def _connect(spark: SparkSession, url: str | None) -> Database:
-    url = url or spark.conf.get(URL_SETTING, None)
-    return Database(spark, url) if url else Database.in_process(spark)
+def connect(
+    spark: SparkSession, url: str | None = None, connections: int = CONNECTIONS
+) -> Database:
+    """The database at `url` or at the session's `URL_SETTING`, or else a new in-process one."""
+    if url := url or spark.conf.get(URL_SETTING, None):
+        return Database(spark, url, connections=connections)
+    return Database.in_process(spark, connections)

@@ -1,6 +1,7 @@
 """How each of the six feeds is checked and stored."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Callable
 from datetime import date, datetime
 from functools import partial
 
@@ -8,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from viewlake import schemas
+from viewlake.functions.digests import sum_of_digests
 from viewlake.functions.times import moment
 from viewlake.operators import documents
 from viewlake.operators.columns import conform
@@ -20,11 +22,14 @@ from viewlake.operators.keys import (
 )
 from viewlake.operators.merge import replace_children, upsert
 from viewlake.operators.sessions import with_times
+from viewlake.operators.skew import spread_join
 from viewlake.parallel import run_together
 from viewlake.schemas import Table
 from viewlake.scratch import materialize
 from viewlake.sources.warehouse import Warehouse
 
+Hold = Callable[[DataFrame], DataFrame]
+
 
 class FeedLoader(ABC):
     """Loads one `feed` into its `tables`, the first of which is named like the feed.
@@ -46,17 +51,25 @@ class FeedLoader(ABC):
         """Drop the records that are no reason to refuse a delivery."""
         return records
 
-    def objection(self, records: DataFrame, delivery: date) -> str | None:
-        """Why the delivery cannot be stored as a whole, or None if it can."""
+    def broken_key(self, records: DataFrame) -> str | None:
+        """How the records themselves break the primary key, or None if they do not."""
         key = self.primary_key
         return _describe(bad_keys(records, key), f"null or repeated {key}") if key else None
 
+    def objection(self, records: DataFrame, delivery: date) -> str | None:
+        """Why the delivery does not go with what is stored, or None if it does."""
+        return None
+
     def screen(self, records: DataFrame) -> Screened:
         """Set apart the single records that break a key."""
         if self.primary_key is None:
             return Screened(records, records.limit(0))
         return screen_primary_key(records, self.primary_key)
 
+    def split(self, records: DataFrame, hold: Hold) -> dict[str, DataFrame]:
+        """The rows that records give in each of the tables. What these share is computed once."""
+        return {self.feed.name: records}
+
     @abstractmethod
     def store(self, records: DataFrame, delivery: date, loaded_at: datetime) -> None:
         """Write records that respect the keys."""
@@ -67,9 +80,7 @@ class RefreshLoader(FeedLoader):
 
     def objection(self, records: DataFrame, delivery: date) -> str | None:
         newer = self.warehouse.read(self.tables[0]).where(F.col("delivery") > delivery)
-        if not newer.isEmpty():
-            return "a later delivery is stored already"
-        return super().objection(records, delivery)
+        return None if newer.isEmpty() else "a later delivery is stored already"
 
     def store(self, records: DataFrame, delivery: date, loaded_at: datetime) -> None:
         self.warehouse.replace(self.tables[0], records.withColumn("delivery", F.lit(delivery)))
@@ -98,8 +109,9 @@ class UsersLoader(RefreshLoader):
         if dropped.isEmpty():
             return None
         sessions = self.warehouse.read(schemas.STREAMS) if self.sessions is None else self.sessions
-        watching = sessions.select(F.col("user_email").alias("email")).distinct()
-        return _describe(dropped.join(watching, "email"), "missing email that sessions use")
+        watching = sessions.select(F.col("user_email").alias("email"))
+        abandoned = spread_join(watching, dropped, ["email"], "left_semi").distinct()
+        return _describe(abandoned, "missing email that sessions use")
 
 
 class MoviesLoader(RefreshLoader):
@@ -111,7 +123,10 @@ class MoviesLoader(RefreshLoader):
 
 
 class SessionsLoader(FeedLoader):
-    """Appends sessions, repeats included. Their user must exist or be null; the movie need not."""
+    """Appends sessions, repeats included. Their user must exist or be null; the movie need not.
+
+    A date may be delivered again: the same records add nothing, and any others are appended.
+    """
 
     feed = schemas.SESSION_FEED
     tables = (schemas.STREAMS,)
@@ -124,7 +139,8 @@ class SessionsLoader(FeedLoader):
         return screen_foreign_key(records, "user_email", self._emails())
 
     def store(self, records: DataFrame, delivery: date, loaded_at: datetime) -> None:
-        store_sessions(self.warehouse, records.withColumn("delivery", F.lit(delivery)))
+        dated = records.withColumn("delivery", F.lit(delivery))
+        store_sessions(self.warehouse, dated, _batch_name(records, delivery))
 
     def _emails(self) -> DataFrame:
         return self.warehouse.read(schemas.USERS).select("email")
@@ -153,6 +169,10 @@ class AuthorsLoader(FeedLoader):
     def clean(self, records: DataFrame) -> DataFrame:
         return records.where(F.col(self.primary_key).isNotNull())
 
+    def split(self, records: DataFrame, hold: Hold) -> dict[str, DataFrame]:
+        authors = hold(documents.flatten_authors(records))
+        return {"authors": authors, "nationalities": documents.nationality_rows(authors)}
+
     def store(self, records: DataFrame, delivery: date, loaded_at: datetime) -> None:
         stored = self.warehouse.read(schemas.AUTHORS)
         authors = with_lineage(documents.flatten_authors(records), delivery, loaded_at)
@@ -178,33 +198,46 @@ class ReviewsLoader(FeedLoader):
     feed = schemas.REVIEW_FEED
     tables = (schemas.REVIEWS, schemas.REVIEWS_BOOKS, schemas.REVIEWS_MOVIES)
 
+    def split(self, records: DataFrame, hold: Hold) -> dict[str, DataFrame]:
+        reviews = hold(documents.identify_reviews(records))
+        return {
+            "reviews": documents.review_rows(reviews),
+            "reviews_books": documents.review_book_rows(reviews),
+            "reviews_movies": documents.review_movie_rows(reviews),
+        }
+
     def store(self, records: DataFrame, delivery: date, loaded_at: datetime) -> None:
-        batch = delivery.isoformat()
+        batch = _batch_name(records, delivery)
         others = self.warehouse.read(schemas.REVIEWS).where(F.col("batch") != batch)
         known = others.select(F.col("id").alias("review_id"))
         new = documents.identify_reviews(records).join(known, "review_id", "left_anti")
-        store_reviews(self.warehouse, new, batch, delivery, loaded_at)
+        # A cached result would be dropped, and computed anew, when the table under it is written.
+        store_reviews(self.warehouse, materialize(new), batch, delivery, loaded_at)
 
 
 # Users come before the sessions that refer to them, and the service's feeds before the vendor's.
 LOAD_ORDER = (UsersLoader, MoviesLoader, SessionsLoader, AuthorsLoader, BooksLoader, ReviewsLoader)
 
 
-def store_sessions(warehouse: Warehouse, sessions: DataFrame) -> None:
-    """Write whole deliveries of sessions, each into partitions of its own, with typed times."""
-    warehouse.replace_partitions(schemas.STREAMS, with_times(sessions))
+def store_sessions(warehouse: Warehouse, sessions: DataFrame, batch: str) -> None:
+    """Append sessions, with typed times. Storing a `batch` again replaces only its own rows."""
+    if "file_name" not in sessions.columns:
+        sessions = sessions.withColumn("file_name", F.lit(None))
+    warehouse.append(schemas.STREAMS, with_times(sessions), batch)
 
 
 def store_reviews(
     warehouse: Warehouse, reviews: DataFrame, batch: str, delivery: date, loaded_at: datetime
 ) -> None:
-    """Split identified reviews into the partition `batch` of the three tables, parents first."""
+    """Split identified reviews into the partition `batch` of the three tables, parents first.
+
+    The reviews are read once for each table, so they should be cached or stored.
+    """
     stamps = {"first_seen": F.lit(delivery), "loaded_at": moment(loaded_at)}
 
     def write(table: Table, rows: DataFrame) -> None:
-        warehouse.replace_partition(table, rows.withColumns(stamps), batch)
+        warehouse.append(table, rows.withColumns(stamps), batch)
 
-    reviews = materialize(reviews)
     write(schemas.REVIEWS, documents.review_rows(reviews))
     children = (
         partial(write, schemas.REVIEWS_BOOKS, documents.review_book_rows(reviews)),
@@ -219,6 +252,12 @@ def with_lineage(rows: DataFrame, delivery: date, loaded_at: datetime) -> DataFr
     return rows.withColumns({"first_seen": seen, "last_seen": seen, "loaded_at": moment(loaded_at)})
 
 
+def _batch_name(records: DataFrame, delivery: date) -> str:
+    """A name that stands for a delivery's date and records, in whatever order and files."""
+    checksum = records.agg(sum_of_digests(records.columns)).first()[0]
+    return f"{delivery}-{int(checksum or 0) % 2**64:016x}"
+
+
 def _describe(violations: DataFrame, what: str) -> str | None:
     """A reason that counts the values in the first column and quotes one; None without any."""
     values, example = violations.agg(F.count("*"), F.min(violations.columns[0])).first()

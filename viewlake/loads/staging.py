@@ -5,6 +5,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import date, datetime
 from functools import partial
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +19,7 @@ from viewlake.parallel import run_together
 from viewlake.periods import Period
 from viewlake.schemas import DELIVERY, SESSION_FEED, Table
 from viewlake.scratch import scratch_path
+from viewlake.sources.files import Files
 from viewlake.sources.tables import StagedTables
 from viewlake.sources.warehouse import Warehouse
 
@@ -58,21 +60,37 @@ def append_to_final(
     final_table: str,
     settings: FeedSettings,
     loaded_at: datetime,
+    run_id: str,
     location: str | None = None,
 ) -> None:
     """Clean a staging table of the catalog, stamp its rows and append them to a final table.
 
-    An absent final table is created, at `location` if one is given. The load time identifies
-    the run, so a run that is started again after it has finished appends nothing.
+    An absent final table is created, at `location` if one is given. The start and the end of each
+    `run_id` are noted in the table's folder. Started again, a finished run appends nothing, and
+    one that was stopped appends only the rows that it still owes.
     """
-    rows = settings.clean(spark.table(staging_table)).withColumn("loaded_at", moment(loaded_at))
+    cleaned = settings.clean(spark.table(staging_table))
+    stamps = {"loaded_at": moment(loaded_at), "run_id": F.lit(run_id)}
     if not spark.catalog.tableExists(final_table):
-        writer = rows.limit(0).write.format("parquet").partitionBy(*settings.partition_by)
-        (writer.option("path", location) if location else writer).saveAsTable(final_table)
+        writer = cleaned.withColumns(stamps).limit(0).write.partitionBy(*settings.partition_by)
+        writer = writer.option("path", location) if location else writer
+        writer.saveAsTable(final_table, "parquet")
     final = spark.table(final_table)
-    if final.where(F.col("loaded_at") == moment(loaded_at)).isEmpty():
-        balanced = rows.select(*final.columns).hint("rebalance", *settings.partition_by)
-        balanced.write.insertInto(final_table)
+    details = dict(row[:2] for row in spark.sql(f"DESCRIBE EXTENDED {final_table}").collect())
+    notes = f"{details['Location']}/_runs/{quote(run_id, safe='')}"
+    files = Files(spark, notes)
+    if files.exists(f"{notes}/finished"):
+        return
+    if files.exists(f"{notes}/started"):
+        # The stop may have come after files were moved in but before the catalog heard of them.
+        spark.catalog.recoverPartitions(final_table)
+        appended = spark.table(final_table).where(F.col("run_id") == run_id)
+        cleaned = cleaned.exceptAll(appended.select(*cleaned.columns))
+    else:
+        files.write_text(notes, "started", "")
+    rows = cleaned.withColumns(stamps).select(*final.columns)
+    rows.hint("rebalance", *settings.partition_by).write.insertInto(final_table)
+    files.write_text(notes, "finished", "")
 
 
 def stage_to_final_sessions(
@@ -87,15 +105,19 @@ def stage_to_final_sessions(
 
     Without a `final_table`, a new one is made in the scratch folder.
     """
-    run_id = uuid.uuid4().hex
-    staging_table = f"staged_sessions_{run_id}"
+    suffix = uuid.uuid4().hex
+    staging_table = f"staged_sessions_{suffix}"
     location = None if final_table else scratch_path(spark, "final-sessions")
-    final_table = final_table or f"final_sessions_{run_id}"
+    final_table = final_table or f"final_sessions_{suffix}"
     sessions = _with_start_date(StagedTables(spark, data_dir).read("streams"))
     early = F.col("delivery") < cutoff
-    for delivered, loaded_at in zip((early, ~early), load_times, strict=True):
+    runs = {f"before-{cutoff}": early, f"from-{cutoff}": ~early}
+    for (run, delivered), loaded_at in zip(runs.items(), load_times, strict=True):
         sessions.where(delivered).createOrReplaceTempView(staging_table)
-        append_to_final(spark, staging_table, final_table, SESSION_SETTINGS, loaded_at, location)
+        run_id = f"{run}-at-{loaded_at:%Y%m%d%H%M%S}"
+        append_to_final(
+            spark, staging_table, final_table, SESSION_SETTINGS, loaded_at, run_id, location
+        )
     spark.catalog.dropTempView(staging_table)
     return spark.table(final_table).select(*sessions.columns, "loaded_at")
 

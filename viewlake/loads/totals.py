@@ -1,13 +1,16 @@
 """Daily totals per movie, kept current as each night's sessions arrive."""
 
+from collections.abc import Iterable
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewlake.functions.times import calendar_day
+from viewlake.operators.skew import spread_join
 from viewlake.periods import Period
 from viewlake.schemas import Table
+from viewlake.scratch import holding
 from viewlake.sources.tables import Tables, open_tables
 from viewlake.sources.warehouse import Warehouse
 
@@ -23,6 +26,7 @@ DAILY_TOTALS = Table(
     },
     partition_by=("start_date",),
 )
+KEYS = ["start_date", "movie_title"]
 
 # The first delivery to be brought in on its own rather than with the backlog.
 FIRST_NIGHT = date(2022, 1, 3)
@@ -30,25 +34,31 @@ FIRST_NIGHT = date(2022, 1, 3)
 
 def build_totals(tables: Tables, warehouse: Warehouse, through: date) -> None:
     """Compute the totals of all days from the deliveries up to and including `through`."""
-    warehouse.replace_partitions(DAILY_TOTALS, _totals(tables, through))
+    warehouse.replace_partitions(DAILY_TOTALS, _totals(_sessions(tables, through)))
 
 
 def bring_in(tables: Tables, warehouse: Warehouse, night: date) -> None:
     """Correct the totals of the days on which a delivery has sessions, however long ago.
 
-    Viewers cannot be added up, so those days are counted again, and other days are neither
-    counted nor written. Bringing in a delivery again, even an old one, changes nothing.
+    Viewers cannot be added up, so each day and title that the delivery touches is counted again.
+    The other titles of those days are carried over, and other days are neither read nor written.
+    Bringing in a delivery again, even an old one, changes nothing. A touched day without stored
+    totals, as a stop in mid-write can leave it, is counted whole.
     """
-    arrived = tables.sessions("delivery", "movie_title", "start_date").dropna()
-    touched = arrived.where(F.col("delivery") == night).select("start_date").distinct().collect()
-    days = [row.start_date for row in touched]
-    if not days:
-        return
-    is_touched = F.col("start_date").isin([calendar_day(day) for day in days])
-    stored = warehouse.read(DAILY_TOTALS).where(is_touched)
-    through = max(night, stored.agg(F.max("last_delivery")).first()[0] or night)
-    totals = _totals(tables, through, Period.days(min(days), max(days)))
-    warehouse.replace_partitions(DAILY_TOTALS, totals.where(is_touched))
+    arrived = tables.sessions("delivery", *KEYS).dropna().where(F.col("delivery") == night)
+    with holding() as hold:
+        touched = hold(arrived.select(*KEYS).distinct())
+        days = {day for (day,) in touched.select("start_date").distinct().collect()}
+        if not days:
+            return
+        stored = warehouse.read(DAILY_TOTALS).where(_is_any_of(days))
+        latest = dict(stored.groupBy("start_date").agg(F.max("last_delivery")).collect())
+        through = max([night, *latest.values()])
+        sessions = _sessions(tables, through, Period.days(min(days), max(days)))
+        again = spread_join(sessions.where(_is_any_of(latest)), touched, KEYS, "left_semi")
+        again = again.unionByName(sessions.where(_is_any_of(days - set(latest))))
+        carried = stored.join(touched, KEYS, "left_anti")
+        warehouse.replace_partitions(DAILY_TOTALS, carried.unionByName(_totals(again)))
 
 
 def refresh_daily_totals(
@@ -67,17 +77,19 @@ def refresh_daily_totals(
     return warehouse.read(DAILY_TOTALS)
 
 
-def _totals(tables: Tables, through: date, started: Period | None = None) -> DataFrame:
-    keys = ["start_date", "movie_title"]
-    return (
-        tables.sessions(*keys, "user_email", "size_mb", "delivery", started=started)
-        .where(F.col("delivery") <= through)
-        .dropna(subset=keys)
-        .groupBy(*keys)
-        .agg(
-            F.count("*").alias("sessions"),
-            F.count_distinct("user_email").alias("viewers"),
-            F.sum("size_mb").alias("size_mb"),
-            F.max("delivery").alias("last_delivery"),
-        )
+def _is_any_of(days: Iterable[date]) -> Column:
+    return F.col("start_date").isin([calendar_day(day) for day in days])
+
+
+def _sessions(tables: Tables, through: date, started: Period | None = None) -> DataFrame:
+    sessions = tables.sessions(*KEYS, "user_email", "size_mb", "delivery", started=started)
+    return sessions.where(F.col("delivery") <= through).dropna(subset=KEYS)
+
+
+def _totals(sessions: DataFrame) -> DataFrame:
+    return sessions.groupBy(*KEYS).agg(
+        F.count("*").alias("sessions"),
+        F.count_distinct("user_email").alias("viewers"),
+        F.sum("size_mb").alias("size_mb"),
+        F.max("delivery").alias("last_delivery"),
     )

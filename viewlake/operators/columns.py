@@ -1,9 +1,11 @@
 """Small helpers that shape a DataFrame's columns."""
 
+import json
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from viewlake.schemas import Table
 
@@ -23,3 +25,11 @@ def computed_once(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """
     others = [name for name in rows.columns if name not in columns]
     return rows.select(*others, F.inline(F.array(F.struct(*columns)))).select(*rows.columns)
+
+
+def literal_rows(spark: SparkSession, rows: Sequence[tuple], ddl: str) -> DataFrame:
+    """A job's few report rows as a DataFrame, which needs no Python worker to be read."""
+    names = StructType.fromDDL(ddl).names
+    text = json.dumps([dict(zip(names, row, strict=True)) for row in rows], default=str)
+    listed = F.from_json(F.lit(text), f"array<struct<{ddl}>>")
+    return spark.range(1, numPartitions=1).select(F.inline(listed))

@@ -104,6 +104,7 @@ BATCH = {"loaded_at": "timestamp_ntz", "batch": "string"}
 
 USERS = Table("users", USER_FEED.columns | DELIVERY)
 MOVIES = Table("movies", MOVIE_FEED.columns | DELIVERY)
+# A `batch` is one load or micro-batch. `file_name` is known where files are loaded one by one.
 STREAMS = Table(
     "streams",
     SESSION_FEED.columns
@@ -113,8 +114,10 @@ STREAMS = Table(
         "end_ts": "timestamp_ntz",
         "duration_s": "bigint",
         "start_date": "date",
+        "file_name": "string",
+        "batch": "string",
     },
-    partition_by=("start_date", "delivery"),
+    partition_by=("start_date", "delivery", "batch"),
 )
 BOOKS = Table("books", BOOK_FEED.columns | LINEAGE)
 AUTHORS = Table(

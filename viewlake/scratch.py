@@ -3,6 +3,8 @@
 import re
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -38,3 +40,19 @@ def materialize(rows: DataFrame) -> DataFrame:
     path = scratch_path(spark, "rows")
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def holding() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Gives a stand-in for `materialize` whose results are cached and released after the block.
+
+    It suits work that recurs, such as micro-batches. Lineage is kept, so lost blocks are redone.
+    """
+    with ExitStack() as held:
+
+        def hold(rows: DataFrame) -> DataFrame:
+            held.callback(rows.persist().unpersist)
+            rows.count()
+            return rows
+
+        yield hold

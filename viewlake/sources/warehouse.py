@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from viewlake.operators.columns import conform
@@ -18,6 +18,8 @@ class Warehouse:
     each write goes to a new numbered folder, and readers take the last one that was finished.
     So a table can be rewritten from its own rows, and a failed write leaves it as it was.
     A table, or a partition of one, must have one writer at a time.
+
+    Versions and appended batches leave a receipt with their row count, so sizes need no scan.
     """
 
     def __init__(self, spark: SparkSession, root: str | None = None) -> None:
@@ -61,27 +63,61 @@ class Warehouse:
         if table.partition_by:
             raise ValueError(f"{table.name} is partitioned; replace its partitions")
         version = max(self._versions(table), default=0) + 1
-        writer = conform(rows, table).write
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        rows, written = _counting(conform(rows, table))
+        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.parquet(self._version_folder(table, version))
+        self._leave_receipt(table, str(version), written.get["rows"])
+
+    def append(self, table: Table, rows: DataFrame, batch: str) -> None:
+        """Add rows to a table that is partitioned by `batch`, in place of that batch alone."""
+        if table.partition_by == ("batch",):
+            written = self.replace_partition(table, rows, batch)
+        else:
+            written = self.replace_partitions(table, rows.withColumn("batch", F.lit(batch)))
+        self._leave_receipt(table, batch, written)
+
+    def receipts(self, table: Table) -> dict[str, int]:
+        """The rows of each version or appended batch that was written to its end."""
+        names = (name.rpartition("=") for name in self.files.names(self._receipt_folder(table)))
+        return {written: int(rows) for written, _, rows in names}
+
+    def size(self, table: Table) -> int:
+        """The rows of a table that is replaced whole or appended to."""
+        receipts = self.receipts(table)
+        if table.partition_by:
+            return sum(receipts.values())
+        if not (versions := self._versions(table)):
+            return 0
+        latest = str(max(versions))
+        return receipts[latest] if latest in receipts else self.read(table).count()
 
-    def replace_partitions(self, table: Table, rows: DataFrame) -> None:
-        """Replace the partitions for which there are `rows`, leaving all other files alone.
+    def replace_partitions(self, table: Table, rows: DataFrame) -> int:
+        """Replace the partitions for which there are `rows`, and return how many rows that is.
 
         Rebalancing gives each partition few files but still splits a hot one over many tasks.
         """
         if not table.partition_by:
             raise ValueError(f"{table.name} has no partitions; replace it whole")
-        self._overwrite(table, conform(rows, table).hint("rebalance", *table.partition_by))
+        return self._overwrite(table, conform(rows, table).hint("rebalance", *table.partition_by))
 
-    def replace_partition(self, table: Table, rows: DataFrame, *values: str | int | date) -> None:
-        """Replace the one partition that has these values, unless there are no `rows`."""
+    def replace_partition(self, table: Table, rows: DataFrame, *values: str | int | date) -> int:
+        """Like `replace_partitions`, for the one partition that has these values."""
         partition = dict(zip(table.partition_by, map(F.lit, values), strict=True))
-        self._overwrite(table, conform(rows.withColumns(partition), table))
+        return self._overwrite(table, conform(rows.withColumns(partition), table))
 
-    def _overwrite(self, table: Table, rows: DataFrame) -> None:
+    def _overwrite(self, table: Table, rows: DataFrame) -> int:
+        rows, written = _counting(rows)
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.partitionBy(*table.partition_by).parquet(self.path(table))
+        return written.get["rows"]
+
+    def _leave_receipt(self, table: Table, written: str, rows: int) -> None:
+        folder, name = self._receipt_folder(table), f"{written}={rows}"
+        if not self.files.exists(f"{folder}/{name}"):
+            self.files.write_text(folder, name, "")
+
+    def _receipt_folder(self, table: Table) -> str:
+        return f"{self.root}/receipts/{table.name}"
 
     def _no_rows(self, table: Table) -> DataFrame:
         nulls = (F.lit(None).alias(name) for name in table.columns)
@@ -92,3 +128,9 @@ class Warehouse:
 
     def _version_folder(self, table: Table, version: int) -> str:
         return f"{self.path(table)}/{version:08d}"
+
+
+def _counting(rows: DataFrame) -> tuple[DataFrame, Observation]:
+    """The rows, and an observation that tells how many `rows` there were once they are written."""
+    written = Observation()
+    return rows.observe(written, F.count("*").alias("rows")), written

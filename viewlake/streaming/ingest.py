@@ -1,38 +1,87 @@
-"""Take in sessions as they arrive: every delivery once, or every distinct session once."""
+"""Take in sessions as they arrive: every file once, or every distinct session once."""
 
+import logging
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from viewlake.loads.feeds import store_sessions
+from viewlake.operators.keys import without_partner
 from viewlake.operators.sessions import typed_sessions
-from viewlake.schemas import SESSION_FEED, Table
-from viewlake.sources.csv_files import QUOTED_CSV
+from viewlake.schemas import DELIVERY, SESSION_FEED, Table
+from viewlake.scratch import holding
+from viewlake.sources.csv_files import BROADCAST_HEADERS, QUOTED_CSV, file_lines, parse_files
 from viewlake.sources.landing import DELIVERY_PREFIX, Landing
 from viewlake.sources.tables import LoadedTables
 from viewlake.sources.warehouse import Warehouse
 from viewlake.streaming.job import BATCH_ID, StreamJob
 
+# Bounding a micro-batch's files bounds everything that is broadcast about them.
+FILES_PER_BATCH = BROADCAST_HEADERS
+
 DISTINCT_SESSIONS = Table(
     "distinct_sessions", SESSION_FEED.columns | BATCH_ID, partition_by=("batch_id",)
 )
+REJECTED_FILES = Table(
+    "rejected_files",
+    DELIVERY | {"file_name": "string", "reason": "string"} | BATCH_ID,
+    partition_by=("batch_id",),
+)
+
+log = logging.getLogger(__name__)
 
 
 def ingest_deliveries(landing: Landing, warehouse: Warehouse) -> StreamJob:
-    """Append each CSV delivery of sessions that lands to the sessions table, checking no key.
+    """Append each CSV file of sessions that lands to the sessions table, checking no key.
 
-    The files must have the feed's columns in the declared order, and a damaged one stops the
-    job. Files are remembered by their whole path, so their names may recur on later nights.
+    Files are read as the landing folder describes them, sizes may be NaN, and a damaged file
+    stops the job. Files are remembered by their whole path, so their names may recur on later
+    nights, and a file that joins an earlier delivery is appended like any other.
     """
+
+    def store(sessions: DataFrame, batch_id: int) -> None:
+        store_sessions(warehouse, sessions.withColumns(_origin()), f"ingest-{batch_id}")
+
+    def parse_and_store(lines: DataFrame, batch_id: int) -> None:
+        with holding() as hold:
+            records = hold(parse_files(lines, SESSION_FEED, FILES_PER_BATCH, non_finite=True))
+            if damaged := records.where("status != 'ok'").select("status", "file_name").first():
+                raise ValueError(f"{damaged.status} in {damaged.file_name}")
+            store(records, batch_id)
+
+    if not landing.multiline_csv:
+        return StreamJob("ingest", warehouse, _arriving_lines(landing), parse_and_store)
     reader = landing.spark.readStream.options(**QUOTED_CSV, mode="FAILFAST")
-    deliveries = f"{landing.feed_folder(SESSION_FEED)}/{DELIVERY_PREFIX}*"
-    files = reader.csv(deliveries, SESSION_FEED.ddl, recursiveFileLookup=True)
-    night = F.regexp_extract("_metadata.file_path", f".*/{DELIVERY_PREFIX}([^/]+)/", 1)
-    sessions = files.withColumn("delivery", night.cast("date"))
-    return StreamJob(
-        "ingest", warehouse, sessions, lambda batch, _: store_sessions(warehouse, batch)
-    )
+    files = reader.csv(_deliveries(landing), SESSION_FEED.ddl, recursiveFileLookup=True)
+    named = files.withColumn("file_name", F.col("_metadata.file_path"))
+    return StreamJob("ingest", warehouse, named, store)
+
+
+def watch_session_files(landing: Landing, warehouse: Warehouse) -> StreamJob:
+    """Append each sound file of sessions as it lands, and set faulty files aside without stopping.
+
+    Columns are bound by each file's own header. A file that is malformed, or that names an email
+    which the warehouse's users lack at that moment, goes to `REJECTED_FILES` with its reason.
+    """
+
+    def write(lines: DataFrame, batch_id: int) -> None:
+        with holding() as hold:
+            records = hold(parse_files(lines, SESSION_FEED, FILES_PER_BATCH))
+            named = records.select("file_name", "user_email").dropna().distinct()
+            emails = LoadedTables(warehouse).users().select("email")
+            unknown = without_partner(named, F.col("user_email"), emails).select(
+                "file_name", F.concat(F.lit("unknown user "), "user_email")
+            )
+            faults = records.where("status != 'ok'").select("file_name", "status").union(unknown)
+            rejected = hold(faults.groupBy("file_name").agg(F.min("status").alias("reason")))
+            reported = rejected.withColumns(_origin())
+            if count := warehouse.replace_partition(REJECTED_FILES, reported, batch_id):
+                log.warning("rejected %s file(s), such as %s", count, reported.first().asDict())
+            sound = records.join(F.broadcast(rejected.drop("reason")), "file_name", "left_anti")
+            store_sessions(warehouse, sound.withColumns(_origin()), f"watch-{batch_id}")
+
+    return StreamJob("watch_session_files", warehouse, _arriving_lines(landing), write)
 
 
 def delivered_sessions(warehouse: Warehouse) -> DataFrame:
@@ -60,3 +109,20 @@ def pass_distinct_sessions(sessions: DataFrame, warehouse: Warehouse) -> StreamJ
     )
     write = partial(warehouse.replace_partition, DISTINCT_SESSIONS)
     return StreamJob("distinct_sessions", warehouse, new_sessions, write)
+
+
+def _deliveries(landing: Landing) -> str:
+    return f"{landing.feed_folder(SESSION_FEED)}/{DELIVERY_PREFIX}*"
+
+
+def _arriving_lines(landing: Landing) -> DataFrame:
+    reader = landing.spark.readStream.option("maxFilesPerTrigger", FILES_PER_BATCH)
+    return file_lines(reader.text(_deliveries(landing), lineSep="\n", recursiveFileLookup=True))
+
+
+def _origin() -> dict[str, Column]:
+    """The `delivery`, and the `file_name` within it, of a file that is named by its URL."""
+    path = F.url_decode(F.replace("file_name", F.lit("+"), F.lit("%2B")))
+    parts = rf"(?s).*/{SESSION_FEED.name}/{DELIVERY_PREFIX}([^/]+)/(.*)"
+    night, name = (F.regexp_extract(path, parts, no) for no in (1, 2))
+    return {"delivery": night.cast("date"), "file_name": name}

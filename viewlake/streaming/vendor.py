@@ -10,6 +10,7 @@ from viewlake.operators.documents import identify_reviews
 from viewlake.operators.keys import screen_primary_key
 from viewlake.operators.merge import latest_versions, upsert
 from viewlake.schemas import BOOK_FEED, BOOKS
+from viewlake.scratch import holding
 from viewlake.sources.warehouse import Warehouse
 from viewlake.streaming.job import StreamJob
 
@@ -34,6 +35,8 @@ def split_reviews(documents: DataFrame, warehouse: Warehouse) -> StreamJob:
 
     def write(batch: DataFrame, batch_id: int) -> None:
         name, now = f"stream-{batch_id}", utc_now()
-        store_reviews(warehouse, identify_reviews(batch, scope=name), name, now.date(), now)
+        with holding() as hold:
+            reviews = hold(identify_reviews(batch, scope=name))
+            store_reviews(warehouse, reviews, name, now.date(), now)
 
     return StreamJob("review_split", warehouse, documents, write)

@@ -9,9 +9,9 @@ from viewlake.operators.overlaps import overlap_join
 from viewlake.operators.sessions import typed_sessions
 from viewlake.operators.skew import spread_join
 from viewlake.operators.spans import merge_spans
-from viewlake.plans.outages import effective_outages
+from viewlake.plans.outages import INCIDENT, effective_outages
 from viewlake.schemas import Table
-from viewlake.scratch import materialize
+from viewlake.scratch import holding
 from viewlake.sources.warehouse import Warehouse
 from viewlake.streaming.job import BATCH_ID, StreamJob, earlier_batches
 
@@ -67,9 +67,10 @@ def track_hourly_usage(sessions: DataFrame, warehouse: Warehouse) -> StreamJob:
     )
 
     def write(changed: DataFrame, _: int) -> None:
-        changed = materialize(changed)
-        unchanged = warehouse.read(HOURLY_USAGE).join(changed, "hour_start", "left_anti")
-        warehouse.replace(HOURLY_USAGE, unchanged.unionByName(changed))
+        with holding() as hold:
+            changed = hold(changed)
+            unchanged = warehouse.read(HOURLY_USAGE).join(changed, "hour_start", "left_anti")
+            warehouse.replace(HOURLY_USAGE, unchanged.unionByName(changed))
 
     return StreamJob("hourly_usage", warehouse, figures, write)
 
@@ -77,23 +78,29 @@ def track_hourly_usage(sessions: DataFrame, warehouse: Warehouse) -> StreamJob:
 def issue_outage_notices(
     sessions: DataFrame, outages: DataFrame, users: DataFrame, warehouse: Warehouse
 ) -> StreamJob:
-    """Append one row to `OUTAGE_NOTICES` for each outage and each known user whom it hit."""
+    """Append one row to `OUTAGE_NOTICES` for each outage and each known user whom it hit.
+
+    Equal tickets, and each user's overlapping sessions, are merged before they are matched, so
+    the hits stay close to the notices. Only the notices of outages that were hit are looked up.
+    """
     notice = ["outage_id", "user_email"]
     names = users.withColumnRenamed("email", "user_email")
+    tickets = effective_outages(outages).withColumn("incident", F.struct(*INCIDENT))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        hit = overlap_join(batch, effective_outages(outages), "movie_title")
-        issued = earlier_batches(warehouse, OUTAGE_NOTICES, batch_id)
-        # One aggregation removes both the repeated hits and the notices issued before.
-        new = (
-            hit.select(*notice, F.lit(True).alias("is_new"))
-            .unionByName(issued.select(*notice, F.lit(False).alias("is_new")))
-            .groupBy(*notice)
-            .agg(F.bool_and("is_new").alias("is_new"))
-            .where("is_new")
-        )
-        named = spread_join(materialize(new), names, ["user_email"])
-        warehouse.replace_partition(OUTAGE_NOTICES, named, batch_id)
+        with holding() as hold:
+            batch, is_reversed = hold(batch), F.col("end_ts") < F.col("start_ts")
+            merged = merge_spans(batch.where(~is_reversed), ["user_email", "movie_title"])
+            spans = merged.unionByName(batch.where(is_reversed))
+            met = overlap_join(spans, tickets.drop("outage_id").distinct(), "movie_title", hold)
+            struck = hold(met.select("incident", "user_email").distinct())
+            due = spread_join(struck, tickets.select("incident", "outage_id"), ["incident"])
+            hit_outages = hold(tickets.join(struck, "incident", "left_semi").select("outage_id"))
+            issued = earlier_batches(warehouse, OUTAGE_NOTICES, batch_id).select(*notice)
+            issued = spread_join(issued, hit_outages, ["outage_id"], "left_semi")
+            new = due.select(*notice).join(issued, notice, "left_anti")
+            named = spread_join(new, names, ["user_email"], keys_like=struck)
+            warehouse.replace_partition(OUTAGE_NOTICES, named, batch_id)
 
     timed = typed_sessions(sessions, "movie_title", "user_email", "start_ts", "end_ts").dropna()
     return StreamJob("outage_notices", warehouse, timed, write)
@@ -127,12 +134,13 @@ def report_watch_progress(
         through = F.sum(signed).over(newest_first.rowsBetween(Window.unboundedPreceding, -1))
         progress = changed.withColumn("watched_s", through).where(F.col("delivery").isNotNull())
         watched, goal = F.col("watched_s"), F.col("goal_s")
-        reached = (
-            spread_join(materialize(progress), goals, ["movie_title"])
-            .where((watched - F.col("seconds") < goal) & (goal <= watched))
-            .withColumnRenamed("delivery", "reached_on")
-        )
-        warehouse.replace_partition(WATCH_MILESTONES, reached, batch_id)
+        with holding() as hold:
+            reached = (
+                spread_join(hold(progress), goals, ["movie_title"])
+                .where((watched - F.col("seconds") < goal) & (goal <= watched))
+                .withColumnRenamed("delivery", "reached_on")
+            )
+            warehouse.replace_partition(WATCH_MILESTONES, reached, batch_id)
 
     return StreamJob("watch_progress", warehouse, seconds, write)
 
@@ -143,23 +151,25 @@ def join_sittings(
     """Join each user's back-to-back sessions into sittings, which `current_sittings` lists.
 
     A late session can extend or join sittings of any age. Spark's session windows would then
-    have to emit all sittings after every batch; this job writes only those that change.
+    have to emit all sittings after every batch; this job writes only those that change, and
+    reworks each user's sittings only as far back as that user's own new sessions reach.
     """
 
     def write(arrived: DataFrame, batch_id: int) -> None:
-        arrived = materialize(arrived)
-        earliest = arrived.agg(F.min("start_ts")).first()[0]
-        if earliest is None:
-            return
-        recent = earlier_batches(warehouse, SITTING_CHANGES, batch_id).where(
-            F.col("end_ts") >= add_seconds(moment(earliest), -gap_s)
-        )
-        users = arrived.select("user_email").distinct()
-        before = materialize(_net(recent.join(users, "user_email", "left_semi")))
-        total = F.sum("sessions").alias("sessions")
-        after = merge_spans(before.unionByName(arrived), ["user_email"], [total], gap_s)
-        withdrawn = before.withColumn("sessions", -F.col("sessions"))
-        warehouse.replace_partition(SITTING_CHANGES, _net(after.unionByName(withdrawn)), batch_id)
+        with holding() as hold:
+            arrived = hold(arrived)
+            reach = add_seconds(F.min("start_ts"), -gap_s).alias("reach")
+            users = hold(arrived.groupBy("user_email").agg(reach))
+            earliest = arrived.agg(F.min("start_ts")).first()[0]
+            if earliest is None:
+                return
+            log = earlier_batches(warehouse, SITTING_CHANGES, batch_id)
+            recent = log.where(F.col("end_ts") >= add_seconds(moment(earliest), -gap_s))
+            before = hold(_net(spread_join(recent, users, ["user_email"]).where("end_ts >= reach")))
+            total = F.sum("sessions").alias("sessions")
+            after = merge_spans(before.unionByName(arrived), ["user_email"], [total], gap_s)
+            changes = _net(after.unionByName(before.withColumn("sessions", -F.col("sessions"))))
+            warehouse.replace_partition(SITTING_CHANGES, changes, batch_id)
 
     spans = (
         typed_sessions(sessions, "user_email", "start_ts", "end_ts")
