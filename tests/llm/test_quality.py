@@ -57,6 +57,15 @@ def test_each_histogram_rejects_its_own_junk_and_tags_do_not_matter(spark):
     assert_rows([row[:3] for row in kept], rows)
 
 
+def test_spam_and_a_flood_of_copies_do_not_bend_the_references(spark):
+    clean = [prose(no, 150) for no in range(40)]
+    clean += [f"{prose(40, 55)} +1 (555) 010-0199 10.20.30.40"]
+    spam = [f"{prose(41, 100)} {'buy now ' * 3_000}"] + ["### " * 150] * 60
+    docs = documents(spark, clean + spam)
+    kept = quality.drop_low_quality(docs, quality.fit_references(docs))
+    assert_rows(kept.select("text"), zip(clean))
+
+
 @pytest.mark.parametrize("bodies", [[], [prose(0, 200)]])
 def test_without_references_only_the_base_rules_count(spark, bodies):
     docs = documents(spark, bodies)

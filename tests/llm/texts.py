@@ -1,6 +1,7 @@
 """Made-up texts and documents for the tests of the text operators."""
 
 import random
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -55,7 +56,7 @@ def assert_carried(result: DataFrame, given: DataFrame) -> list:
     return rows
 
 
-def least_reachable(nodes: list, are_linked) -> dict:
+def least_reachable(nodes: Sequence[int], are_linked: Callable[[int, int], bool]) -> dict:
     """Each node's least connected node, by comparing all pairs."""
     labels = {node: node for node in nodes}
     for no, one in enumerate(nodes):

@@ -21,8 +21,7 @@ CHARACTER_CLASSES = {
     "space": WHITE_SPACE,
     "upper": r"\p{L}",
     "symbol": r"[#*$%&|<>]",
-    "punctuation": r"\p{P}",
-    "digit": r"\p{N}",
+    "punctuation_or_digit": r"[\p{P}\p{N}]",
     "other": r"(?s:.)",
 }
 
@@ -68,14 +67,16 @@ def fit_references(
 ) -> list[LanguageReference]:
     """A reference for each `lang`, null counting as "", that has `min_documents` texts with words.
 
-    All documents count. Class shares are medians over them, so junk among them does little harm.
+    All documents count, but junk among them does little harm: class shares are medians over the
+    distinct texts, and the words of a text weigh less the more it repeats them.
     """
     texts = docs.select(or_empty("lang").alias("lang"), "text").where(has_word(F.col("text")))
     # Whole thousandths keep the exact medians' memory bounded.
-    shares = (F.round(1000.0 * count / F.length("text")) for count in _class_counts(F.col("text")))
+    shares = (F.floor(1000.0 * count / F.length("text")) for count in _class_counts(F.col("text")))
     languages = (
-        texts.select("lang", F.array(*shares).alias("shares"))
+        texts.select("lang", F.xxhash64("text").alias("text"), F.array(*shares).alias("shares"))
         .transform(computed_once, ["shares"])
+        .distinct()
         .groupBy("lang")
         .agg(
             F.count("*").alias("documents"),
@@ -274,8 +275,14 @@ def _class_counts(text: Column) -> list[Column]:
 
 def _common_words(texts: DataFrame, limit: int) -> dict[str, dict[str, float]]:
     """For each language, its most common words with their shares of all its words."""
-    occurrences = texts.select("lang", F.explode(words(F.col("text"))).alias("word"))
-    counts = occurrences.groupBy("lang", "word").count()
+    variety = F.size(F.array_distinct("words")) / F.size("words")
+    counts = (
+        texts.select("lang", words(F.col("text")).alias("words"))
+        .withColumn("weight", F.ceil(100 * variety**2))
+        .select("lang", "weight", F.explode_outer("words").alias("word"))
+        .groupBy("lang", "word")
+        .agg(F.sum("weight").alias("count"))
+    )
     totals = counts.groupBy("lang").agg(F.sum("count").alias("total"))
     place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "word"))
     leading = counts.withColumn("place", place).where(F.col("place") <= limit).join(totals, "lang")
