@@ -20,10 +20,12 @@ PRIOR_SESSIONS = 50
 FAULT_SEVERITY = 0.7
 # A fault has ended once the hours after it speak this strongly against it, in log-likelihood.
 RECOVERY_SCORE = 8.0
-# The usual rate is estimated this often, each time without the periods found before.
+# The usual rate is estimated again this often, each time without the periods found before.
 REFINEMENTS = 3
 # About how many practically independent periods begin in each hour that has sessions.
 PERIODS_PER_HOUR = 9
+# The greatest probability that chance alone gives a run any conclusive period.
+FALSE_ALARM_CHANCE = 0.05
 
 SESSION_COLUMNS = ("movie_title", "user_email", "start_ts", "duration_s")
 _PERIOD = "struct<first: bigint, last: bigint, sessions: bigint, broken_off: bigint, gain: double>"
@@ -36,8 +38,8 @@ def detect_playback_faults(
 
     `usual_rate` is the movie's rate outside its flagged periods, and `score` the log-likelihood
     ratio of the period's rate against it; chance reaches a score of s with a probability below
-    exp(-s). A period is `conclusive` if chance would not be expected to reach its score even
-    once among all the periods that could have been flagged.
+    exp(-s). A period is `conclusive` if chance is unlikely to reach its score even once
+    among all the periods that could have been flagged.
     """
     tables = open_tables(spark, data_dir)
     return _faults(tables, tables.sessions(*SESSION_COLUMNS), least_score)
@@ -59,24 +61,30 @@ def _faults(tables: Tables, sessions: DataFrame, least_score: float) -> DataFram
     busy_hours, started, broken = hours.agg(F.count("*"), *totals).first()
     overall_rate = ((broken or 0) + 1) / ((started or 0) + 2)
 
-    def outside_periods(count: str) -> Column:
-        return F.aggregate("periods", F.col(count), lambda left, period: left - period[count])
+    def rate_outside(periods: Column) -> Column:
+        def left_of(count: str) -> Column:
+            return F.aggregate(periods, F.col(count), lambda left, period: left - period[count])
 
-    usual_rate = (outside_periods("broken_off") + PRIOR_SESSIONS * overall_rate) / (
-        outside_periods("sessions") + PRIOR_SESSIONS
+        prior = PRIOR_SESSIONS * overall_rate
+        return (left_of("broken_off") + prior) / (left_of("sessions") + PRIOR_SESSIONS)
+
+    def flagged(usual: Column) -> Column:
+        return F.filter(_suspect_periods(usual), lambda one: _score(one, usual) >= least_score)
+
+    refined_rate = F.aggregate(
+        F.sequence(F.lit(1), F.lit(REFINEMENTS)),
+        rate_outside(F.array().cast(f"array<{_PERIOD}>")),
+        lambda usual, _: rate_outside(flagged(usual)),
     )
     # A movie has at most one row per hour, so the calendar bounds its list.
     timeline = F.sort_array(F.collect_list(F.struct("hour", "sessions", "broken_off")))
-    movies = hours.groupBy("movie_title").agg(timeline.alias("hours"), *totals)
-    movies = movies.withColumn("periods", F.array().cast(f"array<{_PERIOD}>"))
-    flagged = F.filter(_suspect_periods(), lambda period: _score(period) >= least_score)
-    for _ in range(REFINEMENTS):
-        movies = movies.withColumn("usual_rate", usual_rate).withColumn("periods", flagged)
-
-    period = F.col("period")
+    conclusive_score = math.log1p(busy_hours * PERIODS_PER_HOUR / FALSE_ALARM_CHANCE)
+    period, usual_rate = F.col("period"), F.col("usual_rate")
     return (
-        movies.withColumn("usual_rate", usual_rate)
-        .withColumn("period", F.explode("periods"))
+        hours.groupBy("movie_title")
+        .agg(timeline.alias("hours"), *totals)
+        .withColumn("usual_rate", refined_rate)
+        .withColumn("period", F.explode(flagged(usual_rate)))
         .select(
             "movie_title",
             add_seconds(moment(EPOCH), period["first"] * HOUR_S).alias("began_at"),
@@ -84,9 +92,9 @@ def _faults(tables: Tables, sessions: DataFrame, least_score: float) -> DataFram
             "period.sessions",
             "period.broken_off",
             "usual_rate",
-            _score(period).alias("score"),
+            _score(period, usual_rate).alias("score"),
         )
-        .withColumn("conclusive", F.col("score") > math.log1p(busy_hours * PERIODS_PER_HOUR))
+        .withColumn("conclusive", F.col("score") > conclusive_score)
     )
 
 
@@ -110,13 +118,12 @@ def _hourly_break_offs(sessions: DataFrame) -> DataFrame:
     )
 
 
-def _suspect_periods() -> Column:
-    """The stretches of a movie's `hours` that a fault explains better than the `usual_rate`.
+def _suspect_periods(usual: Column) -> Column:
+    """The stretches of a movie's `hours` that a fault explains better than the `usual` rate.
 
     This is Page's cumulative sum. A run goes on while its gain in log-likelihood is positive and
     within `RECOVERY_SCORE` of its peak, and its period ends at that peak.
     """
-    usual = F.col("usual_rate")
     per_break_off = F.log((usual + FAULT_SEVERITY * (1 - usual)) / usual)
     per_other = math.log(1 - FAULT_SEVERITY)
     none = F.lit(None).cast(_PERIOD)
@@ -143,9 +150,9 @@ def _suspect_periods() -> Column:
     return F.aggregate("hours", state(nothing_found, none, none), advance, ended)
 
 
-def _score(period: Column) -> Column:
-    """The binomial log-likelihood ratio of a period's own rate against the `usual_rate`."""
-    sessions, broken, usual = period["sessions"], period["broken_off"], F.col("usual_rate")
+def _score(period: Column, usual: Column) -> Column:
+    """The binomial log-likelihood ratio of a period's own rate against the `usual` one."""
+    sessions, broken = period["sessions"], period["broken_off"]
 
     def surprise(count: Column, rate: Column) -> Column:
         return F.when(count > 0, count * F.log(count / (sessions * rate))).otherwise(0.0)
