@@ -2,6 +2,7 @@
 
 import random
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -22,7 +23,7 @@ from viewlake.llm.tokenization import (
 )
 
 EDITS = "doc_id bigint, edit_no int, start bigint, removed int, inserted string"
-FRAGMENTS = [*" \n\t  \x1c\x85'.7sΣ漢🎬́", "  ", "the", "'re", "<|endoftext|>"]
+FRAGMENTS = [*" \n\t  \x1c\x85'.#\"7sΣ漢🎬́", "  ", "the", "'re", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module", params=[BYTE_BPE, WORD_BPE])
@@ -42,14 +43,14 @@ def encoder(tokenizer):
 
 def test_every_plain_letter_is_spelled_as_the_tokenizer_would(tokenizer, encoder):
     text = " ".join(f"{letter} {letter}b, b{letter}?! {letter * 2}" for letter in PLAIN_LETTERS)
-    ids = memoryview(encoder.encode(text)).cast("I")
+    ids = memoryview(encoder.encode(pa.array([text]))[0].as_py()).cast("I")
     assert ids.tolist() == tokenizer.encode(text, add_special_tokens=False).ids
 
 
 @given(st.lists(st.sampled_from(FRAGMENTS)).map("".join) | st.text() | st.text(PLAIN_LETTERS))
 @settings(max_examples=1_000, deadline=None, database=None)
 def test_chunks_have_the_ids_of_the_whole_text(tokenizer, encoder, text):
-    ids = memoryview(encoder.encode(text)).cast("I")
+    ids = memoryview(encoder.encode(pa.array([text]))[0].as_py()).cast("I")
     assert ids.tolist() == tokenizer.encode(text, add_special_tokens=False).ids
 
 

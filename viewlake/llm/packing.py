@@ -1,14 +1,12 @@
 """Pack tokenized documents into few sequences, cutting only those that are too long for one."""
 
 from collections import Counter
-from collections.abc import Iterator
 from itertools import groupby
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from viewlake.llm.batches import map_rows
 from viewlake.llm.configurations import Configuration, plan_sequences
 from viewlake.llm.corpus import constant, or_empty, shielded, store
 from viewlake.llm.tokenization import ID_BYTES, SharedTokenizer
@@ -26,19 +24,17 @@ def cut_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: int)
     as little-endian 32-bit integers. A null or empty text is one piece that holds only the end
     id. Every row is a document, whatever its id; other columns are ignored.
     """
-    shared = SharedTokenizer(docs.sparkSession, tokenizer_path)
-    ending = end_id.to_bytes(ID_BYTES, "little")
-
-    def cut(rows: Iterator[tuple]) -> Iterator[tuple]:
-        encoder = shared.encoder()
-        for doc_id, text in rows:
-            ids = encoder.encode(text) + ending
-            for piece, start in enumerate(range(0, len(ids) // ID_BYTES, capacity)):
-                own = ids[start * ID_BYTES : (start + capacity) * ID_BYTES]
-                yield doc_id, piece, start, len(own) // ID_BYTES, own
-
-    texts = docs.select(F.col("doc_id").cast("bigint"), or_empty("text"))
-    return map_rows(texts, cut, "doc_id bigint, piece int, start bigint, length bigint, ids binary")
+    encoded = SharedTokenizer(docs.sparkSession, tokenizer_path).token_ids(or_empty("text"))
+    whole = F.concat(encoded, F.lit(end_id.to_bytes(ID_BYTES, "little")))
+    last = (F.length("whole") / ID_BYTES).cast("bigint") - 1
+    starts = F.posexplode_outer(F.sequence(F.lit(0), last, F.lit(capacity)))
+    ids = F.substring("whole", F.col("start") * ID_BYTES + 1, capacity * ID_BYTES)
+    return (
+        docs.select(F.col("doc_id").cast("bigint"), whole.alias("whole"))
+        .select("*", starts.alias("piece", "start"))
+        .withColumns({"length": (F.length(ids) / ID_BYTES).cast("bigint"), "ids": ids})
+        .drop("whole")
+    )
 
 
 def pack(pieces: DataFrame, capacity: int) -> DataFrame:

@@ -3,9 +3,15 @@
 import os
 import re
 import struct
+from collections.abc import Iterator
+from itertools import pairwise
 from pathlib import Path
 
-from pyspark.sql import SparkSession
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 BYTE_BPE = "byte_bpe_50k.json"
@@ -16,13 +22,16 @@ ID_BYTES = 4
 # A worker remembers this many chunks of up to this many characters: about 100 MB.
 CACHED_CHUNKS = 600_000
 CACHED_LENGTH = 40
+# About how much text is encoded at a time.
+SLICE_BYTES = 8 * 2**20
 
 # A chunk runs up to the next space that follows something other than white space.
 CHUNK = re.compile(r"(?s).(?:[^ ]++|(?<=\s) )*+")
 
 # Latin, Greek and Cyrillic letters, which are normalised one by one.
 PLAIN_LETTERS = "".join(filter(str.isalpha, map(chr, range(0x500))))
-SENTENCE_MARKS = ".,;:!?"
+# Marks that end the pre-token of a word before them. An apostrophe may begin one with letters.
+MARKS = '.,;:!?"()#$%&*'
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -45,36 +54,41 @@ class ChunkEncoder(dict[str, bytes]):
         super().__init__()
         self._tokenizer = tokenizer
         self._merge = tokenizer.model.tokenize
+        self._drops_white_space = self._pre_tokens("a \t\n\v\f\ra") == ["a", "a"]
         self._spellings = {ord(" "): self._pre_tokens("a a")[-1][:-1]}
         for letter in PLAIN_LETTERS:
             spelled, *others = self._pre_tokens(f"a{letter}a")
             if not others:
                 self._spellings[ord(letter)] = spelled[1:-1]
         letters = "".join(letter for letter in PLAIN_LETTERS if ord(letter) in self._spellings)
-        self._word = re.compile(f"( ?[{letters}]+)([{SENTENCE_MARKS}]*)")
+        self._is_word = re.compile(f" ?[{letters}]+").fullmatch
         added = tokenizer.get_added_tokens_decoder().values()
-        if any(set(token.content) <= set(f"{letters} {SENTENCE_MARKS}") for token in added):
+        if any(set(token.content) <= set(f"{letters} {MARKS}") for token in added):
             raise ValueError("added tokens must not look like ordinary text")
 
     def __missing__(self, chunk: str) -> bytes:
-        word = self._word.fullmatch(chunk)
-        if word and word[2]:
-            packed = self[word[1]] + self[word[2]]
-            # Long words seldom recur with the same mark.
-            worth_keeping = len(packed) <= 3 * ID_BYTES
+        word = chunk.rstrip(MARKS)
+        if not self._is_word(word):
+            ids = self._tokenizer.encode(chunk, add_special_tokens=False).ids
+        elif word == chunk:
+            ids = [token.id for token in self._merge(chunk.translate(self._spellings))]
         else:
-            if word:
-                ids = [token.id for token in self._merge(chunk.translate(self._spellings))]
-            else:
-                ids = self._tokenizer.encode(chunk, add_special_tokens=False).ids
-            packed, worth_keeping = struct.pack(f"<{len(ids)}I", *ids), True
-        if worth_keeping and len(self) < CACHED_CHUNKS and len(chunk) <= CACHED_LENGTH:
+            return self[word] + self[chunk[len(word) :]]
+        packed = struct.pack(f"<{len(ids)}I", *ids)
+        if len(self) < CACHED_CHUNKS and len(chunk) <= CACHED_LENGTH:
             self[chunk] = packed
         return packed
 
-    def encode(self, text: str) -> bytes:
-        """The ids of a whole text. If spaces are dropped anyway, a plain split finds its chunks."""
-        return self.ids(CHUNK.findall(text) if self._spellings[ord(" ")] else text.split(" "))
+    def encode(self, texts: pa.Array) -> pa.Array:
+        """The ids of each text. A chunk that occurs many times among them is looked up once."""
+        if self._drops_white_space:
+            chunks = pc.ascii_split_whitespace(texts)
+        else:
+            chunks = pa.array(map(CHUNK.findall, texts.to_pylist()), pa.list_(pa.string()))
+        coded = chunks.values.dictionary_encode()
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False)
+        ids = pa.array(list(map(self.__getitem__, distinct)), pa.binary()).take(coded.indices)
+        return pc.binary_join(pa.ListArray.from_arrays(chunks.offsets, ids), b"")
 
     def ids(self, chunks: list[str]) -> bytes:
         """The ids of consecutive chunks."""
@@ -105,3 +119,16 @@ class SharedTokenizer:
         if "encoder" not in held:
             held["encoder"] = ChunkEncoder(self.load())
         return held["encoder"]
+
+    def token_ids(self, text: Column) -> Column:
+        """The ids of a text that is not null, without special tokens around it."""
+
+        @F.arrow_udf("binary")
+        def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            for texts in batches:
+                slice_of = pc.binary_length(texts).to_numpy().cumsum() // SLICE_BYTES
+                cuts = np.flatnonzero(np.diff(slice_of)) + 1
+                for start, end in pairwise([0, *cuts, len(texts)]):
+                    yield self.encoder().encode(texts[start:end])
+
+        return encode(text)
