@@ -5,6 +5,7 @@ database inside the session's own process.
 """
 
 from collections.abc import Mapping, Sequence
+from contextlib import closing
 from datetime import date
 from functools import reduce
 
@@ -56,14 +57,15 @@ def landing_to_database(landing: Landing, database: Database, warehouse: Warehou
     publisher = Publisher(database)
     load = NightlyLoad(landing, warehouse, publisher=publisher)
     states = []
-    for night in load.waiting_nights():
-        load.run(night)
-        statuses = load.statuses(night)
-        states += [
-            (night, table.name, statuses[loader.feed.name], *publisher.state(table))
-            for loader in load.loaders
-            for table in loader.tables
-        ]
+    with closing(load.inspector.one_ahead(load.waiting_nights())) as nights:
+        for night in nights:
+            load.run(night)
+            statuses = load.statuses(night)
+            states += [
+                (night, table.name, statuses[loader.feed.name], *publisher.state(table))
+                for loader in load.loaders
+                for table in loader.tables
+            ]
     return literal_rows(database.spark, states, NIGHTLY_STATES)
 
 

@@ -1,12 +1,20 @@
 """Submit independent Spark jobs side by side, so that one's slow tail does not idle the cluster."""
 
 from collections.abc import Callable, Iterable
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 
+def in_background(spark: SparkSession, job: Callable[[], object]) -> Future:
+    """Start a job in a thread of its own, in the caller's job group."""
+    pool = ThreadPoolExecutor(1)
+    running = pool.submit(inheritable_thread_target(spark)(job))
+    pool.shutdown(wait=False)
+    return running
+
+
 def run_together(spark: SparkSession, jobs: Iterable[Callable[[], object]]) -> None:
     """Run all jobs to their end, in the caller's job group, and raise the first one's error."""
     with ThreadPoolExecutor() as pool:
