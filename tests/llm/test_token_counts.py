@@ -50,8 +50,10 @@ def test_every_plain_letter_is_spelled_as_the_tokenizer_would(tokenizer, encoder
 @given(st.lists(st.sampled_from(FRAGMENTS)).map("".join) | st.text() | st.text(PLAIN_LETTERS))
 @settings(max_examples=1_000, deadline=None, database=None)
 def test_chunks_have_the_ids_of_the_whole_text(tokenizer, encoder, text):
-    ids = memoryview(encoder.encode(pa.array([text]))[0].as_py()).cast("I")
-    assert ids.tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+    texts = pa.array(["skipped", text, "", text])[1:]
+    for given_text, ids in zip(texts.to_pylist(), encoder.encode(texts).to_pylist(), strict=True):
+        expected = tokenizer.encode(given_text, add_special_tokens=False).ids
+        assert memoryview(ids).cast("I").tolist() == expected
 
 
 def test_stored_trees_stay_exact_through_random_edits(spark, path, tokenizer, monkeypatch):

@@ -21,26 +21,35 @@ def map_rows(
     schema = to_arrow_schema(columns)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for results in _gathered(step(_tuples(batches))):
+        for results in gathered(step(_tuples(batches)), BATCH_ELEMENTS):
             yield pa.record_batch([list(values) for values in zip(*results)], schema=schema)
 
     positional = rows.toDF(*(f"value_{no}" for no in range(len(rows.columns))))
     return positional.mapInArrow(run, columns)
 
 
-def _tuples(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-    for batch in batches:
-        for start in range(0, len(batch), ROWS_AT_ONCE):
-            yield from zip(*(values.to_pylist() for values in batch.slice(start, ROWS_AT_ONCE)))
-
-
-def _gathered(results: Iterator[tuple]) -> Iterator[list[tuple]]:
+def gathered(rows: Iterator[tuple], limit: int) -> Iterator[list[tuple]]:
+    """Lists of rows, each of which ends when its texts and arrays have `limit` elements."""
     held, elements = [], 0
-    for result in results:
-        held.append(result)
-        elements += sum(len(value) + 1 if isinstance(value, Sized) else 1 for value in result)
-        if elements >= BATCH_ELEMENTS:
+    for row in rows:
+        held.append(row)
+        elements += sum(len(value) + 1 if isinstance(value, Sized) else 1 for value in row)
+        if elements >= limit:
             yield held
             held, elements = [], 0
     if held:
         yield held
+
+
+def _tuples(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    for batch in batches:
+        for start in range(0, len(batch), ROWS_AT_ONCE):
+            yield from zip(*map(_python_values, batch.slice(start, ROWS_AT_ONCE)))
+
+
+def _python_values(column: pa.Array) -> list:
+    """Like `to_pylist`, which is very slow for lists of integers."""
+    holds_integers = pa.types.is_list(column.type) and pa.types.is_integer(column.type.value_type)
+    if holds_integers and not column.null_count + column.values.null_count:
+        return [numbers.tolist() for numbers in column.to_numpy(zero_copy_only=False)]
+    return column.to_pylist()

@@ -8,14 +8,24 @@ leaves that it touches or borders on are encoded again, and the sums above them
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from viewlake.llm.batches import map_rows
+from viewlake.llm.batches import gathered, map_rows
 from viewlake.llm.corpus import or_empty, store
-from viewlake.llm.tokenization import CHUNK, ID_BYTES, ChunkEncoder, SharedTokenizer
+from viewlake.llm.tokenization import (
+    CHUNK,
+    ID_BYTES,
+    SLICE_BYTES,
+    ChunkEncoder,
+    SharedTokenizer,
+    split_chunks,
+)
 
 LEAF_CHUNKS = 32
 # The most edits of one document that are gathered in one row.
@@ -37,10 +47,10 @@ def count_tokens(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     shared = SharedTokenizer(docs.sparkSession, tokenizer_path)
 
     def count(rows: Iterator[tuple]) -> Iterator[tuple]:
-        encoder = shared.encoder()
-        for doc_id, text in rows:
-            tree = CountTree.of(_leaves(CHUNK.findall(text), LEAF_CHUNKS, encoder))
-            yield doc_id, text, *tree.arrays(), tree.n_tokens, 0, len(text)
+        for group in gathered(rows, SLICE_BYTES):
+            texts = pa.array([text for _, text in group], pa.string())
+            for (doc_id, text), tree in zip(group, _trees(texts, shared.encoder()), strict=True):
+                yield doc_id, text, *tree.arrays(), tree.n_tokens, 0, len(text)
 
     return map_rows(docs.select(F.col("doc_id").cast("bigint"), or_empty("text")), count, COUNTED)
 
@@ -143,6 +153,15 @@ class CountTree:
                 self.tokens[node] = self.tokens[2 * node] + self.tokens[2 * node + 1]
 
 
+def _trees(texts: pa.Array, encoder: ChunkEncoder) -> Iterator[CountTree]:
+    chunks = split_chunks(texts)
+    tokens = pc.binary_length(encoder.encode_chunks(chunks.values)).to_numpy() // ID_BYTES
+    sizes = np.column_stack([pc.utf8_length(chunks.values), tokens])
+    for first, end in pairwise(chunks.offsets.to_pylist()):
+        leaf_starts = np.arange(0, end - first, LEAF_CHUNKS)
+        yield CountTree.of(np.add.reduceat(sizes[first:end], leaf_starts).tolist())
+
+
 def _edit(
     tree: CountTree,
     text: str,

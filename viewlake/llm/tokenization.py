@@ -27,6 +27,10 @@ SLICE_BYTES = 8 * 2**20
 
 # A chunk runs up to the next space that follows something other than white space.
 CHUNK = re.compile(r"(?s).(?:[^ ]++|(?<=\s) )*+")
+# The last two UTF-8 bytes of each white space character beyond ASCII.
+WIDE_SPACE_ENDINGS = [
+    int.from_bytes(chr(code).encode()[-2:]) for code in range(0x80, 0x3001) if chr(code).isspace()
+]
 
 # Latin, Greek and Cyrillic letters, which are normalised one by one.
 PLAIN_LETTERS = "".join(filter(str.isalpha, map(chr, range(0x500))))
@@ -39,6 +43,22 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def split_chunks(texts: pa.Array) -> pa.ListArray:
+    """Many texts cut into chunks at once, by their bytes. A few chunks may stay joined."""
+    compact = pa.concat_arrays([texts]).cast(pa.string())
+    _, offsets, content = compact.buffers()
+    bounds = np.frombuffer(offsets, np.int32, len(texts) + 1)
+    data = np.frombuffer(content, np.uint8, bounds[-1])
+    spaces = np.flatnonzero(data[2:] == ord(" ")) + 2
+    last, last_two = data[spaces - 1], data[spaces - 2].astype(np.uint16) << 8 | data[spaces - 1]
+    begins = np.zeros(len(data) + 1, bool)
+    begins[spaces] = (last > ord(" ")) & ~np.isin(last_two, WIDE_SPACE_ENDINGS)
+    begins[bounds] = True
+    starts = np.flatnonzero(begins).astype(np.int32)
+    chunks = pa.StringArray.from_buffers(len(starts) - 1, pa.py_buffer(starts), content)
+    return pa.ListArray.from_arrays(starts.searchsorted(bounds), chunks)
+
+
 class ChunkEncoder(dict[str, bytes]):
     """The token ids of each `CHUNK`, encoded when first asked for.
 
@@ -80,15 +100,16 @@ class ChunkEncoder(dict[str, bytes]):
         return packed
 
     def encode(self, texts: pa.Array) -> pa.Array:
-        """The ids of each text. A chunk that occurs many times among them is looked up once."""
-        if self._drops_white_space:
-            chunks = pc.ascii_split_whitespace(texts)
-        else:
-            chunks = pa.array(map(CHUNK.findall, texts.to_pylist()), pa.list_(pa.string()))
-        coded = chunks.values.dictionary_encode()
+        """The ids of each text."""
+        chunks = (pc.ascii_split_whitespace if self._drops_white_space else split_chunks)(texts)
+        ids = pa.ListArray.from_arrays(chunks.offsets, self.encode_chunks(chunks.values))
+        return pc.binary_join(ids, b"")
+
+    def encode_chunks(self, chunks: pa.Array) -> pa.Array:
+        """The ids of each chunk. One that occurs many times is looked up once."""
+        coded = chunks.dictionary_encode()
         distinct = coded.dictionary.to_numpy(zero_copy_only=False)
-        ids = pa.array(list(map(self.__getitem__, distinct)), pa.binary()).take(coded.indices)
-        return pc.binary_join(pa.ListArray.from_arrays(chunks.offsets, ids), b"")
+        return pa.array(list(map(self.__getitem__, distinct)), pa.binary()).take(coded.indices)
 
     def ids(self, chunks: list[str]) -> bytes:
         """The ids of consecutive chunks."""
