@@ -19,11 +19,11 @@ WORD_BPE = "word_bpe_49k.json"
 
 # Token ids are held as little-endian unsigned 32-bit integers.
 ID_BYTES = 4
-# A worker remembers this many chunks of up to this many characters: about 100 MB.
-CACHED_CHUNKS = 600_000
+# A worker remembers this many chunks of up to this many characters: about 60 MB.
+CACHED_CHUNKS = 340_000
 CACHED_LENGTH = 40
 # About how much text is encoded at a time.
-SLICE_BYTES = 8 * 2**20
+SLICE_BYTES = 2 * 2**20
 
 # A chunk runs up to the next space that follows something other than white space.
 CHUNK = re.compile(r"(?s).(?:[^ ]++|(?<=\s) )*+")
