@@ -1,6 +1,8 @@
 """Packed sequences give the documents back, and there are few of them."""
 
 import random
+import struct
+import zlib
 from collections import Counter
 
 import pytest
@@ -9,11 +11,12 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tests.compare import assert_rows
+from tests.compare import assert_rows, query
 from tests.helpers import frame
 from tests.llm.texts import DOCUMENTS, ODD_TEXTS, documents, prose, with_clashing_columns
 from viewlake.llm.configurations import plan_sequences, round_solution, solve_fractionally
 from viewlake.llm.packing import assemble_sequences, cut_pieces, pack
+from viewlake.llm.queries import packed_pieces
 from viewlake.llm.tokenization import WORD_BPE, tokenizer_file
 
 
@@ -67,6 +70,22 @@ def test_sequences_hold_every_piece_of_every_document(spark, no_broadcast):
     assert packed.where("start != 64 * piece OR rank != 'rank'").isEmpty()
 
 
+def test_the_query_packs_a_whole_corpus_into_nearly_full_sequences(spark, typical_dir):
+    tokenizer, expected = Tokenizer.from_file(tokenizer_file(WORD_BPE)), []
+    for doc_id, text in query(typical_dir, "SELECT doc_id, coalesce(text, '') FROM documents"):
+        ids = [*tokenizer.encode(text, add_special_tokens=False).ids, 0]
+        for piece, start in enumerate(range(0, len(ids), 2048)):
+            own = ids[start : start + 2048]
+            checksum = zlib.crc32(struct.pack(f"<{len(own)}I", *own))
+            expected.append((doc_id, piece, start, len(own), checksum))
+    pieces, filled = packed_pieces(spark, typical_dir).orderBy("offset").collect(), Counter()
+    assert_rows([piece[:5] for piece in pieces], expected)
+    for piece in pieces:
+        assert piece.offset == filled[piece.sequence_id] <= 2048 - piece.length
+        filled[piece.sequence_id] += piece.length
+    assert len(filled) <= filled.total() / 2048 + 2
+
+
 def test_no_documents_give_no_sequences(spark):
     assert pack(cut_pieces(documents(spark, []), tokenizer_file(WORD_BPE), 64, 0), 64).isEmpty()
 
