@@ -41,6 +41,12 @@ def test_salted_join_spreads_identical_rows(no_broadcast, facts, lookup):
     assert largest_task_share(spread_join(facts, lookup, ["key"], "left")) < 0.3
 
 
+def test_salted_join_carries_maps_along(no_broadcast, facts, lookup):
+    tagged = facts.withColumn("tags", F.struct(F.create_map("fact", "key").alias("by_fact")))
+    joined = spread_join(tagged, lookup, ["key"])
+    assert_rows(joined.select("tags.by_fact.x"), facts.join(lookup, "key").select("key").collect())
+
+
 def test_a_task_that_is_run_again_sends_its_rows_to_the_same_places(spark, no_broadcast, facts):
     """Otherwise losing an executor during the join would drop some rows and repeat others."""
     numbered = facts.withColumn("no", F.monotonically_increasing_id())

@@ -39,7 +39,7 @@ def spread_join(
         return facts.join(lookup, keys, how)
     key_salts = F.when(F.xxhash64(*keys).isin(hot_hashes), salts).otherwise(1).cast("bigint")
     # The partition number separates identical rows, and a retried task draws the same salts.
-    draw = F.xxhash64(F.spark_partition_id(), *facts.columns)
+    draw = F.xxhash64(F.spark_partition_id(), *_hashable_columns(facts))
     salted = facts.withColumn("_salt", F.pmod(draw, key_salts))
     copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), key_salts - 1)))
     return salted.join(copied, [*keys, "_salt"], how).drop("_salt")
@@ -74,7 +74,7 @@ def repeat_rows(rows: DataFrame, times: Column, number: str) -> DataFrame:
     many = (
         rows.where(times > REPEAT_BLOCK)
         .withColumn("_first", F.explode(F.sequence(F.lit(1), times, F.lit(REPEAT_BLOCK))))
-        .repartition(task_count(rows.sparkSession), *rows.columns, "_first")
+        .repartition(task_count(rows.sparkSession), *_hashable_columns(rows), "_first")
     )
     last = F.least(F.col("_first") + (REPEAT_BLOCK - 1), times)
     return (
@@ -90,6 +90,11 @@ def task_count(spark: SparkSession) -> int:
     return max(partitions, spark.sparkContext.defaultParallelism)
 
 
+def _hashable_columns(rows: DataFrame) -> list[str]:
+    """The columns that hold no map, which Spark refuses to hash."""
+    return [name for name, kind in rows.dtypes if "map<" not in kind]
+
+
 def _is_small(rows: DataFrame) -> bool:
     """Whether the size that Spark plans with is within the session's broadcast limit."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
