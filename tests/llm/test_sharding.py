@@ -5,6 +5,7 @@ from collections import Counter
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tests.compare import assert_rows
 from tests.helpers import frame
@@ -43,6 +44,21 @@ def test_the_order_follows_the_seed_and_not_the_partitioning(spark, tmp_path):
     assert abs(np.corrcoef(first, range(1_000))[0, 1]) < 0.1
 
 
+def test_copies_of_a_row_and_rows_without_an_id_fill_no_bucket(spark, tmp_path):
+    rows = [row for no in range(600) for row in [(no, "own"), (7, "copy"), (None, f"text {no}")]]
+    docs = frame(spark, DOCUMENTS, rows).withColumn("tags", F.create_map(F.lit("of"), "text"))
+
+    def order(rows, name):
+        written = write_shards(rows, str(tmp_path / name), 1, bucket_bytes=20_000)
+        files = (tmp_path / name).glob("*/*.parquet")
+        assert max(pq.read_metadata(path).num_rows for path in files) < 200
+        return [(row.doc_id, row.tags["of"]) for row in written.orderBy("slot").collect()]
+
+    first = order(docs, "a")
+    assert Counter(first) == Counter(rows)
+    assert first == order(docs.repartition(5), "b")
+
+
 def test_all_permutations_are_equally_likely():
     random, seen = np.random.default_rng(0), Counter()
     for _ in range(12_000):

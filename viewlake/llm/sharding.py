@@ -13,7 +13,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from viewlake.llm.corpus import or_empty
+from viewlake.llm.corpus import or_empty, store
+from viewlake.operators.skew import repeat_rows
 
 BUCKET_BYTES = 32 * 2**20
 # What a record is assumed to need besides its text.
@@ -39,28 +40,28 @@ def write_shards(
     these names are replaced. The shards' row counts are at most one apart. The order depends on
     the rows, `seed` and `bucket_bytes`, but not on the partitioning or the cluster.
 
-    All rows are kept as they are, null and repeated ones too. Rows with the same `key` share a
-    bucket, so name more columns if very many rows have the same id.
+    All rows are kept, null and repeated ones too, and each is scattered on its own however many
+    share its `key` or its whole content. A `key` that tells all rows apart saves one shuffle.
     """
     if shards < 1 or seed < 0:
         raise ValueError("shards must be positive, and the seed must not be negative")
     docs = docs.drop("shard", "slot")
-    total_bytes = docs.agg(F.sum(F.octet_length(or_empty("text")) + RECORD_BYTES)).first()[0] or 0
+    draw = F.xxhash64(F.lit(seed), *key)
+    records = docs.select(draw.alias("draw"), F.struct("*").alias("record"))
+    total_bytes, shared_draws = _measure(records)
     buckets = max(MIN_BUCKETS, -(-total_bytes // bucket_bytes))
     if buckets > MAX_BUCKETS:
         raise ValueError(f"{total_bytes} bytes need buckets of more than {bucket_bytes} bytes")
 
-    scattered = docs.select(
-        F.pmod(F.xxhash64(F.lit(seed), *key), buckets).cast("int").alias("bucket"),
-        F.xxhash64(*key, "text").alias("identity"),
-        F.struct("*").alias("record"),
-    )
+    if shared_draws:
+        records = store(_with_own_draws(records))
+    scattered = records.withColumn("bucket", F.pmod("draw", buckets).cast("int"))
     firsts = docs.sparkSession.sparkContext.broadcast(_first_positions(scattered, buckets))
 
     def shuffle(records: pa.Table) -> pa.Table:
         bucket = records["bucket"][0].as_py()
         # Starting from a fixed order makes a repeated task give the same result.
-        order = pc.sort_indices(records["identity"]).to_pylist()
+        order = pc.sort_indices(records["draw"]).to_pylist()
         fisher_yates(order, np.random.default_rng([seed, bucket]))
         positions = firsts.value[bucket] + np.arange(len(order))
         shard_starts = np.arange(shards) * firsts.value[-1] // shards
@@ -86,6 +87,23 @@ def fisher_yates(items: list, random: np.random.Generator) -> None:
         items[place], items[partner] = items[partner], items[place]
 
 
+def _measure(records: DataFrame) -> tuple[int, int]:
+    """The bytes of all records, and how many draws belong to more than one of them."""
+    size = F.octet_length(or_empty("record.text")) + RECORD_BYTES
+    per_draw = records.groupBy("draw").agg(F.sum(size).alias("bytes"), F.count("*").alias("rows"))
+    return per_draw.agg(F.zeroifnull(F.sum("bytes")), F.count_if(F.col("rows") > 1)).first()
+
+
+def _with_own_draws(records: DataFrame) -> DataFrame:
+    """Mix each record's content, and its number among equal records, into its `draw`.
+
+    Equal records are counted and then repeated, so no task has to gather them to number them.
+    """
+    copies = repeat_rows(records.groupBy("draw", "record").count(), F.col("count"), "copy_no")
+    draw = F.xxhash64("draw", F.col("record").cast("string"), "copy_no")
+    return copies.select(draw.alias("draw"), "record")
+
+
 def _first_positions(scattered: DataFrame, buckets: int) -> np.ndarray:
     """How many records come before each bucket and, as the last entry, how many there are."""
     counted = scattered.groupBy("bucket").count().toArrow()
