@@ -48,6 +48,20 @@ def test_odd_rows_have_defined_results(spark):
     assert top_k(spark, [], vectors, 9).isEmpty()
 
 
+def test_copies_of_one_row_are_dealt_over_all_shards(spark, monkeypatch):
+    search_cell = search._search_cell
+
+    def search_small_cell(block, shard, **options):
+        if len(shard) > 400:
+            raise MemoryError(f"{len(shard)} vectors in one task")
+        return search_cell(block, shard, **options)
+
+    monkeypatch.setattr(search, "_search_cell", search_small_cell)
+    vectors = [(no, [no]) for no in range(2_000)] + [(-1, [1_998])] * 1_000
+    hits = top_k(spark, [(0, [1])], vectors, 3, shard_rows=300)
+    assert_rows(hits, [(0, 1, 1_999, 1_999), (0, 2, -1, 1_998), (0, 3, -1, 1_998)])
+
+
 def test_only_finite_vectors_are_quantized(spark):
     rows = [[0.5, -0.001], [math.nan], [-math.inf], [1.0, None], None]
     vectors = frame(spark, "x array<float>", zip(rows)).select(search.quantized(F.col("x"), 256))

@@ -57,12 +57,13 @@ def top_k(
     """
     if k < 1:
         raise ValueError("k must be positive")
-    vectors = store(_usable(vectors, "vec_id"))
+    # Rows are dealt by their stored numbers, so that not even equal ones crowd into one shard.
+    vectors = store(_usable(vectors, "vec_id").withColumn("no", F.monotonically_increasing_id()))
     asked = _usable(queries, "query_id").groupBy("query_id").agg(F.min("vector").alias("vector"))
     asked = store(asked)
     shards = max(math.ceil(vectors.count() / shard_rows), SCOUTING_RATIO)
     blocks = max(math.ceil(asked.count() / block_rows), 1)
-    vectors = vectors.withColumn("shard", F.pmod(F.hash("vec_id", "vector"), shards))
+    vectors = vectors.withColumn("shard", F.pmod(F.xxhash64("no"), shards).cast("int")).drop("no")
     asked = asked.withColumn("block", F.pmod(F.hash("query_id"), blocks))
     search_cell = partial(_search_cell, k=k, skip_own_id=skip_own_id)
 
