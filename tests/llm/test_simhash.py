@@ -6,9 +6,10 @@ from itertools import combinations_with_replacement
 
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from tests.compare import assert_rows, query
-from tests.helpers import frame
+from tests.helpers import frame, physical_plan
 from tests.llm import texts
 from tests.llm.texts import DOCUMENTS, ODD_TEXTS, documents, prose
 from viewlake.llm import golay, simhash
@@ -70,5 +71,13 @@ def test_exactly_one_row_of_each_group_stays(spark):
     assert_rows([row[:2] for row in kept], [(5, one), (5, two), (None, three), (7, " ")])
 
 
+def test_copies_of_one_row_are_spread_before_they_are_dropped(spark, no_broadcast):
+    rows = [(no, prose(no, 60)) for no in range(200)]
+    docs = frame(spark, DOCUMENTS, rows + rows[:1] * 100)
+    kept = simhash.drop_near_duplicates(docs.withColumn("tags", F.create_map("doc_id", "lang")))
+    assert "_salt" in physical_plan(kept)
+    assert_rows(kept.select("doc_id", "text"), rows)
+
+
 def test_no_documents_give_no_groups(spark):
     assert simhash.near_duplicate_groups(documents(spark, [])).isEmpty()

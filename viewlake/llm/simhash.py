@@ -39,12 +39,13 @@ def drop_near_duplicates(
     docs: DataFrame, *, shingle_words: int = 4, max_distance: int = golay.MAX_DISTANCE
 ) -> DataFrame:
     """One row of each of the `near_duplicate_groups`, that of the least id, as it was given."""
-    keepers = _groups(docs, shingle_words, max_distance).where("key = keeper").select("key")
+    groups = _groups(docs, shingle_words, max_distance)
+    keepers = groups.where("key = keeper").select("key").distinct()
     keyed = docs.select(document_key().alias("key"), F.struct("*").alias("document"))
     other_columns = F.to_json(F.col("document").dropFields("text"))
     copy_no = F.row_number().over(Window.partitionBy("key").orderBy(other_columns))
-    kept = keyed.join(keepers, "key", "left_semi").withColumn("copy_no", copy_no)
-    return kept.where("copy_no = 1").select("document.*")
+    kept = spread_join(keyed, keepers, ["key"], "left_semi", keys_like=groups)
+    return kept.withColumn("copy_no", copy_no).where("copy_no = 1").select("document.*")
 
 
 def fingerprint(text: Column, shingle_words: int) -> Column:
