@@ -4,6 +4,7 @@ A conversation is rendered whole and encoded once, so its tokens are those that
 it is served. The mask comes from intersecting the spans of the turns with those of the tokens.
 """
 
+import codecs
 import re
 from collections.abc import Collection, Iterator
 from dataclasses import dataclass
@@ -126,12 +127,18 @@ def masked_text(template: ChatTemplate = DEFAULT_TEMPLATE) -> Column:
 
         return F.filter(offsets, is_edge)
 
-    runs = F.zip_with(
-        edges_of_runs("token_starts", -1),
-        edges_of_runs("token_ends", 1),
-        lambda start, end: F.substring("formatted", start + 1, end - start),
-    )
-    return template.unescape(F.array_join(runs, ""))
+    def runs(units: Column) -> Column:
+        def cut(start: Column, end: Column) -> Column:
+            run = F.substring(units, 4 * start + 1, 4 * (end - start))
+            # Decoding drops a leading byte order mark, which must not be the run's own.
+            return F.decode(F.concat(F.lit(codecs.BOM_UTF32_BE), run), "UTF-32")
+
+        return F.zip_with(edges_of_runs("token_starts", -1), edges_of_runs("token_ends", 1), cut)
+
+    # With four bytes for each character, a run is found without scanning the text before it.
+    # The one-element array keeps the text from being encoded again for each run.
+    units = F.array(F.encode("formatted", "UTF-32"))
+    return template.unescape(F.array_join(F.transform(units, runs)[0], ""))
 
 
 def _render(template: ChatTemplate, turns: list[list[str]]) -> tuple[str, list[tuple]]:
