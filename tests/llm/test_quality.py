@@ -1,7 +1,9 @@
 """Quality measures against SQL, and verdicts against labels. The junk texts are made up."""
 
 import math
+import random
 import re
+from string import ascii_lowercase
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,13 +13,23 @@ from tests.helpers import frame, physical_plan
 from tests.llm import texts
 from tests.llm.texts import DOCUMENTS, ODD_TEXTS, documents, prose
 from viewlake.llm import quality
-from viewlake.llm.corpus import store
+from viewlake.llm.corpus import read_table, store
 from viewlake.llm.queries import quality_verdicts
 from viewlake.llm.statements import BASE_QUALITY_MEASURES
 
 BASE = ("doc_id", *quality.MEASURES, "base_failed")
 
 
+def gibberish(words):
+    rng = random.Random(words)
+    return ["".join(rng.choices(ascii_lowercase, k=rng.randint(5, 8))) for _ in range(words)]
+
+
+@pytest.fixture(scope="module")
+def references(spark, typical_dir):
+    return quality.fit_references(read_table(spark, typical_dir, "documents"))
+
+
 def test_measures_match_their_statement_and_verdicts_the_labels(spark, typical_dir):
     verdicts = quality_verdicts(spark, typical_dir)
     assert not re.search("Python|Arrow|Exchange", physical_plan(verdicts))
@@ -57,6 +69,31 @@ def test_each_histogram_rejects_its_own_junk_and_tags_do_not_matter(spark):
     assert_rows([row[:3] for row in kept], rows)
 
 
+@pytest.mark.parametrize("size", [100, 300, 1_000, 20_000])
+def test_gibberish_and_plain_keyword_lists_fail_by_their_words(spark, references, size):
+    # The gibberish and the keyword lists are made up for the test.
+    keywords = [word for word in prose(size, 3 * size).split() if len(word) > 2][:size]
+    bodies = [" ".join(gibberish(size)), " ".join(keywords), ", ".join(keywords)]
+    rows = quality.judge_quality(documents(spark, bodies), references).collect()
+    assert [(row.base_failed, row.kept) for row in rows] == [(False, False)] * 3
+    distances = {known.lang: known.gibberish_distance for known in references}
+    for row in rows:
+        assert row.class_distance < quality.DEFAULT_LIMITS.class_distance
+        assert row.word_distance == pytest.approx(distances[row.nearest_lang])
+
+
+def test_a_few_common_words_do_not_save_long_gibberish(spark, references):
+    # The gibberish is made up for the test.
+    docs = documents(spark, [" ".join(gibberish(1_000) + references[0].common_words)])
+    assert quality.drop_low_quality(docs, references).isEmpty()
+
+
+def test_a_language_that_hardly_repeats_words_needs_no_common_ones(spark):
+    # The language is made up for the test.
+    docs = documents(spark, [" ".join(gibberish(size)) for size in range(100, 140)])
+    assert quality.drop_low_quality(docs, quality.fit_references(docs)).count() == 40
+
+
 def test_spam_and_a_flood_of_copies_do_not_bend_the_references(spark):
     clean = [prose(no, 150) for no in range(40)]
     clean += [f"{prose(40, 55)} +1 (555) 010-0199 10.20.30.40"]

@@ -5,6 +5,7 @@ words. A document's two histograms are compared with each reference by Jensen-Sh
 and it stays if it is close enough to one of them, so a wrong language tag does no harm.
 """
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
 from itertools import accumulate, pairwise
@@ -34,7 +35,7 @@ WINDOW_WORDS = 3
 MAX_LANGUAGES = 1_000
 
 REFERENCES = """array<struct<lang string, class_shares array<double>,
-    common_words array<string>, word_shares array<double>>>"""
+    common_words array<string>, word_shares array<double>, gibberish_distance double>>"""
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 VERDICT = ("base_failed", "kept", "nearest_lang", "class_distance", "word_distance")
 
@@ -48,15 +49,33 @@ class LanguageReference:
     common_words: list[str]
     word_shares: list[float]
 
+    @property
+    def gibberish_distance(self) -> float:
+        """The word distance of a text that has none of the `common_words`, whatever its length."""
+        others = self.word_shares[-1]
+        overlap = others * math.log2(2 * others / (1 + others)) if others else 0.0
+        return math.sqrt(max((1 - others + math.log2(2 / (1 + others)) + overlap) / 2, 0.0))
+
 
 @dataclass(frozen=True)
 class DivergenceLimits:
-    """The greatest distances, from 0 to 1, and the lengths below which they are too noisy."""
+    """The greatest distances, from 0 to 1, and the lengths below which they are too noisy.
+
+    `word_distance` is only a ceiling. As a text gets longer, its word limit falls towards
+    `long_text_share` of the reference's gibberish distance. The room left for chance is a
+    divergence of `word_noise` for each common word, over the text's length: a good twice what
+    sampling causes. Once `telling_words` common words are to be expected in a text, its limit is
+    at most `short_text_share` of the gibberish distance, so it cannot pass without any of them.
+    """
 
     class_distance: float = 0.2
     word_distance: float = 0.35
     min_characters: int = 200
     min_words: int = 100
+    long_text_share: float = 0.4
+    short_text_share: float = 0.96
+    word_noise: float = 0.42
+    telling_words: int = 7
 
 
 DEFAULT_LIMITS = DivergenceLimits()
@@ -158,18 +177,22 @@ def _judge(
         by_class = jensen_shannon_distance(class_shares, reference["class_shares"])
         by_word = jensen_shannon_distance(word_shares, reference["word_shares"])
         lang = reference["lang"].alias("lang")
-        return F.struct(lang, by_class.alias("by_class"), by_word.alias("by_word"))
+        word_limit = _word_limit(reference, n_words, limits).alias("word_limit")
+        return F.struct(lang, by_class.alias("by_class"), by_word.alias("by_word"), word_limit)
 
     def rank(distances: Column) -> Column:
         strain = F.greatest(
             F.when(n_chars >= limits.min_characters, distances["by_class"] / limits.class_distance),
-            F.when(n_words >= limits.min_words, distances["by_word"] / limits.word_distance),
+            F.when(n_words >= limits.min_words, distances["by_word"] / distances["word_limit"]),
             F.lit(0.0),
         )
         both = distances["by_class"] + distances["by_word"]
         return F.struct((strain > 1).alias("too_far"), both, distances.alias("distances"))
 
-    compared = F.transform(constant(list(map(asdict, references)), REFERENCES), compare)
+    described = [
+        asdict(known) | {"gibberish_distance": known.gibberish_distance} for known in references
+    ]
+    compared = F.transform(constant(described, REFERENCES), compare)
     has_reference = F.isnull("lang") | F.col("lang").isin([known.lang for known in references])
     divergent = has_reference & F.col("nearest.too_far").eqNullSafe(True)
     repetitive = 100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * n_words
@@ -189,6 +212,18 @@ def _judge(
     )
 
 
+def _word_limit(reference: Column, n_words: Column, limits: DivergenceLimits) -> Column:
+    """The greatest word distance from a reference that a text of `n_words` may have."""
+    gibberish = reference["gibberish_distance"]
+    by_chance = limits.word_noise * F.size(reference["common_words"]) / n_words
+    expected = n_words * (1 - F.element_at(reference["word_shares"], -1))
+    return F.least(
+        F.lit(limits.word_distance),
+        F.sqrt((limits.long_text_share * gibberish) ** 2 + by_chance),
+        F.when(expected >= limits.telling_words, limits.short_text_share * gibberish),
+    )
+
+
 def _with_measures(docs: DataFrame) -> DataFrame:
     """Add the `words`, the number of `characters`, their `classes` and the `MEASURES`."""
     text = or_empty("text")
