@@ -61,15 +61,16 @@ def test_each_histogram_rejects_its_own_junk_and_tags_do_not_matter(spark):
     rows += [(60, prose(60, 300), "bb"), (None, prose(61, 300), None), (None, prose(61, 300), None)]
     rows += [(62, prose(62, 300, "α β γ δ ε ζ η θ ι κ"), "rare")]
     keywords = [word for word in prose(63, 600).split() if len(word) > 2]
-    rows += [(63, " ".join(keywords[:60]), "aa")]
+    rows += [(63, prose(63, 60), "aa")]
     junk = [" ".join(keywords), prose(64, 300).upper(), prose(65, 300).replace("mu", "#1$%"), None]
+    junk += [" ".join(keywords[:60])]
     docs = frame(spark, DOCUMENTS, rows + [(99, text, "aa") for text in junk])
     docs = texts.with_clashing_columns(docs)
     kept = texts.assert_carried(quality.drop_low_quality(docs, quality.fit_references(docs)), docs)
     assert_rows([row[:3] for row in kept], rows)
 
 
-@pytest.mark.parametrize("size", [100, 300, 1_000, 20_000])
+@pytest.mark.parametrize("size", [50, 99, 100, 300, 1_000, 20_000])
 def test_gibberish_and_plain_keyword_lists_fail_by_their_words(spark, references, size):
     # The gibberish and the keyword lists are made up for the test.
     keywords = [word for word in prose(size, 3 * size).split() if len(word) > 2][:size]
@@ -82,6 +83,14 @@ def test_gibberish_and_plain_keyword_lists_fail_by_their_words(spark, references
         assert row.word_distance == pytest.approx(distances[row.nearest_lang])
 
 
+def test_short_texts_are_told_apart_by_their_words(spark, data_root):
+    folder = str(data_root / "sf0.1")
+    judged = quality_verdicts(spark, folder).join(read_table(spark, folder, "labels"), "doc_id")
+    ordinary = F.col("class_distance") <= quality.DEFAULT_LIMITS.class_distance
+    short = store(judged).where("n_words < 100 AND NOT base_failed").where(ordinary)
+    assert_rows(short.select("quality", "kept").distinct(), [(0, False), (1, True)])
+
+
 def test_a_few_common_words_do_not_save_long_gibberish(spark, references):
     # The gibberish is made up for the test.
     docs = documents(spark, [" ".join(gibberish(1_000) + references[0].common_words)])

@@ -71,7 +71,7 @@ class DivergenceLimits:
     class_distance: float = 0.2
     word_distance: float = 0.35
     min_characters: int = 200
-    min_words: int = 100
+    min_words: int = MIN_WORDS
     long_text_share: float = 0.4
     short_text_share: float = 0.96
     word_noise: float = 0.42
