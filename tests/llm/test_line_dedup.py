@@ -2,6 +2,7 @@
 
 import random
 import re
+from string import ascii_lowercase
 
 import pytest
 
@@ -56,6 +57,15 @@ def test_lines_right_at_the_threshold_are_found_and_those_below_stay(spark):
     assert len(rows) / 500 == pytest.approx(LineMatching().recall(0.8), abs=0.01)
 
 
+def test_short_lines_are_found_as_often_as_independent_permutations_promise(spark):
+    # The lines are made up. Each has 18 shingles and shares 16 with its copy: a similarity of 0.8.
+    rng, pairs = random.Random(0), 20_000
+    lines = ["".join(rng.choices(ascii_lowercase, k=26)) for _ in range(pairs)]
+    docs = documents(spark, [f"{line}\n{line[:-2]}YZ" for line in lines])
+    found = dedup_lines(docs).where("removed_lines > 0").count()
+    assert found / pairs == pytest.approx(LineMatching().recall(0.8), abs=0.0015)
+
+
 def test_odd_rows_have_defined_results(spark):
     long = prose(1, 40_000)
     rows = [(None, "a\nb"), (2, "a\n\n \na\nc\n"), (2, "a\n\n \na\nc\n"), (3, None), (4, "")]

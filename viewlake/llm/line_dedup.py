@@ -23,6 +23,8 @@ from viewlake.operators.skew import spread_join
 
 # Signing a power of two of shingles per generated row spreads the cost of updating the minima.
 SHINGLES_PER_ROW = 4
+# Each permutation rotates the hashes by this many more bits. Being odd, it gives 64 rotations.
+ROTATION_BITS = 19
 # A crowded bucket is searched in blocks of about this many lines, each in a task of its own.
 BLOCK_LINES = 1_024
 # The 64-bit words of a line's parity sketch: a power of two.
@@ -153,8 +155,10 @@ def _band_hashes(lines: DataFrame, matching: LineMatching) -> DataFrame:
     )
 
     def minimum(permutation: int) -> Column:
+        # The leading bits decide a minimum, so masks alone would often pick the same shingle.
+        bits = permutation * ROTATION_BITS % 64
         mask = random.Random(permutation).getrandbits(64) - 2**63
-        return F.min(F.least(*(F.col(name).bitwiseXOR(mask) for name in hashes)))
+        return F.min(F.least(*(_rotated(F.col(name), bits).bitwiseXOR(mask) for name in hashes)))
 
     rows = matching.band_rows
     bands = (
@@ -276,6 +280,10 @@ def _shingle_hash(units: Column, start: Column, matching: LineMatching) -> Colum
     return F.xxhash64(F.substring(units, start, 2 * matching.shingle))
 
 
+def _rotated(value: Column, bits: int) -> Column:
+    return F.shiftleft(value, bits).bitwiseOR(F.shiftrightunsigned(value, -bits % 64))
+
+
 def _shingles(line: Column, matching: LineMatching) -> Column:
     """The hashes of a line's distinct shingles. A shorter line is its own only shingle."""
 
