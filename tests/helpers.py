@@ -1,5 +1,6 @@
 """Small tools for building inputs and for watching what a job does."""
 
+import re
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from functools import partial
@@ -65,3 +66,12 @@ def data_files(folder: str | Path) -> set[str]:
 
 def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def shuffled_rows(rows: DataFrame) -> float:
+    """Compute `rows`, and tell how many rows their plan shuffled, to three digits a shuffle."""
+    rows.collect()
+    explain = rows.sparkSession._jvm.PythonSQLUtils.explainString
+    plan = explain(rows._jdf.queryExecution(), "formatted")
+    counts = re.findall(r"ShuffleQueryStage .*rowCount=([^,)]+).*\n[ :+-]*Exchange", plan)
+    return sum(map(float, counts))

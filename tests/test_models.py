@@ -9,15 +9,18 @@ import numpy as np
 import pytest
 
 from tests.compare import assert_rows, query
+from tests.helpers import frame, shuffled_rows
 from tests.sample import EMAILS, odd_tables, write_tables
 from viewlake import defaults
+from viewlake.models import recommendations
 from viewlake.models.faults import detect_logged_faults, detect_playback_faults
 from viewlake.models.ratings import predict_review_rating
-from viewlake.models.recommendations import recommend_movies
+from viewlake.models.recommendations import recommend, recommend_movies
 from viewlake.models.segments import viewer_segments
 from viewlake.models.sessions import impute_session_size, predict_half_watched
 
 NIGHT = date(2022, 1, 1)
+HISTORY = "user_email string, title string, sessions bigint"
 
 
 def titles_by_user(data_dir, started):
@@ -56,6 +59,29 @@ def test_recommendations_are_complete_and_beat_popularity(spark, data_dir):
         assert hits > 1.2 * popular_hits
 
 
+def viewing_history(spark, titles_seen):
+    rng = random.Random(0)
+    rows = [
+        (f"user {user}", f"title {title}", rng.randint(1, 4))
+        for user, seen in enumerate(titles_seen)
+        for title in rng.sample(range(30), seen)
+    ]
+    return frame(spark, HISTORY, rows)
+
+
+def test_recommending_shuffles_fewer_rows_than_it_offers(spark, no_broadcast):
+    offers = recommend(viewing_history(spark, [2] * 1_000), 10)
+    assert 0 < shuffled_rows(offers) < offers.count() == 10_000
+
+
+def test_users_with_too_many_titles_to_list_get_the_same_offers(spark, monkeypatch):
+    history = viewing_history(spark, [30, 29, 25, *[1, 2, 3, 5, 8] * 8])
+    listed = recommend(history, 10).collect()
+    assert len(listed) == 1 + 5 + 40 * 10
+    monkeypatch.setattr(recommendations, "LISTED_TITLES", 3)
+    assert_rows(recommend(history, 10), listed)
+
+
 def test_predicted_ratings_beat_the_mean(spark, data_dir):
     texts = "SELECT created, content.text, rating.rate FROM reviews WHERE content.text <> ''"
     learned = "rating.rate BETWEEN 1 AND 5 AND created < '2021-10-01'"

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_rows
 from tests.helpers import frame, physical_plan, setting
-from viewlake.operators.skew import REPEAT_BLOCK, repeat_rows, spread_join
+from viewlake.operators.skew import REPEAT_BLOCK, gathering, repeat_rows, spread_join
 
 
 @pytest.fixture
@@ -41,6 +41,13 @@ def test_salted_join_spreads_identical_rows(no_broadcast, facts, lookup):
     assert largest_task_share(spread_join(facts, lookup, ["key"], "left")) < 0.3
 
 
+def test_gathered_rows_join_like_others_and_leave_hot_keys_spread(no_broadcast, facts, lookup):
+    gathered = gathering(facts, "key")(facts)
+    assert_rows(gathered.rows(), facts.collect())
+    assert_rows(gathered.join(lookup).rows(), facts.join(lookup, "key").collect())
+    assert largest_task_share(gathered.join(lookup).rows()) < 0.3
+
+
 def test_salted_join_carries_maps_along(no_broadcast, facts, lookup):
     tagged = facts.withColumn("tags", F.struct(F.create_map("fact", "key").alias("by_fact")))
     joined = spread_join(tagged, lookup, ["key"])

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from viewlake import defaults
 from viewlake.models.tastes import with_taste
 from viewlake.operators.ranks import rank_by_count, top_per_group
-from viewlake.operators.skew import repeat_rows, spread_join, task_count
+from viewlake.operators.skew import gathering, repeat_rows, spread_join, task_count
 from viewlake.periods import Period
 from viewlake.scratch import materialize
 from viewlake.sources.tables import open_tables
@@ -22,6 +22,8 @@ from viewlake.sources.tables import open_tables
 DOUBTERS = 5
 # The group of all users. The numbers of taste groups are never negative.
 EVERYBODY = -1
+# The most titles of one user that are put in a list. Those who saw more are served row by row.
+LISTED_TITLES = 500
 
 
 def recommend_movies(
@@ -57,16 +59,59 @@ def recommend(history: DataFrame, places: int) -> DataFrame:
     """
     history = materialize(history)
     users = materialize(history.groupBy("user_email").agg(F.count("*").alias("seen")))
-    both_groups = F.explode(F.array("taste", F.lit(EVERYBODY)))
-    members = materialize(with_taste(users, history).withColumn("taste", both_groups))
+    users = materialize(with_taste(users, history))
+    rankings = materialize(_rankings(history, users))
 
+    is_listed = F.col("seen") <= LISTED_TITLES
+    listed = _best_from_lists(users.where(is_listed), history, rankings, places)
+    others = _best_from_rows(materialize(users.where(~is_listed)), history, rankings, places)
+    return listed.unionByName(others)
+
+
+def _best_from_lists(
+    users: DataFrame, history: DataFrame, rankings: DataFrame, places: int
+) -> DataFrame:
+    """Pick the titles within one row per user, so that no candidate is shuffled."""
+    entries = F.sort_array(F.collect_list(F.struct("rank", "offer")))
+    leaders = (
+        rankings.where(F.col("rank") <= LISTED_TITLES + places)
+        .withColumn("offer", F.struct((-F.col("score")).alias("negated"), "title"))
+        .groupBy("taste")
+        .agg(entries["offer"].alias("leaders"))
+    )
+    general = leaders.where(F.col("taste") == EVERYBODY).select("leaders").scalar()
+
+    def with_titles(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*users.columns).agg(F.collect_list("title").alias("titles"))
+
+    watched = gathering(history, "user_email")(history).join(users).each(with_titles).rows()
+    heads = (F.slice(ranking, 1, F.col("seen") + places) for ranking in ("leaders", general))
+    # Of a title that both rankings offer, this keeps the first, which has the higher score.
+    best = F.slice(F.array_except("offers.title", "titles"), 1, places)
+    offer = F.col("offers")[F.array_position("offers.title", F.col("title")) - 1]
+    return (
+        spread_join(watched, leaders, ["taste"], keys_like=users)
+        .select("user_email", "titles", F.sort_array(F.concat(*heads)).alias("offers"))
+        .select("user_email", "offers", F.posexplode(best).alias("position", "title"))
+        .withColumns({"place": F.col("position") + 1, "score": -offer["negated"]})
+        .select("user_email", "place", "title", "score")
+    )
+
+
+def _best_from_rows(
+    users: DataFrame, history: DataFrame, rankings: DataFrame, places: int
+) -> DataFrame:
+    """Pick the titles from one row per candidate, so that a user may have seen any number."""
+    members = _members(users)
     # Spark splits a scan by its size, not by the rows that will be generated from it.
     spread = members.repartition(task_count(history.sparkSession), "user_email")
     wanted = repeat_rows(spread, F.col("seen") + places, "rank")
-    offers = spread_join(wanted, _rankings(history, members), ["taste", "rank"])
+    ranked = spread_join(rankings, members.select("taste").distinct(), ["taste"], "left_semi")
+    watched = spread_join(history, users.select("user_email"), ["user_email"], "left_semi")
     unseen = (
-        offers.select("user_email", "title", "score")
-        .unionByName(history, allowMissingColumns=True)
+        spread_join(wanted, ranked.hint("merge"), ["taste", "rank"])
+        .select("user_email", "title", "score")
+        .unionByName(watched, allowMissingColumns=True)
         .groupBy("user_email", "title")
         .agg(F.max("score").alias("score"), F.count("sessions").alias("seen"))
         .where(F.col("seen") == 0)
@@ -75,16 +120,20 @@ def recommend(history: DataFrame, places: int) -> DataFrame:
     return best.select("user_email", "place", "title", "score")
 
 
-def _rankings(history: DataFrame, members: DataFrame) -> DataFrame:
+def _members(users: DataFrame) -> DataFrame:
+    """Each row twice: in its own group and in that of everybody."""
+    return users.withColumn("taste", F.explode(F.array("taste", F.lit(EVERYBODY))))
+
+
+def _rankings(history: DataFrame, users: DataFrame) -> DataFrame:
     """Each group's titles with their `rank` and `score`."""
+    sizes = materialize(_members(users).groupBy("taste").agg(F.count("*").alias("members")))
+    members = spread_join(_members(users.select("user_email", "taste")), sizes, ["taste"])
     viewers = (
-        spread_join(history, members.select("user_email", "taste"), ["user_email"])
-        .groupBy("taste", "title")
+        spread_join(history, members, ["user_email"])
+        .groupBy("taste", "members", "title")
         .agg(F.count("*").alias("viewers"))
     )
     ranked = rank_by_count(materialize(viewers), "taste", "title", "viewers")
-    sizes = members.groupBy("taste").agg(F.count("*").alias("members"))
     score = F.col("viewers") / (F.col("members") + DOUBTERS)
-    return spread_join(ranked, sizes, ["taste"]).select(
-        "taste", "rank", "title", score.alias("score")
-    )
+    return ranked.select("taste", "rank", "title", score.alias("score"))

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from viewlake.operators.skew import spread_join
-from viewlake.scratch import materialize
+from viewlake.operators.skew import Gathered, gathering, spread_join
+from viewlake.scratch import holding, materialize
 
 # How often labels go from users to titles and back. After three, the groups change little.
 PROPAGATIONS = 3
@@ -16,59 +16,84 @@ def with_taste(users: DataFrame, history: DataFrame) -> DataFrame:
     Each user starts in the group of their most telling title. Titles then join the group that
     watches them most out of proportion, and users the group that most of their viewing is in.
     The number of groups follows from the data.
+
+    The votes are held once by user and once by title, so a label crosses each in one shuffle.
     """
-    votes = _votes(history, users.count())
-    all_weight = votes.agg(F.sum("weight")).first()[0]
-    tastes = _users_choose(votes.withColumn("taste", F.shiftrightunsigned("title", 1)))
-    for _ in range(PROPAGATIONS):
-        cast = spread_join(votes, tastes, ["user"])
-        titles = _titles_choose(cast, all_weight)
-        returned = spread_join(cast.withColumnRenamed("taste", "voted"), titles, ["title"])
-        # A title counts only as far as others put it in its group, or no user would ever move.
-        own_part = F.when(F.col("voted") == F.col("taste"), F.col("weight") / F.col("support"))
-        from_others = F.col("weight") * (1 - F.coalesce(own_part, F.lit(0)))
-        tastes = _users_choose(returned.withColumn("weight", from_others))
-    return users.join(tastes, F.xxhash64("user_email") == F.col("user")).drop("user")
-
-
-def _votes(history: DataFrame, population: int) -> DataFrame:
-    """Each `user` and `title`, as hashes, with their `weight` and the `title_weight` of all users.
+    pairs = history.select(
+        F.xxhash64("user_email").alias("user"), F.xxhash64("title").alias("title"), "sessions"
+    )
+    by_user, by_title = gathering(pairs, "user"), gathering(pairs, "title")
+    with holding() as hold:
+        audiences = by_title(pairs).each(hold)
+        titles = _title_weights(audiences, users.count())
+        received = audiences.join(titles).each(_votes)
+        given = by_user(received.rows()).each(hold)
+
+        own_group = F.shiftrightunsigned("title", 1)
+        tastes = _users_choose(
+            given.each(lambda votes: votes.withColumns({"taste": own_group, "say": votes.weight}))
+        )
+        for _ in range(PROPAGATIONS):
+            cast = by_title(given.join(_with_size(tastes, titles)).rows().drop("user"))
+            chosen = _titles_choose(cast.join(titles))
+            returned = by_user(received.join(chosen).rows().drop("title"))
+            voted = tastes.select("user", F.col("taste").alias("voted"))
+            tastes = _users_choose(returned.join(voted).each(_with_say_of_others))
+    joined = users.join(tastes.select("user", "taste"), F.xxhash64("user_email") == F.col("user"))
+    return joined.drop("user")
+
+
+def _title_weights(audiences: Gathered, population: int) -> DataFrame:
+    """Each `title` with how `telling` one session is, and the `title_weight` of all of them.
 
     A title tells little if nearly everybody or nearly nobody watches it.
     """
     audience = F.count("*")
     telling = F.log((population + 1) / audience) * F.log1p(audience)
-    titles = history.groupBy("title").agg(
-        telling.alias("telling"), (telling * F.sum("sessions")).alias("title_weight")
-    )
-    return materialize(
-        spread_join(history, titles, ["title"]).select(
-            F.xxhash64("user_email").alias("user"),
-            F.xxhash64("title").alias("title"),
-            (F.col("sessions") * F.col("telling")).alias("weight"),
-            "title_weight",
-        )
-    )
+    weights = telling.alias("telling"), (telling * F.sum("sessions")).alias("title_weight")
+    return materialize(audiences.each(lambda pairs: pairs.groupBy("title").agg(*weights)).rows())
+
 
+def _votes(pairs: DataFrame) -> DataFrame:
+    return pairs.select("user", "title", (F.col("sessions") * F.col("telling")).alias("weight"))
 
-def _users_choose(votes: DataFrame) -> DataFrame:
-    """Each `user` with the `taste` that has most of their weight."""
-    totals = votes.groupBy("user", "taste").agg(F.sum("weight").alias("weight"))
-    chosen = F.max(F.struct("weight", "taste"))["taste"].alias("taste")
-    return materialize(totals.groupBy("user").agg(chosen))
 
+def _with_say_of_others(votes: DataFrame) -> DataFrame:
+    """A title has a `say` only as far as others put it in its group, or no user would ever move."""
+    own_part = F.when(F.col("voted") == F.col("taste"), F.col("weight") / F.col("support"))
+    return votes.withColumn("say", F.col("weight") * (1 - F.coalesce(own_part, F.lit(0))))
 
-def _titles_choose(votes: DataFrame, all_weight: float) -> DataFrame:
+
+def _with_size(tastes: DataFrame, titles: DataFrame) -> DataFrame:
+    """Each `user` and `taste`, with that group's share of all weight as its `size`."""
+    all_weight = titles.agg(F.sum("title_weight")).scalar()
+    sizes = tastes.groupBy("taste").agg((F.sum("user_weight") / all_weight).alias("size"))
+    return spread_join(tastes.select("user", "taste"), materialize(sizes), ["taste"])
+
+
+def _users_choose(votes: Gathered) -> DataFrame:
+    """Each `user` with the `taste` that has most `say`, and the `user_weight` of all votes."""
+
+    def choose(rows: DataFrame) -> DataFrame:
+        sums = (F.sum(name).alias(name) for name in ("say", "weight"))
+        totals = rows.groupBy("user", "taste").agg(*sums)
+        chosen = F.max(F.struct("say", "taste"))["taste"].alias("taste")
+        return totals.groupBy("user").agg(chosen, F.sum("weight").alias("user_weight"))
+
+    return materialize(votes.each(choose).rows())
+
+
+def _titles_choose(votes: Gathered) -> DataFrame:
     """Each `title` with the `taste` whose `support` most exceeds what its size would explain.
 
     Going by support alone would let the largest group swallow the others.
     """
     support = F.col("support")
-    totals = materialize(
-        votes.groupBy("title", "title_weight", "taste").agg(F.sum("weight").alias("support"))
-    )
-    sizes = totals.groupBy("taste").agg((F.sum(support) / F.lit(all_weight)).alias("size"))
     excess = support * F.log(support / (F.col("title_weight") * F.col("size")))
     chosen = F.max(F.struct(excess, "taste", support)).alias("chosen")
-    titles = spread_join(totals, sizes, ["taste"]).groupBy("title").agg(chosen)
-    return materialize(titles.select("title", "chosen.taste", "chosen.support"))
+
+    def choose(rows: DataFrame) -> DataFrame:
+        groups = rows.groupBy("title", "title_weight", "taste", "size")
+        return groups.agg(F.sum("weight").alias("support")).groupBy("title").agg(chosen)
+
+    return materialize(votes.each(choose).rows().select("title", "chosen.taste", "chosen.support"))

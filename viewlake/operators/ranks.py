@@ -48,20 +48,28 @@ def top_per_group(
 def rank_by_count(rows: DataFrame, group: str, item: str, count: str) -> DataFrame:
     """Number all of a group's items from 1 in `rank`, by falling count; ties in a fixed order.
 
-    Items are numbered within small cells of equal count, and only the cells' sizes, of which a
-    group has few, are added up in one place.
+    A hot group's items are numbered within small cells of equal count, and only the cells' sizes,
+    of which a group has few, are added up in one place.
     """
     cell = [group, count, "_tie"]
+
+    def sorted_ranks(part: DataFrame) -> DataFrame:
+        in_order = Window.partitionBy(group).orderBy(F.desc(count), "_tie", item)
+        return part.withColumn("rank", F.row_number().over(in_order).cast("bigint"))
+
+    def celled_ranks(part: DataFrame) -> DataFrame:
+        cells_in_order = Window.partitionBy(group).orderBy(F.desc(count), "_tie")
+        offsets = (
+            part.groupBy(*cell)
+            .agg(F.count("*").alias("_rows"))
+            .select(*cell, _sum_before(cells_in_order).alias("_offset"))
+        )
+        in_cell = F.row_number().over(Window.partitionBy(*cell).orderBy(item))
+        ranked = spread_join(part, offsets, cell)
+        return ranked.withColumn("rank", F.col("_offset") + in_cell).drop("_offset")
+
     celled = rows.withColumn("_tie", F.pmod(F.xxhash64(item), F.lit(TIE_GROUPS)))
-    cells_in_order = Window.partitionBy(group).orderBy(F.desc(count), "_tie")
-    offsets = (
-        celled.groupBy(*cell)
-        .agg(F.count("*").alias("_rows"))
-        .select(*cell, _sum_before(cells_in_order).alias("_offset"))
-    )
-    in_cell = F.row_number().over(Window.partitionBy(*cell).orderBy(item))
-    ranked = spread_join(celled, offsets, cell)
-    return ranked.select(*rows.columns, (F.col("_offset") + in_cell).alias("rank"))
+    return hot_keys_apart(celled, group, sorted_ranks, celled_ranks).select(*rows.columns, "rank")
 
 
 def _banded_median(rows: DataFrame, value: str, keys: list[str]) -> DataFrame:

@@ -2,6 +2,8 @@
 
 import math
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -64,6 +66,44 @@ def hot_keys_apart(
     return ordinary(rows.where(~is_hot)).unionByName(hot(rows.where(is_hot)))
 
 
+@dataclass(frozen=True)
+class Gathered:
+    """Rows that were shuffled by a `key`, so that joins and groupings on it leave them in place.
+
+    The rows of hot keys are kept apart, and stay spread over the tasks.
+    """
+
+    key: str
+    is_hot: Column
+    ordinary: DataFrame
+    hot: DataFrame
+
+    def each(self, step: Callable[[DataFrame], DataFrame]) -> Self:
+        """Apply a step that treats every key on its own."""
+        return replace(self, ordinary=step(self.ordinary), hot=step(self.hot))
+
+    def join(self, lookup: DataFrame) -> Self:
+        """Inner-join a `lookup` with few rows per key. Those of the hot keys are broadcast."""
+        hot = self.hot.join(F.broadcast(lookup.where(self.is_hot)), self.key)
+        return replace(self, ordinary=self.ordinary.join(lookup, self.key), hot=hot)
+
+    def rows(self) -> DataFrame:
+        """The rows of all keys."""
+        return self.ordinary.unionByName(self.hot)
+
+
+def gathering(keys_like: DataFrame, key: str) -> Callable[[DataFrame], Gathered]:
+    """A function that gathers rows by `key`, whose hot values are found once, in `keys_like`."""
+    hot_hashes, _ = _hot_keys(keys_like, [key])
+    is_hot, tasks = F.xxhash64(key).isin(hot_hashes), task_count(keys_like.sparkSession)
+
+    def gather(rows: DataFrame) -> Gathered:
+        ordinary = rows.where(~is_hot).repartition(tasks, key)
+        return Gathered(key, is_hot, ordinary, rows.where(is_hot))
+
+    return gather
+
+
 def repeat_rows(rows: DataFrame, times: Column, number: str) -> DataFrame:
     """Repeat each row `times` times, numbering its copies from 1 in the column `number`.
 
