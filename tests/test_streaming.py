@@ -14,6 +14,7 @@ from tests.helpers import arrow_table, data_files, frame, stopping_after
 from viewlake import schemas
 from viewlake.loads.contents import stored_pairs
 from viewlake.loads.quarantine import QUARANTINE
+from viewlake.operators.spans import merge_spans
 from viewlake.sources.landing import Landing
 from viewlake.sources.tables import STAGING_TABLES
 from viewlake.streaming import ingest, vendor, viewing
@@ -153,6 +154,35 @@ def test_a_user_gets_one_notice_per_outage(spark, play, warehouse):
     assert_rows(notices, [(1, "a", "Ada", None, 0), (2, "a", "Ada", None, 1)])
 
 
+def test_only_sessions_near_a_fault_are_merged(spark, play, warehouse, monkeypatch):
+    tickets = [
+        (1, "Alpha", at("07:00:00"), at("08:00:00")),
+        (2, "Alpha", at("10:00:00"), at("11:00:00")),
+        (3, "Beta", at("07:00:00"), at("08:00:00")),
+        (4, "Beta", at("09:00:00"), None),
+    ]
+    outages = frame(spark, schemas.OUTAGES.ddl, tickets)
+    users = frame(spark, schemas.USER_FEED.ddl, [(email, None, None) for email in "abcd"])
+    merged_users = set()
+
+    def watched_merge(spans, keys):
+        merged_users.update(row.user_email for row in spans.collect())
+        return merge_spans(spans, keys)
+
+    def job(sessions, target):
+        return viewing.issue_outage_notices(sessions, outages, users, target)
+
+    between, backwards = session("08:00:00", "10:00:00"), session("10:40:00", "10:20:00", "b")
+    still_faulty = session("22:00:00", "23:00:00", "c", title="Beta")
+    far = [session("06:00:00", "07:00:00", "d"), session("11:00:00", "12:00:00", "d")]
+    far += [session("07:00:00", "11:00:00", "d", title="Sound")]
+    monkeypatch.setattr(viewing, "merge_spans", watched_merge)
+    play("streams", job, viewing.OUTAGE_NOTICES, [between, backwards, still_faulty, *far])
+    notices = warehouse.read(viewing.OUTAGE_NOTICES).select("outage_id", "user_email")
+    assert_rows(notices, [(2, "b"), (4, "c")])
+    assert merged_users == {"a", "c"}
+
+
 def test_progress_is_reported_for_the_delivery_that_reaches_half(spark, play, warehouse):
     movies = frame(spark, schemas.MOVIE_FEED.ddl, [("Alpha", 60), ("Empty", 0)])
 

@@ -80,6 +80,7 @@ def issue_outage_notices(
 ) -> StreamJob:
     """Append one row to `OUTAGE_NOTICES` for each outage and each known user whom it hit.
 
+    A session goes no further than one join unless it runs between its title's first and last fault.
     Equal tickets, and each user's overlapping sessions, are merged before they are matched, so
     the hits stay close to the notices. Only the notices of outages that were hit are looked up.
     """
@@ -89,13 +90,15 @@ def issue_outage_notices(
 
     def write(batch: DataFrame, batch_id: int) -> None:
         with holding() as hold:
-            batch, is_reversed = hold(batch), F.col("end_ts") < F.col("start_ts")
-            merged = merge_spans(batch.where(~is_reversed), ["user_email", "movie_title"])
-            spans = merged.unionByName(batch.where(is_reversed))
+            exposed = hold(_exposed(hold(batch), hold(_faulty_periods(tickets))))
+            is_reversed = F.col("end_ts") < F.col("start_ts")
+            merged = merge_spans(exposed.where(~is_reversed), ["user_email", "movie_title"])
+            spans = hold(merged.unionByName(exposed.where(is_reversed)))
             met = overlap_join(spans, tickets.drop("outage_id").distinct(), "movie_title", hold)
             struck = hold(met.select("incident", "user_email").distinct())
             due = spread_join(struck, tickets.select("incident", "outage_id"), ["incident"])
-            hit_outages = hold(tickets.join(struck, "incident", "left_semi").select("outage_id"))
+            hit = struck.select("incident").distinct()
+            hit_outages = hold(tickets.join(hit, "incident", "left_semi").select("outage_id"))
             issued = earlier_batches(warehouse, OUTAGE_NOTICES, batch_id).select(*notice)
             issued = spread_join(issued, hit_outages, ["outage_id"], "left_semi")
             new = due.select(*notice).join(issued, notice, "left_anti")
@@ -185,6 +188,19 @@ def current_sittings(warehouse: Warehouse) -> DataFrame:
     return sittings.withColumnsRenamed({"start_ts": "sitting_start", "end_ts": "sitting_end"})
 
 
+def _faulty_periods(tickets: DataFrame) -> DataFrame:
+    """Each title's time from its first fault to the end of its last, if all of them have ended."""
+    last_end = F.when(F.every(F.isnotnull("ended_at")), F.max("ended_at"))
+    bounds = F.min("began_at").alias("began_at"), last_end.alias("ended_at")
+    return tickets.groupBy("movie_title").agg(*bounds)
+
+
+def _exposed(sessions: DataFrame, periods: DataFrame) -> DataFrame:
+    """The sessions that overlap the one period of their title."""
+    overlaps = "end_ts > began_at AND (ended_at IS NULL OR start_ts < ended_at)"
+    return spread_join(sessions, periods, ["movie_title"]).where(overlaps).select(*sessions.columns)
+
+
 def _net(changes: DataFrame) -> DataFrame:
     """What is left when additions and withdrawals of the same sitting cancel out."""
     totals = changes.groupBy("user_email", "start_ts", "end_ts")
