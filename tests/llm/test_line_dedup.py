@@ -7,7 +7,7 @@ from string import ascii_lowercase
 import pytest
 
 from tests.compare import assert_rows
-from tests.helpers import frame, physical_plan
+from tests.helpers import frame, physical_plan, shuffled_rows
 from tests.llm import texts
 from tests.llm.texts import DOCUMENTS, documents, prose
 from viewlake.llm import line_dedup
@@ -66,6 +66,29 @@ def test_short_lines_are_found_as_often_as_independent_permutations_promise(spar
     assert found / pairs == pytest.approx(LineMatching().recall(0.8), abs=0.0015)
 
 
+def test_shared_buckets_are_found_with_one_shuffle_of_their_entries(spark, no_broadcast):
+    lines = frame(spark, "line_id bigint, line string", [(no, prose(no, 9)) for no in range(2_000)])
+    shuffled = shuffled_rows(line_dedup._with_shared_buckets(lines, LineMatching()))
+    entries = 2_000 * LineMatching().bands
+    assert entries <= shuffled < 2 * entries
+
+
+def test_buckets_are_counted_exactly_whether_crowded_or_not(spark):
+    sizes = [5_000, *range(1, 200)]
+    buckets = [bucket for bucket, size in enumerate(sizes) for _ in range(size)]
+    entries = frame(spark, "line_id bigint, bucket bigint", enumerate(buckets))
+    counted = line_dedup._with_bucket_size(entries).select("line_id", "count")
+    assert_rows(counted, enumerate(sizes[bucket] for bucket in buckets))
+
+
+def test_a_line_matches_its_beginning_down_to_the_threshold(spark):
+    # The lines have 50, 40 and 39 shingles. Repeating a text adds bytes but no shingles.
+    one, other, chant = prose(1, 30)[:58], prose(2, 30)[:58], "la di dé "
+    bodies = [one, one[:48], other, other[:47], chant * 3, chant * 40]
+    rows = dedup_lines(documents(spark, bodies)).where("removed_lines > 0")
+    assert_rows(rows.select("doc_id"), [(1,), (5,)])
+
+
 def test_odd_rows_have_defined_results(spark):
     long = prose(1, 40_000)
     rows = [(None, "a\nb"), (2, "a\n\n \na\nc\n"), (2, "a\n\n \na\nc\n"), (3, None), (4, "")]

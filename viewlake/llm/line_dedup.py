@@ -13,22 +13,24 @@ Small sketches settle nearly all of those comparisons, by a bound that is never
 import random
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from viewlake.llm.corpus import document_key, has_word, or_empty, shielded, store
 from viewlake.operators.columns import computed_once
 from viewlake.operators.graph import connected_components
-from viewlake.operators.skew import spread_join
+from viewlake.operators.skew import HOT_TASK_SHARE, spread_join, task_count
 
 # Signing a power of two of shingles per generated row spreads the cost of updating the minima.
-SHINGLES_PER_ROW = 4
+SHINGLES_PER_ROW = 16
 # Each permutation rotates the hashes by this many more bits. Being odd, it gives 64 rotations.
 ROTATION_BITS = 19
 # A crowded bucket is searched in blocks of about this many lines, each in a task of its own.
 BLOCK_LINES = 1_024
 # The 64-bit words of a line's parity sketch: a power of two.
 SKETCH_WORDS = 16
+# One entry in this many shows which buckets are too crowded for one task. No result depends on it.
+CROWD_PROBE = 64
 
 
 @dataclass(frozen=True)
@@ -84,8 +86,10 @@ def _dedup(docs: DataFrame, matching: LineMatching) -> DataFrame:
     )
     firsts = (
         alone.unionByName(winners.select("place"))
-        .groupBy("place.key")
+        # Groups that begin with a number sort much faster than those that begin with a struct.
+        .groupBy("place.key.text_hash", "place.key")
         .agg(F.collect_list("place.line_no").alias("first_lines"))
+        .drop("text_hash")
     )
 
     blank = F.array_compact(F.transform("lines", lambda line, no: F.when(~has_word(line), no)))
@@ -125,12 +129,12 @@ def _with_shared_buckets(lines: DataFrame, matching: LineMatching) -> DataFrame:
 
     Lines that share none lose their text, which nothing needs any more.
     """
-    # The signatures are read twice below. Behind a shuffle, they are computed only once.
+    # The signatures are read several times. Behind a shuffle, they are computed only once.
     signed = _band_hashes(lines, matching).repartition(F.hash("line_id"))
     entries = signed.select("line_id", F.explode_outer("bands").alias("bucket"))
-    shared = entries.groupBy("bucket").count().where("count > 1")
     memberships = (
-        entries.join(shared.hint("shuffle_hash"), "bucket")
+        _with_bucket_size(entries)
+        .where("count > 1")
         .groupBy("line_id")
         .agg(F.collect_list("bucket").alias("buckets"), F.sum("count").alias("centrality"))
     )
@@ -138,6 +142,24 @@ def _with_shared_buckets(lines: DataFrame, matching: LineMatching) -> DataFrame:
     return joined.withColumn("line", F.when(F.isnotnull("centrality"), F.col("line")))
 
 
+def _with_bucket_size(entries: DataFrame) -> DataFrame:
+    """Add the exact `count` of each entry's `bucket`, shuffling no entry more than once.
+
+    Most buckets hold one line, so adding up before the shuffle pays only for the most crowded.
+    """
+    crowded = (
+        entries.where(F.xxhash64("line_id", "bucket") % CROWD_PROBE == 0)
+        .groupBy("bucket")
+        .count()
+        .orderBy(F.desc("count"), "bucket")
+        .limit(int(task_count(entries.sparkSession) / HOT_TASK_SHARE))
+    )
+    sizes = entries.join(F.broadcast(crowded), "bucket", "left_semi").groupBy("bucket").count()
+    ordinary = entries.join(F.broadcast(crowded), "bucket", "left_anti")
+    counted = ordinary.withColumn("count", F.count("*").over(Window.partitionBy("bucket")))
+    return counted.unionByName(entries.join(F.broadcast(sizes), "bucket"))
+
+
 def _band_hashes(lines: DataFrame, matching: LineMatching) -> DataFrame:
     """Each `line_id` with a hash for each of the `bands` of its MinHash signature."""
     units, last = F.col("units"), F.col("last")
@@ -158,7 +180,8 @@ def _band_hashes(lines: DataFrame, matching: LineMatching) -> DataFrame:
         # The leading bits decide a minimum, so masks alone would often pick the same shingle.
         bits = permutation * ROTATION_BITS % 64
         mask = random.Random(permutation).getrandbits(64) - 2**63
-        return F.min(F.least(*(_rotated(F.col(name), bits).bitwiseXOR(mask) for name in hashes)))
+        permuted = (f"(({name} << {bits}) | ({name} >>> {-bits % 64})) ^ {mask}" for name in hashes)
+        return F.expr(f"min(least({', '.join(permuted)}))")
 
     rows = matching.band_rows
     bands = (
@@ -196,10 +219,19 @@ def _matching_pairs(pairs: DataFrame, candidates: DataFrame, matching: LineMatch
     texts = candidates.select("line_id", "line")
     with_one = pairs.join(texts.toDF(one, "one"), one)
     both = spread_join(with_one, texts.toDF(other, "other"), [other], keys_like=pairs)
-    union = F.size(F.array_union("one", "other"))
-    measured = both.withColumns(
-        {name: _shingles(F.col(name), matching) for name in ("one", "other")}
-    ).select(*pairs.columns, ((F.size("one") + F.size("other") - union) / union).alias("jaccard"))
+    is_longer = F.octet_length("one") > F.octet_length("other")
+    longer = F.when(is_longer, F.col("one")).otherwise(F.col("other"))
+    shorter = F.when(is_longer, F.col("other")).otherwise(F.col("one"))
+    # A line has no more shingles than bytes, so one that is too short need not be shingled.
+    may_match = F.octet_length(shorter) / F.size("longer") >= matching.threshold
+    extra = F.col("extra")
+    jaccard = (F.size("shorter") - extra) / (F.size("longer") + extra)
+    measured = (
+        both.withColumn("longer", _shingles(longer, matching))
+        .withColumn("shorter", F.when(may_match, _shingles(shorter, matching)))
+        .withColumn("extra", F.array_size(F.array_except("shorter", "longer")))
+        .select(*pairs.columns, jaccard.alias("jaccard"))
+    )
     links = computed_once(measured, ["jaccard"]).where(F.col("jaccard") >= matching.threshold)
     return links.drop("jaccard")
 
@@ -222,18 +254,22 @@ def _divided_buckets(spokes: DataFrame) -> DataFrame:
 
 
 def _with_sketch(members: DataFrame, candidates: DataFrame, matching: LineMatching) -> DataFrame:
-    """Add each line's `buckets`, its number of `shingles` and their parity `sketch`.
+    """Add each line's `buckets`, its number of `shingles` and their parity sketch.
 
     Each shingle flips one bit, so two sketches differ in no more bits than their sets in shingles.
     """
     lines = candidates.join(members, "line_id", "left_semi")
     word = F.shiftright("shingle", 6).bitwiseAND(SKETCH_WORDS - 1)
     bit = F.expr("shiftleft(1L, CAST(shingle & 63 AS int))")
-    parities = (F.bit_xor(F.when(word == no, bit).otherwise(0)) for no in range(SKETCH_WORDS))
+    words = (f"bit_xor(if(word = {no}, parity, 0)) AS sketch_{no}" for no in range(SKETCH_WORDS))
+    # Only if the shingles are a column of their own does Spark compile the loop over them.
     sketches = (
-        lines.select("line_id", F.explode(_shingles(F.col("line"), matching)).alias("shingle"))
+        lines.select("line_id", _shingles(F.col("line"), matching).alias("shingles"))
+        .select("line_id", F.explode_outer("shingles").alias("shingle"))
+        .groupBy("line_id", word.alias("word"))
+        .agg(F.count("*").alias("shingles"), F.bit_xor(bit).alias("parity"))
         .groupBy("line_id")
-        .agg(F.count("*").alias("shingles"), F.array(*parities).alias("sketch"))
+        .agg(F.sum("shingles").alias("shingles"), *map(F.expr, words))
     )
     buckets = candidates.select("line_id", "buckets")
     return members.join(sketches, "line_id").join(buckets, "line_id")
@@ -247,11 +283,12 @@ def _stray_pairs(members: DataFrame, matching: LineMatching) -> DataFrame:
 
     is_open = F.expr("other.component = other.main OR other.component < stray.component")
     apart = sum(
-        F.bit_count(F.col("stray.sketch")[no].bitwiseXOR(F.col("other.sketch")[no])).cast("double")
+        F.bit_count(F.expr(f"stray.sketch_{no} ^ other.sketch_{no}")).cast("double")
         for no in range(SKETCH_WORDS)
     )
-    shingles = F.col("stray.shingles").cast("double") + F.col("other.shingles")
-    may_match = apart <= shingles * ((1 - matching.threshold) / (1 + matching.threshold)) + 1e-6
+    size, other_size = (F.col(f"{side}.shingles").cast("double") for side in ("stray", "other"))
+    most_apart = (size + other_size) * ((1 - matching.threshold) / (1 + matching.threshold)) + 1e-6
+    may_match = (F.abs(size - other_size) <= most_apart) & (apart <= most_apart)
     first_shared = F.array_min(F.array_intersect("stray.buckets", "other.buckets"))
     return (
         strays.join(others.hint("merge"), ["bucket", "block"])
@@ -268,7 +305,8 @@ def _with_component(lines: DataFrame, components: DataFrame) -> DataFrame:
 
 def _units(line: Column) -> Column:
     """A line with two bytes for each character, so that a shingle is found in constant time."""
-    return F.encode(line, "UTF-16BE")
+    # Ruling out null here spares a test for it at every shingle.
+    return F.coalesce(F.encode(line, "UTF-16BE"), F.lit(b""))
 
 
 def _last_start(units: Column, matching: LineMatching) -> Column:
@@ -280,10 +318,6 @@ def _shingle_hash(units: Column, start: Column, matching: LineMatching) -> Colum
     return F.xxhash64(F.substring(units, start, 2 * matching.shingle))
 
 
-def _rotated(value: Column, bits: int) -> Column:
-    return F.shiftleft(value, bits).bitwiseOR(F.shiftrightunsigned(value, -bits % 64))
-
-
 def _shingles(line: Column, matching: LineMatching) -> Column:
     """The hashes of a line's distinct shingles. A shorter line is its own only shingle."""
 
