@@ -2,16 +2,18 @@
 
 from datetime import date
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.compare import assert_rows
-from tests.helpers import frame
+from tests.helpers import frame, physical_plan, setting
 from tests.sample import odd_tables
 from viewlake.operators.documents import identify_reviews, review_book_rows, review_movie_rows
 from viewlake.operators.keys import bad_keys, orphans, screen_foreign_key, screen_primary_key
 from viewlake.operators.merge import merge_snapshot, replace_children, upsert
 from viewlake.schemas import REVIEW_FEED
+from viewlake.scratch import holding, materialize
 
 SNAPSHOTS = st.dictionaries(st.sampled_from("abcdef"), st.sampled_from([1, 2, None]))
 
@@ -72,6 +74,40 @@ def test_a_null_foreign_key_passes(spark):
     assert_rows(orphans(rows, parents), [("A", 2)])
 
 
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+@pytest.mark.parametrize(
+    ("keys", "known"),
+    [
+        (["a"] * 50 + ["x"] * 50 + [None, None, "", "a "], ["a", "", None]),
+        (["a", None], []),
+        (["a", "a"], ["a"]),
+        ([], ["a"]),
+    ],
+)
+def test_screening_keeps_every_copy_of_a_row(spark, broadcast_limit, keys, known):
+    rows, parents = frame(spark, "key string", zip(keys)), frame(spark, "name string", zip(known))
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", broadcast_limit), holding() as hold:
+        sound, offending = screen_foreign_key(rows, "key", parents, hold)
+        assert_rows(sound, [(key,) for key in keys if key in [None, *known]])
+        assert_rows(offending, [(key,) for key in keys if key not in [None, *known]])
+
+        unique = [key for key in keys if key is not None and keys.count(key) == 1]
+        sound, offending = screen_primary_key(rows, "key", hold=hold)
+        assert_rows(sound, zip(unique))
+        assert_rows(offending, [(key,) for key in keys if key not in unique])
+
+
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_screened_rows_are_read_without_their_parents_or_a_shuffle(spark, broadcast_limit):
+    rows = materialize(spark.range(1000).toDF("key"))
+    parents = materialize(spark.range(990))
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", broadcast_limit):
+        by_foreign_key = screen_foreign_key(rows, "key", parents, materialize)
+        for part in (*by_foreign_key, *screen_primary_key(rows, "key", hold=materialize)):
+            assert set(part.inputFiles()).isdisjoint(parents.inputFiles())
+            assert "Exchange hashpartitioning" not in physical_plan(part)
+
+
 def test_review_ids_are_unique_and_survive_reordering_and_additions(spark):
     documents = odd_tables()["reviews"]
 

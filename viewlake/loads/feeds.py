Parse and screen each delivery once in load_all_restart

Symptom: A night that needs quarantines parsed its waiting files again at every restart, and each use of the screened records repeated the key join.
Evidence: On 2 million sessions the session CSV was parsed twice and the JSON three times, and the screening join shuffled the sessions four times.
Fix: Restarts reuse parsed files whose names and sizes are unchanged. The offending keys are found once and held, and so is their join if they are too many to broadcast.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1032 -> 830 s, shuffle 3.06 -> 3.22 GB, spill 0.00 -> 0.00 GB, read 27.93 -> 23.65 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 243 -> 235 MB; at 6 GB of input CPU 6636 -> 3778 s, shuffle 48.67 -> 21.49 GB, spill 0.00 -> 0.00 GB, read 174.22 -> 122.54 GB, longest task 10 -> 14 s, peak JVM execution memory of a task 342 -> 218 MB; with hot keys, at 1 GB of input CPU 1153 -> 1054 s, shuffle 3.02 -> 3.18 GB, spill 0.00 -> 0.00 GB, read 27.61 -> 23.34 GB, longest task 7 -> 9 s, peak JVM execution memory of a task 243 -> 235 MB.

@@ -25,7 +25,7 @@ from viewlake.operators.sessions import with_times
 from viewlake.operators.skew import spread_join
 from viewlake.parallel import run_together
 from viewlake.schemas import Table
-from viewlake.scratch import materialize
+from viewlake.scratch import materialize, unheld
 from viewlake.sources.warehouse import Warehouse
 
 Hold = Callable[[DataFrame], DataFrame]
@@ -60,11 +60,11 @@ class FeedLoader(ABC):
         """Why the delivery does not go with what is stored, or None if it does."""
         return None
 
-    def screen(self, records: DataFrame) -> Screened:
-        """Set apart the single records that break a key."""
+    def screen(self, records: DataFrame, hold: Hold = unheld) -> Screened:
+        """Set apart the single records that break a key. `hold` keeps what both parts share."""
         if self.primary_key is None:
             return Screened(records, records.limit(0))
-        return screen_primary_key(records, self.primary_key)
+        return screen_primary_key(records, self.primary_key, hold=hold)
 
     def split(self, records: DataFrame, hold: Hold) -> dict[str, DataFrame]:
         """The rows that records give in each of the tables. What these share is computed once."""
@@ -135,8 +135,8 @@ class SessionsLoader(FeedLoader):
         unknown = orphans(records.select("user_email"), self._emails())
         return _describe(unknown, "user_email that no user has")
 
-    def screen(self, records: DataFrame) -> Screened:
-        return screen_foreign_key(records, "user_email", self._emails())
+    def screen(self, records: DataFrame, hold: Hold = unheld) -> Screened:
+        return screen_foreign_key(records, "user_email", self._emails(), hold)
 
     def store(self, records: DataFrame, delivery: date, loaded_at: datetime) -> None:
         dated = records.withColumn("delivery", F.lit(delivery))

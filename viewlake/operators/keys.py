@@ -1,12 +1,13 @@
 """Primary and foreign keys, which Parquet tables cannot enforce by themselves."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from viewlake.operators.skew import spread_join
+from viewlake.operators.skew import reusable_join
+from viewlake.scratch import unheld
 
 
 class Screened(NamedTuple):
@@ -22,15 +23,21 @@ def bad_keys(rows: DataFrame, key: str) -> DataFrame:
     return counts.where(F.col("value").isNull() | (F.col("occurrences") > 1))
 
 
-def screen_primary_key(rows: DataFrame, key: str, within: Sequence[str] = ()) -> Screened:
+def screen_primary_key(
+    rows: DataFrame,
+    key: str,
+    within: Sequence[str] = (),
+    hold: Callable[[DataFrame], DataFrame] = unheld,
+) -> Screened:
     """Set apart the rows whose key is null or repeated `within` their group, with all copies.
 
     No winner is picked among rows with the same key: nothing says which one is right.
     """
     keyed = rows.withColumn("_key", F.col(key)).where(F.col("_key").isNotNull())
     scope = [*within, "_key"]
-    repeated = keyed.groupBy(*scope).count().where(F.col("count") > 1).select(*scope)
-    marked = spread_join(keyed, repeated.withColumn("_repeated", F.lit(True)), scope, "left")
+    counts = keyed.groupBy(*scope).count()
+    repeated = counts.where(F.col("count") > 1).select(*scope, F.lit(True).alias("_repeated"))
+    marked = reusable_join(keyed, repeated, scope, "left", hold)
     sound, offending = _divide(marked, F.col("_repeated").isNull(), rows.columns)
     return Screened(sound, offending.unionByName(rows.where(F.col(key).isNull())))
 
@@ -55,11 +62,22 @@ def orphans(values: DataFrame, partners: DataFrame, matched_as: Column | None =
     return without_partner(counts, F.col("value") if matched_as is None else matched_as, partners)
 
 
-def screen_foreign_key(rows: DataFrame, key: str, parents: DataFrame) -> Screened:
-    """Set apart the rows whose non-null key is not among `parents`, one column of unique keys."""
-    known = parents.toDF(key).withColumn("_known", F.lit(True))
-    marked = spread_join(rows, known, [key], "left")
-    return _divide(marked, F.col(key).isNull() | F.col("_known").isNotNull(), rows.columns)
+def screen_foreign_key(
+    rows: DataFrame,
+    key: str,
+    parents: DataFrame,
+    hold: Callable[[DataFrame], DataFrame] = unheld,
+) -> Screened:
+    """Set apart the rows whose non-null key is not among `parents`, one column of unique keys.
+
+    Only the distinct keys meet the parents, and with a `hold` just once. The rows meet the unknown
+    keys, which are usually so few that no row has to move.
+    """
+    unknown = orphans(rows.select(key), parents).select(
+        F.col("value").alias(key), F.lit(True).alias("_unknown")
+    )
+    marked = reusable_join(rows, unknown, [key], "left", hold)
+    return _divide(marked, F.col("_unknown").isNull(), rows.columns)
 
 
 def _divide(rows: DataFrame, is_sound: Column, columns: list[str]) -> Screened:

@@ -47,6 +47,23 @@ def spread_join(
     return salted.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
+def reusable_join(
+    facts: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str,
+    hold: Callable[[DataFrame], DataFrame],
+) -> DataFrame:
+    """A `spread_join` that shuffles the facts once at most, however often its result is read.
+
+    The lookup is held, which tells its true size. The result is held too only if the lookup is
+    then beyond the session's broadcast limit.
+    """
+    lookup = hold(lookup)
+    joined = spread_join(facts, lookup, keys, how)
+    return joined if _is_small(lookup) else hold(joined)
+
+
 def hot_keys_apart(
     rows: DataFrame,
     key: str,

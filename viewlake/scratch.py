@@ -42,6 +42,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def unheld(rows: DataFrame) -> DataFrame:
+    """A stand-in for `materialize` that keeps nothing, so that each use computes the rows anew."""
+    return rows
+
+
 @contextmanager
 def holding() -> Iterator[Callable[[DataFrame], DataFrame]]:
     """Gives a stand-in for `materialize` whose results are cached and released after the block.
