@@ -10,7 +10,7 @@ import pytest
 from tests import deliveries
 from tests.compare import assert_rows
 from tests.deliveries import FIRST_NIGHT, SECOND_NIGHT, book, land, review
-from tests.helpers import arrow_table, data_files, frame, stopping_after
+from tests.helpers import arrow_table, data_files, frame, setting, stopping_after
 from viewlake import schemas
 from viewlake.loads.contents import stored_pairs
 from viewlake.loads.quarantine import QUARANTINE
@@ -33,6 +33,16 @@ def session(start, end, user="a", size=1024.0, day=1, title="Alpha"):
     return title, user, size, f"2021-12-25T{start}", f"2021-12-25T{end}", night(day)
 
 
+def first_batch_progress(job):
+    """Run a job over what has arrived, and return Spark's report on its first micro-batch."""
+    query = job.follow(every_s=1)
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    return query.recentProgress[0]
+
+
 @pytest.fixture
 def play(spark, warehouse, tmp_path):
     """Let waves of rows arrive. The run of the last is killed after it writes, and restarted."""
@@ -93,6 +103,45 @@ def test_a_file_that_joins_a_delivery_is_appended_by_its_own_header(spark, wareh
         ingest.ingest_deliveries(landing, warehouse).catch_up()
 
 
+def test_ingested_lines_are_read_once_for_headers_and_once_for_records(spark, warehouse, tmp_path):
+    landing = Landing(spark, str(tmp_path / "landing"))
+    text = deliveries.SESSION_HEADER + ",,,,\n" * 2 + "\n" + '"",a,1,junk,\r\n' * 2
+    text += "movie_title,end_at,,,\n" * 2
+    land(landing.root, FIRST_NIGHT, streams=text)
+    land(landing.root, SECOND_NIGHT, streams=deliveries.SESSION_HEADER)
+    progress = first_batch_progress(ingest.ingest_deliveries(landing, warehouse))
+    expected = [(None, None, None, None), (None, "a", 1.0, "junk")]
+    expected += [("movie_title", "end_at", None, None)]
+    stored = warehouse.read(schemas.STREAMS)
+    assert_rows(stored.select("movie_title", "user_email", "size_mb", "start_at"), expected * 2)
+    assert progress.numInputRows == 2 * (text.count("\n") + 1)
+
+
+# The damage in these files is made up for the test.
+@pytest.mark.parametrize("adaptive", ["true", "false"])
+@pytest.mark.parametrize(
+    ("text", "status"),
+    [
+        ("Alpha,a,1,,\n", "bad_header"),
+        (deliveries.STREAMS + "cut,off", "bad_fields"),
+        (deliveries.STREAMS + deliveries.SESSION_HEADER, "bad_number"),
+    ],
+    ids=["no header", "cut off", "two headers"],
+)
+def test_a_damaged_file_lets_nothing_of_its_batch_be_ingested(
+    spark, warehouse, tmp_path, adaptive, text, status
+):
+    landing = Landing(spark, str(tmp_path / "landing"))
+    land(landing.root, FIRST_NIGHT, streams=deliveries.STREAMS)
+    land(landing.root, SECOND_NIGHT, streams=text)
+    with (
+        setting(spark, "spark.sql.adaptive.enabled", adaptive),
+        pytest.raises(Exception, match=f"{status} in .*{SECOND_NIGHT}"),
+    ):
+        ingest.ingest_deliveries(landing, warehouse).catch_up()
+    assert warehouse.read(schemas.STREAMS).count() == warehouse.size(schemas.STREAMS) == 0
+
+
 def test_faulty_files_are_set_aside_and_the_others_load(spark, warehouse, tmp_path):
     warehouse.replace(schemas.USERS, frame(spark, schemas.USERS.ddl, [("a",)]))
     landing, header = Landing(spark, str(tmp_path / "landing")), deliveries.SESSION_HEADER

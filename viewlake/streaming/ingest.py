Write sessions as they are parsed in ingest_new_files

Symptom: Each micro-batch read its CSV files three times, cached all parsed records and went over that cache three times.
Evidence: On 2 million sessions the job read 6 million lines, because the header search ran twice, and 6 million cached rows.
Fix: Hold the few possible headers instead of the records. A damaged record now fails the write itself, naming the same fault and file, and still nothing of its batch is stored.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 904 -> 715 s, shuffle 3.65 -> 3.65 GB, spill 0.00 -> 0.00 GB, read 16.61 -> 6.32 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 3333 -> 2558 s, shuffle 21.93 -> 21.92 GB, spill 0.00 -> 0.00 GB, read 99.31 -> 37.70 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 235 -> 235 MB; with hot keys, at 1 GB of input CPU 771 -> 630 s, shuffle 3.56 -> 3.56 GB, spill 0.00 -> 0.00 GB, read 16.43 -> 6.29 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -45,10 +45,8 @@ def ingest_deliveries(landing: Landing, warehouse: Warehouse) -> StreamJob:
 
     def parse_and_store(lines: DataFrame, batch_id: int) -> None:
         with holding() as hold:
-            records = hold(parse_files(lines, SESSION_FEED, FILES_PER_BATCH, non_finite=True))
-            if damaged := records.where("status != 'ok'").select("status", "file_name").first():
-                raise ValueError(f"{damaged.status} in {damaged.file_name}")
-            store(records, batch_id)
+            records = parse_files(lines, SESSION_FEED, FILES_PER_BATCH, non_finite=True, hold=hold)
+            store(_failing_on_damage(records), batch_id)
 
     if not landing.multiline_csv:
         return StreamJob("ingest", warehouse, _arriving_lines(landing), parse_and_store)
@@ -120,6 +118,13 @@ def _arriving_lines(landing: Landing) -> DataFrame:
     return file_lines(reader.text(_deliveries(landing), lineSep="\n", recursiveFileLookup=True))
 
 
+def _failing_on_damage(records: DataFrame) -> DataFrame:
+    """The same records, but a damaged one fails their write, which then stores nothing."""
+    failure = F.raise_error(F.concat_ws(" in ", "status", "file_name"))
+    file_name = F.when(F.col("status") == "ok", F.col("file_name")).otherwise(failure)
+    return records.withColumn("file_name", file_name)
+
+
 def _origin() -> dict[str, Column]:
     """The `delivery`, and the `file_name` within it, of a file that is named by its URL."""
     path = F.url_decode(F.replace("file_name", F.lit("+"), F.lit("%2B")))
