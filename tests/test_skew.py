@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tests.compare import assert_rows
 from tests.helpers import frame, physical_plan, setting
 from viewlake.operators.skew import REPEAT_BLOCK, gathering, repeat_rows, spread_join
+from viewlake.scratch import holding
 
 
 @pytest.fixture
@@ -41,6 +42,14 @@ def test_salted_join_spreads_identical_rows(no_broadcast, facts, lookup):
     assert largest_task_share(spread_join(facts, lookup, ["key"], "left")) < 0.3
 
 
+def test_held_facts_are_spread_like_any_others(no_broadcast, facts, lookup):
+    with holding() as hold:
+        joined = spread_join(hold(facts), lookup, ["key"], "left")
+        assert_rows(joined, facts.join(lookup, "key", "left").collect())
+        assert largest_task_share(joined) < 0.3
+        assert spread_join(hold(facts.where("key < 0")), lookup, ["key"]).isEmpty()
+
+
 def test_gathered_rows_join_like_others_and_leave_hot_keys_spread(no_broadcast, facts, lookup):
     gathered = gathering(facts, "key")(facts)
     assert_rows(gathered.rows(), facts.collect())

@@ -250,6 +250,26 @@ def test_progress_is_reported_for_the_delivery_that_reaches_half(spark, play, wa
     )
 
 
+def test_progress_totals_are_updated_once_beside_a_large_catalogue(
+    spark, warehouse, tmp_path, no_broadcast
+):
+    catalogue = [("Alpha", 60), ("Twice", 20), ("Twice", 20), ("Untimed", None), (None, 1)]
+    movies = frame(spark, schemas.MOVIE_FEED.ddl, catalogue)
+    rows = [session("07:00:00", "07:15:00")] * 2
+    rows += [session("07:00:00", "07:15:00", title=title) for title in ("Twice", "Untimed", None)]
+    rows += [session("07:00:00", "09:00:00", user=None), session("07:00:00", "junk", user="b")]
+    inbox = str(tmp_path / "inbox")
+    frame(spark, STAGING_TABLES["streams"].ddl, rows).write.parquet(inbox)
+    job = viewing.report_watch_progress(arrivals(spark, inbox, "streams"), movies, warehouse)
+    [totals] = first_batch_progress(job).stateOperators
+    assert_rows(
+        warehouse.read(viewing.WATCH_MILESTONES).drop("batch_id"),
+        [("a", "Alpha", night(1), 1800)] + [("a", "Twice", night(1), 900)] * 2,
+    )
+    # Each of the three pairs has a total for its delivery and one for all time.
+    assert totals.numRowsUpdated == 6
+
+
 def test_a_late_session_joins_two_sittings(play, warehouse):
     first = [session("07:00:00", "08:00:00"), session("10:00:00", "11:00:00")]
     second = [session("11:30:01", "11:30:01"), session("09:00:00", "08:00:00")]

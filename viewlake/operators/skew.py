Update running totals once per batch in stream_watch_progress

Symptom: With a catalogue too large to broadcast, every micro-batch restored, added up and saved its running totals twice.
Evidence: The search for hot titles took its row total from a subquery, where Spark missed the cached batch; two batches ran four state stages.
Fix: For cached rows, take the total that Spark counted while caching them. Hot titles are still found and spread.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1138 -> 969 s, shuffle 3.66 -> 3.66 GB, spill 0.00 -> 0.00 GB, read 3.64 -> 3.64 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 537 -> 537 MB; at 6 GB of input CPU 7608 -> 4555 s, shuffle 29.11 -> 28.24 GB, spill 1.20 -> 1.20 GB, read 29.66 -> 29.66 GB, longest task 33 -> 30 s, peak JVM execution memory of a task 839 -> 839 MB; with hot keys, at 1 GB of input CPU 935 -> 931 s, shuffle 3.52 -> 3.52 GB, spill 0.00 -> 0.00 GB, read 3.44 -> 3.44 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 470 -> 470 MB.

@@ -158,6 +158,14 @@ def _is_small(rows: DataFrame) -> bool:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
 
 
+def _cached_count(rows: DataFrame) -> int | None:
+    """How many `rows` Spark counted while it cached them; None if it has not cached them all."""
+    if not rows.is_cached:
+        return None
+    count = rows._jdf.queryExecution().optimizedPlan().stats().rowCount()
+    return int(str(count.get())) if count.isDefined() else None
+
+
 def _hot_keys(rows: DataFrame, keys: list[str]) -> tuple[list[int], int]:
     """The hashes of the hot keys, and the number of salts that cools the hottest of them.
 
@@ -166,6 +174,9 @@ def _hot_keys(rows: DataFrame, keys: list[str]) -> tuple[list[int], int]:
     """
     slices = math.ceil(task_count(rows.sparkSession) / HOT_TASK_SHARE)
     sizes = rows.groupBy(F.xxhash64(*keys).alias("hash")).agg(F.count("*").alias("size"))
-    filled = F.col("size") * slices / sizes.agg(F.sum("size")).scalar()
+    # In a subquery, Spark may miss the cache of a micro-batch and compute the whole batch again.
+    if (total := _cached_count(rows)) is None:
+        total = sizes.agg(F.sum("size")).scalar()
+    filled = F.col("size") * slices / total
     hot = dict(sizes.select("hash", filled.alias("slices")).where("slices > 1").collect())
     return sorted(hot), math.ceil(max(hot.values(), default=1))
